@@ -1,13 +1,16 @@
 """File and table writers.
 
 Single-file exports (a named CSV or Parquet file) are written by one task to a
-staging folder next to the target and then renamed with the Hadoop FileSystem
-API, so they work on any storage Spark can write to.  The staging folder is
-created by the same call and removed by it; nothing else is ever deleted.
+staging folder next to the target and then moved onto the target name with an
+atomic overwriting rename (Hadoop ``FileContext``), so they work on any storage
+Spark can write to.  The staging folder is created by the same call and removed
+by it; nothing else is ever deleted.
 
 Replacing a dataset writes the new version to a fresh sibling location first and
 swaps it in only after the write succeeded, so a failed job never leaves a
-half-written table behind and a job may read the table it replaces.
+half-written table behind and a job may read the table it replaces.  The
+previous version is kept beside it (``<path>.previous-<id>``) for rollback; its
+removal is left to the storage's retention policy.
 """
 
 from __future__ import annotations
@@ -32,6 +35,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def _join(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
@@ -64,15 +72,23 @@ def write_single_file(df: DataFrame, folder: str, name: str, fmt: str,
     fs, part = _single_part(spark, staging, suffix)
     _, target_path, jvm = _fs(spark, target)
     try:
-        if fs.exists(target_path):
-            fs.delete(target_path, False)
-        if not fs.rename(part, target_path):
-            raise RuntimeError(f"could not move the export to {target}")
+        _rename_overwrite(spark, part, target_path)
     finally:
         fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
     return target
 
 
+def _rename_overwrite(spark: SparkSession, src, dst) -> None:
+    """Atomically move file ``src`` onto ``dst``, replacing an existing file there."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), conf)
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    opts = spark.sparkContext._gateway.new_array(rename, 1)
+    opts[0] = rename.OVERWRITE
+    fc.rename(src, dst, opts)
+
+
 def write_single_csv(df: DataFrame, folder: str | None, name: str | None,
                      sep: str | None = ";") -> int:
     """Export ``df`` as one UTF-8 CSV file with a header; return a status code.
@@ -104,8 +120,9 @@ def replace_path(df: DataFrame, path: str, fmt: str = "parquet",
                  partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace the dataset at ``path`` with ``df`` and return the stored result.
 
-    The new data goes to a fresh sibling location; the old version is moved
-    aside and removed only after the new one is complete.
+    The new data goes to a fresh sibling location; only when it is complete
+    is the old version moved aside (kept as ``<path>.previous-<id>``) and the
+    new one moved into place.
     """
     spark = df.sparkSession
     fresh = f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
@@ -115,7 +132,7 @@ def replace_path(df: DataFrame, path: str, fmt: str = "parquet",
     writer.save(fresh)
     fs, target, jvm = _fs(spark, path)
     Path = jvm.org.apache.hadoop.fs.Path
-    old = Path(f"{path.rstrip('/')}.old-{uuid.uuid4().hex[:12]}")
+    old = Path(f"{path.rstrip('/')}.previous-{uuid.uuid4().hex[:12]}")
     had_old = bool(fs.exists(target))
     if had_old and not fs.rename(target, old):
         raise RuntimeError(f"could not move the previous version of {path} aside")
@@ -123,8 +140,6 @@ def replace_path(df: DataFrame, path: str, fmt: str = "parquet",
         if had_old:
             fs.rename(old, target)
         raise RuntimeError(f"could not move the new version into {path}")
-    if had_old:
-        fs.delete(old, True)
     return spark.read.format(fmt).load(path)
 
 
