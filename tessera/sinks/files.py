@@ -87,6 +87,13 @@ def _rename_overwrite(spark: SparkSession, src, dst) -> None:
     opts = spark.sparkContext._gateway.new_array(rename, 1)
     opts[0] = rename.OVERWRITE
     fc.rename(src, dst, opts)
+    # the local file system keeps a checksum file beside each data file; the one
+    # that followed our freshly written file is ours and is not part of the export
+    if dst.toUri().getScheme() in (None, "file"):
+        crc = jvm.org.apache.hadoop.fs.Path(dst.getParent(), f".{dst.getName()}.crc")
+        fs = crc.getFileSystem(conf)
+        if fs.exists(crc):
+            fs.delete(crc, False)
 
 
 def write_single_csv(df: DataFrame, folder: str | None, name: str | None,
@@ -117,7 +124,8 @@ def write_single_parquet(df: DataFrame, folder: str, name: str) -> str:
 
 
 def replace_path(df: DataFrame, path: str, fmt: str = "parquet",
-                 partition_by: tuple[str, ...] = ()) -> DataFrame:
+                 partition_by: tuple[str, ...] = (),
+                 options: dict[str, str] | None = None) -> DataFrame:
     """Replace the dataset at ``path`` with ``df`` and return the stored result.
 
     The new data goes to a fresh sibling location; only when it is complete
@@ -126,7 +134,7 @@ def replace_path(df: DataFrame, path: str, fmt: str = "parquet",
     """
     spark = df.sparkSession
     fresh = f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists").format(fmt)
+    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(fresh)
@@ -140,7 +148,7 @@ def replace_path(df: DataFrame, path: str, fmt: str = "parquet",
         if had_old:
             fs.rename(old, target)
         raise RuntimeError(f"could not move the new version into {path}")
-    return spark.read.format(fmt).load(path)
+    return spark.read.format(fmt).options(**(options or {})).load(path)
 
 
 def append_path(df: DataFrame, path: str, fmt: str = "parquet",
