@@ -60,21 +60,21 @@ def days_since_previous(df: DataFrame, key: str, date: str, order: Sequence[str]
 
     Events are ordered by ``date`` then ``order``; only the first event of a
     (key, day) can be more than 0 days after its predecessor.  The gap is
-    computed on one row per (key, day) (a window over a key's *days*, bounded
-    by the calendar however many events the key has), joined back on
-    (key, day), and given to the first event of the day; the window that picks
-    that event is partitioned by (key, day), the same partitioning as the join,
-    so no task ever holds all events of one key.  With ``where``, only matching
-    rows are events; other rows (and rows without a date) get -1.
+    computed on one row per (key, day) with an event (a window over a key's
+    *days*, bounded by the calendar however many events the key has) and
+    left-joined back on (key, day).  The window that picks the day's first
+    event is partitioned by (key, day, is-event), which the join's
+    partitioning already satisfies, so the rows are shuffled once and no task
+    ever holds all events of one key.  Repeated calls on the same key and date
+    reuse that partitioning.  With ``where``, only matching rows are events;
+    other rows, and rows without a date, get -1.
     """
-    is_event = F.coalesce(where, F.lit(True)) if where is not None else F.lit(True)
+    is_event = F.coalesce(where, F.lit(False)) if where is not None else F.lit(True)
     flagged = df.withColumn("_event", is_event & F.col(date).isNotNull())
-    events = flagged.where("_event")
-    rest = flagged.where(~F.col("_event")).withColumn(out, F.lit(-1))
-    days = events.select(key, date).distinct()
+    days = flagged.where("_event").select(key, date).distinct()
     prev = F.lag(date).over(Window.partitionBy(key).orderBy(date))
     days = days.withColumn("_gap", F.when(prev.isNull(), F.lit(-1)).otherwise(F.datediff(date, prev)))
-    first = F.row_number().over(Window.partitionBy(key, date).orderBy(*order)) == 1
-    joined = events.join(days, [key, date])
-    result = joined.withColumn(out, F.when(first, F.col("_gap")).otherwise(F.lit(0)).cast("int"))
-    return result.drop("_gap").unionByName(rest.withColumn(out, F.col(out).cast("int"))).drop("_event")
+    joined = flagged.join(days, [key, date], "left")
+    first = F.row_number().over(Window.partitionBy(key, date, "_event").orderBy(*order)) == 1
+    value = F.when(~F.col("_event"), F.lit(-1)).when(first, F.col("_gap")).otherwise(F.lit(0))
+    return joined.withColumn(out, value.cast("int")).drop("_gap", "_event")

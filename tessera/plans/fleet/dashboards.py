@@ -438,10 +438,19 @@ def query_financial_scenarios(spark: SparkSession, root: str) -> DataFrame:
     return financial_scenarios(*_sources(spark, root))
 
 
-def all_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Every fleet mart over the three sources, by publication name."""
+def all_marts(spark: SparkSession, root: str, store: str | None = None) -> dict[str, DataFrame]:
+    """Every fleet mart over the three sources, by publication name.
+
+    With ``store``, the two cleaned sources are written there once and every
+    mart reads the stored copies (no mart repeats the cleaning, and a lost
+    executor only re-reads stored files).
+    """
     from tessera.plans.fleet import marts, reports
+    from tessera.plans.fleet.cleaning import persist_cleaned
     v, m = _sources(spark, root)
+    if store:
+        v = persist_cleaned(v, f"{store.rstrip('/')}/clean_vehicles")
+        m = persist_cleaned(m, f"{store.rstrip('/')}/clean_movements")
     roster = read_table(spark, root, "staff_roster")
     balances = fleet_balances(v)
     return {
@@ -468,4 +477,5 @@ def query_fleet_marts_export(spark: SparkSession, root: str) -> DataFrame:
     """Refresh and publish every mart as locale CSV; return the publication manifest."""
     from tessera.plans.exports import publish_marts
     from tessera.session import scratch_path
-    return publish_marts(all_marts(spark, root), scratch_path(spark, "fleet-marts"))
+    base = scratch_path(spark, "fleet-marts")
+    return publish_marts(all_marts(spark, root, store=f"{base}/cleaned"), f"{base}/published")
