@@ -108,3 +108,25 @@ def minutes_between_times(t0: Column | str, t1: Column | str) -> Column:
 def years_between(start: Column | str, end: Column | str) -> Column:
     """Age in years as days / 365."""
     return F.datediff(_col(end), _col(start)) / F.lit(365.0)
+
+
+def period_bounds(d: Column | str) -> dict[str, Column]:
+    """Month start and end, quarter end, the cohort range (months -12 to -1) and a yyyyMMdd stamp."""
+    col = _col(d)
+    month_start = F.trunc(col, "month")
+    return {
+        "month_start": month_start,
+        "month_end": F.last_day(col),
+        "quarter_end": F.last_day(F.add_months(F.trunc(col, "quarter"), 2)),
+        "cohort_start": F.add_months(month_start, -12),
+        "cohort_end": F.last_day(F.add_months(month_start, -1)),
+        "stamp": F.date_format(col, "yyyyMMdd"),
+    }
+
+
+LOCAL_OFFSET = "-03:00"
+
+
+def local_time(ts: Column | str, offset: str = LOCAL_OFFSET) -> Column:
+    """A UTC instant shown in a fixed local offset (audit times)."""
+    return F.from_utc_timestamp(_col(ts), offset)

@@ -255,3 +255,19 @@ def validation_history_rows(report: DataFrame, dataset: str, run_at,
         F.col("check_no").cast("bigint").alias("validation_number"),
         F.col("check").alias("validation_descrip"), F.col("detail").alias("error_descr"),
         run_ts.alias("try_validate"), last.cast("timestamp").alias("last_validate"))
+
+
+def check_dates(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per column, in one pass: values shorter than 10 characters, not digits-and-separators,
+    and not a real calendar date (NULLs skipped); status OK when all three are 0."""
+    aggs, rows = [], []
+    for i, c in enumerate(cols):
+        v = F.col(c).cast("string")
+        present = v.isNotNull()
+        aggs += [F.count_if(present & (F.length(v) < 10)).alias(f"_s{i}"),
+                 F.count_if(present & ~v.rlike(r"^[0-9./-]+$")).alias(f"_d{i}"),
+                 F.count_if(present & parse_date_multi(v).isNull()).alias(f"_c{i}")]
+        rows.append(F.struct(F.lit(c).alias("column_name"), F.col(f"_s{i}").alias("too_short"),
+                             F.col(f"_d{i}").alias("not_digits"), F.col(f"_c{i}").alias("not_a_date")))
+    out = df.agg(*aggs).select(_unpivot(rows))
+    return out.withColumn("status", status_of(F.col("not_a_date")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.fuzzy import similarity
+from tessera.operators.joins import fuzzy_best_match
 from tessera.functions.text import ACCENTED, PLAIN, clean_entity_name, fold_lower
 from tessera.operators.quality import profile_columns
 from tessera.plans.fleet.marts import ranked_top
@@ -50,17 +50,10 @@ def procurement_ranking(notices: DataFrame, k: int = 5) -> DataFrame:
 def entity_name_match(notices: DataFrame, target_year: str = "2020",
                       candidate_years: tuple[str, ...] = ("2018", "2019")) -> DataFrame:
     """For each (tax number, name) of ``target_year``: the most similar earlier spellings."""
-    pairs = notices.select("nif_entidade", "nome_entidade", "ano")
-    targets = (pairs.where(F.col("ano") == target_year)
-               .select("nif_entidade", F.col("nome_entidade").alias("target")).distinct())
-    candidates = (pairs.where(F.col("ano").isin(*candidate_years))
-                  .select("nif_entidade", F.col("nome_entidade").alias("candidate")).distinct())
-    scored = (targets.join(candidates, "nif_entidade")
-              .withColumn("score", similarity("target", "candidate")))
-    best = scored.groupBy("nif_entidade", "target").agg(F.max("score").alias("_best"))
-    return (scored.join(best, ["nif_entidade", "target"])
-            .where(F.col("score") == F.col("_best"))
-            .select("nif_entidade", "target", "candidate", "score"))
+    names = notices.select("nif_entidade", "nome_entidade", "ano")
+    return fuzzy_best_match(names.where(F.col("ano") == target_year),
+                            names.where(F.col("ano").isin(*candidate_years)),
+                            "nome_entidade", "nome_entidade", ["nif_entidade"])
 
 
 def query_fold_entity_names(spark: SparkSession, root: str) -> DataFrame:
