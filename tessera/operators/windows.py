@@ -23,7 +23,11 @@ def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "row_no
     """Add ``out`` = 1..n following ``order`` (a total order up to equal rows)."""
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ordered = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    # rows equal in every sort key are interchangeable; a position-in-input tie-breaker
+    # lets the range partitioner split even a very large group of such rows
+    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
+    full = [*order, F.col("_tie").asc()]
+    ordered = keyed.repartitionByRange(n_parts, *full).sortWithinPartitions(*full).drop("_tie")
     local = (ordered.withColumn("_part", F.spark_partition_id())
              .withColumn("_mono", F.monotonically_increasing_id()))
     local = cut_lineage(local)

@@ -31,7 +31,8 @@ def parse_access_log(lines: DataFrame, col: str = "line") -> DataFrame:
     good = lines.where(F.col(col).rlike(COMBINED))
     return good.select(
         "log_file", "line_no", named["ip"].alias("ip"),
-        F.try_to_timestamp(named["time"], F.lit("dd/MMM/yyyy:HH:mm:ss")).alias("ts"),
+        F.try_to_timestamp(F.concat(named["time"], F.lit(" +0000")),
+                           F.lit("dd/MMM/yyyy:HH:mm:ss xx")).alias("ts"),
         named["method"].alias("method"), named["uri"].alias("uri"),
         named["protocol"].alias("protocol"), named["status"].cast("int").alias("response"),
         F.when(named["size"] != "-", named["size"].try_cast("bigint")).alias("size"),
