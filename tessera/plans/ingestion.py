@@ -213,6 +213,17 @@ def query_ingest_loans(spark: SparkSession, root: str) -> DataFrame:
     return ingest(_lines(spark, root), REGISTRY["feed_loans.txt"])
 
 
+def cardholder_duplicate_keys(lines: DataFrame) -> DataFrame:
+    """Card accounts landed more than once: (sk_cliente, num_conta_cartao_credito, n)."""
+    from tessera.operators.quality import duplicate_keys
+    holders = parse_feed(lines, REGISTRY["feed_cardholders.txt"])
+    return duplicate_keys(holders, ["sk_cliente", "num_conta_cartao_credito"])
+
+
+def query_cardholder_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return cardholder_duplicate_keys(_lines(spark, root))
+
+
 def query_feed_null_gate(spark: SparkSession, root: str) -> DataFrame:
     return feed_null_gate(_lines(spark, root))
 
@@ -333,3 +344,10 @@ SELECT sk_cliente, num_cpf, NULL::BIGINT, cod_fatura_ccred_so, num_conta_cartao_
        NULL::DECIMAL(15,2), NULL::DECIMAL(15,2), NULL::DECIMAL(15,2), NULL::BIGINT, NULL::BIGINT,
        dat_dia_pagto, val_pagto, sk_produto_cartao_credito FROM p
 """
+
+CARDHOLDER_DUPLICATE_KEYS_SQL = f"""
+WITH h AS {_parsed_sql(REGISTRY["feed_cardholders.txt"])}
+SELECT sk_cliente, num_conta_cartao_credito, count(*)::BIGINT AS n FROM h
+WHERE sk_cliente IS NOT NULL AND num_conta_cartao_credito IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1
+"""

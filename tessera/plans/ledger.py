@@ -139,6 +139,50 @@ def run_valid_movements(spark: SparkSession, root: str, target: str | None = Non
 
 
 
+
+#: Columns that identify a posting across full extracts (load date and update time excluded).
+POSTING_IDENTITY = ["nr_prop", "nr_parc_prop", "nr_apol", "nr_cerf_segr", "cd_segd", "nr_sequ_movi",
+                    "cd_prod_segd", "cd_subp_segd", "dt_oper_cntb", "dt_gera_cntb", "cd_even_cntb",
+                    "cd_idef_oper", "nr_cnta_cntb", "tp_cntb", "vl_lanc_cntb", "tx_info_extt_ha"]
+
+
+def load_changes(postings: DataFrame) -> DataFrame:
+    """Per load: postings, and how many were added or removed against the previous load.
+
+    Each extract is a full copy, so the difference between consecutive loads is
+    a multiset difference on the posting identity.  Identical postings are
+    counted per (identity, load) first (map-side), the previous load's counts
+    are shifted onto the next load with a calendar of load dates (one row per
+    load), and a full outer join on (identity, load) gives the differences.
+    """
+    counted = (postings.withColumn("_load", load_date())
+               .groupBy(*POSTING_IDENTITY, "_load").agg(F.count(F.lit(1)).alias("_n")))
+    loads = counted.select("_load").distinct()
+    from pyspark.sql import Window
+    calendar = loads.withColumn("_next", F.lead("_load").over(Window.orderBy("_load")))
+    shifted = (counted.join(F.broadcast(calendar), "_load").where(F.col("_next").isNotNull())
+               .select(*POSTING_IDENTITY, F.col("_next").alias("_load"), F.col("_n").alias("_prev")))
+    keys = [*POSTING_IDENTITY, "_load"]
+    cond = [counted[k].eqNullSafe(shifted[k]) for k in keys]
+    both = counted.join(shifted, cond, "full_outer").select(
+        F.coalesce(counted["_load"], shifted["_load"]).alias("_load"),
+        F.coalesce(counted["_n"], F.lit(0)).alias("_n"), F.coalesce(shifted["_prev"], F.lit(0)).alias("_prev"))
+    per_load = both.groupBy("_load").agg(
+        F.sum("_n").alias("n_postings"),
+        F.sum(F.greatest(F.col("_n") - F.col("_prev"), F.lit(0))).alias("n_added"),
+        F.sum(F.greatest(F.col("_prev") - F.col("_n"), F.lit(0))).alias("n_removed"))
+    return (calendar.join(per_load, "_load")
+            .select(F.col("_load").alias("load_date"),
+                    F.lag("_load").over(Window.orderBy("_load")).alias("previous_load"),
+                    F.col("n_postings").cast("bigint"), F.col("n_added").cast("bigint"),
+                    F.col("n_removed").cast("bigint")))
+
+
+def posting_required_fields(postings: DataFrame) -> DataFrame:
+    """NULL counts of the ledger's contract keys and account, OK/NOK per column."""
+    from tessera.operators.quality import null_counts
+    return null_counts(postings, [*CONTRACT_KEYS, ACCOUNT])
+
 # Jobs over a data folder ``root`` holding the ``postings`` table.
 
 def query_valid_movements(spark: SparkSession, root: str) -> DataFrame:
@@ -161,6 +205,16 @@ def query_policy_load_totals(spark: SparkSession, root: str) -> DataFrame:
     return policy_load_totals(read_table(spark, root, "postings"))
 
 
+def query_ledger_load_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Postings added and removed between consecutive full extracts."""
+    return load_changes(read_table(spark, root, "postings"))
+
+
+def query_posting_required_fields(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the contract keys and the account in all loads."""
+    return posting_required_fields(read_table(spark, root, "postings"))
+
+
 def query_sample_postings(spark: SparkSession, root: str) -> DataFrame:
     """A reproducible sample of 1000 postings."""
     return sample_postings(spark, root, n=1000, seed=42)
@@ -228,3 +282,27 @@ SELECT nr_apol, dat_ref_carga,
        CAST(coalesce(sum(CASE WHEN vl_lanc_cntb < 0 THEN vl_lanc_cntb END), 0) AS DECIMAL(27,2)) AS credit_total
 FROM postings GROUP BY nr_apol, dat_ref_carga
 """
+
+LEDGER_LOAD_CHANGES_SQL = """
+WITH c AS (SELECT nr_prop, nr_parc_prop, nr_apol, nr_cerf_segr, cd_segd, nr_sequ_movi, cd_prod_segd, cd_subp_segd, dt_oper_cntb, dt_gera_cntb, cd_even_cntb, cd_idef_oper, nr_cnta_cntb, tp_cntb, vl_lanc_cntb, tx_info_extt_ha, TRY_CAST(dat_ref_carga AS DATE) AS l, count(*) AS n
+           FROM postings GROUP BY ALL),
+cal AS (SELECT l, lead(l) OVER (ORDER BY l) AS nxt, lag(l) OVER (ORDER BY l) AS prv
+        FROM (SELECT DISTINCT l FROM c)),
+p AS (SELECT nr_prop, nr_parc_prop, nr_apol, nr_cerf_segr, cd_segd, nr_sequ_movi, cd_prod_segd, cd_subp_segd, dt_oper_cntb, dt_gera_cntb, cd_even_cntb, cd_idef_oper, nr_cnta_cntb, tp_cntb, vl_lanc_cntb, tx_info_extt_ha, cal.nxt AS l, c.n AS prev FROM c JOIN cal USING (l) WHERE cal.nxt IS NOT NULL),
+j AS (SELECT coalesce(c.l, p.l) AS l, coalesce(c.n, 0) AS n, coalesce(p.prev, 0) AS prev
+      FROM c FULL OUTER JOIN p ON c.nr_prop IS NOT DISTINCT FROM p.nr_prop AND c.nr_parc_prop IS NOT DISTINCT FROM p.nr_parc_prop AND c.nr_apol IS NOT DISTINCT FROM p.nr_apol AND c.nr_cerf_segr IS NOT DISTINCT FROM p.nr_cerf_segr AND c.cd_segd IS NOT DISTINCT FROM p.cd_segd AND c.nr_sequ_movi IS NOT DISTINCT FROM p.nr_sequ_movi AND c.cd_prod_segd IS NOT DISTINCT FROM p.cd_prod_segd AND c.cd_subp_segd IS NOT DISTINCT FROM p.cd_subp_segd AND c.dt_oper_cntb IS NOT DISTINCT FROM p.dt_oper_cntb AND c.dt_gera_cntb IS NOT DISTINCT FROM p.dt_gera_cntb AND c.cd_even_cntb IS NOT DISTINCT FROM p.cd_even_cntb AND c.cd_idef_oper IS NOT DISTINCT FROM p.cd_idef_oper AND c.nr_cnta_cntb IS NOT DISTINCT FROM p.nr_cnta_cntb AND c.tp_cntb IS NOT DISTINCT FROM p.tp_cntb AND c.vl_lanc_cntb IS NOT DISTINCT FROM p.vl_lanc_cntb AND c.tx_info_extt_ha IS NOT DISTINCT FROM p.tx_info_extt_ha
+        AND c.l IS NOT DISTINCT FROM p.l)
+SELECT j.l AS load_date, cal.prv AS previous_load, sum(n)::BIGINT AS n_postings,
+       sum(greatest(n - prev, 0))::BIGINT AS n_added, sum(greatest(prev - n, 0))::BIGINT AS n_removed
+FROM j JOIN cal ON cal.l = j.l GROUP BY j.l, cal.prv
+"""
+
+POSTING_REQUIRED_FIELDS_SQL = """
+SELECT column_name, n_null, CASE WHEN n_null = 0 THEN 'OK' ELSE 'NOK' END AS status FROM (
+SELECT 'nr_prop' AS column_name, count(*) FILTER (WHERE nr_prop IS NULL)::BIGINT AS n_null FROM postings
+  UNION ALL SELECT 'nr_apol' AS column_name, count(*) FILTER (WHERE nr_apol IS NULL)::BIGINT AS n_null FROM postings
+  UNION ALL SELECT 'nr_cerf_segr' AS column_name, count(*) FILTER (WHERE nr_cerf_segr IS NULL)::BIGINT AS n_null FROM postings
+  UNION ALL SELECT 'nr_parc_prop' AS column_name, count(*) FILTER (WHERE nr_parc_prop IS NULL)::BIGINT AS n_null FROM postings
+  UNION ALL SELECT 'cd_segd' AS column_name, count(*) FILTER (WHERE cd_segd IS NULL)::BIGINT AS n_null FROM postings
+  UNION ALL SELECT 'nr_cnta_cntb' AS column_name, count(*) FILTER (WHERE nr_cnta_cntb IS NULL)::BIGINT AS n_null FROM postings)
+"""

@@ -80,3 +80,9 @@ def test_audit_time_is_local(spark):
     run = dt.datetime(2020, 1, 1, 12, 0, 0)
     got = ingestion.audit_rows(_lines(spark, rows), run).first().data_processamento
     assert got == dt.datetime(2020, 1, 1, 9, 0, 0)
+
+
+def test_cardholder_duplicates_match_sql(spark, sf_mid, odd_dir):
+    for root in (sf_mid, odd_dir):
+        assert_matches(ingestion.query_cardholder_duplicate_keys(spark, root), root,
+                       ingestion.CARDHOLDER_DUPLICATE_KEYS_SQL)

@@ -74,3 +74,26 @@ def test_latest_load_reaches_the_scan(spark, sf_mid):
     plan = plan_text(ledger.query_valid_movements(spark, sf_mid))
     assert "EqualTo(dat_ref_carga,2019-12-31)" in plan or "In(dat_ref_carga" in plan
     assert "BatchEvalPython" not in plan
+
+
+ADDED = [(ledger.query_ledger_load_changes, ledger.LEDGER_LOAD_CHANGES_SQL),
+         (ledger.query_posting_required_fields, ledger.POSTING_REQUIRED_FIELDS_SQL)]
+
+
+@pytest.mark.parametrize("query,sql", ADDED, ids=["load_changes", "required_fields"])
+def test_added_ledger_queries(spark, sf_mid, odd_dir, query, sql):
+    assert_matches(query(spark, sf_mid), sf_mid, sql)
+    assert_matches(query(spark, odd_dir), odd_dir, sql)
+
+
+def test_load_changes_small(spark):
+    rows = [("P", "1", "A", "C", "S", "100001", Decimal("1.00"), "2019-01-31"),
+            ("P", "1", "A", "C", "S", "100001", Decimal("1.00"), "2019-02-28"),
+            ("P", "1", "A", "C", "S", "100001", Decimal("1.00"), "2019-02-28"),
+            ("Q", "1", "A", "C", "S", "100001", Decimal("2.00"), "2019-01-31")]
+    df = _postings(spark, rows)
+    for c in ledger.POSTING_IDENTITY:
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit(None).cast("string"))
+    got = {str(r.load_date): (r.n_postings, r.n_added, r.n_removed) for r in ledger.load_changes(df).collect()}
+    assert got == {"2019-01-31": (2, 2, 0), "2019-02-28": (2, 1, 1)}
