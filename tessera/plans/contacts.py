@@ -119,7 +119,7 @@ def query_unmask_contacts(spark: SparkSession, root: str) -> DataFrame:
     return unmask_columns(stored, rules, "contact_changes", key)
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------
+# Expected-result SQL (DuckDB) -------------------------------------------------------
 
 CONTACT_HISTORY_SQL = """
 WITH w AS (

@@ -197,7 +197,7 @@ def query_clean_vehicles(spark: SparkSession, root: str) -> DataFrame:
     return read_clean_vehicles(spark, root)
 
 
-# Reference SQL (DuckDB) for the cleanings; the marts' SQL builds on these.
+# Expected-result SQL (DuckDB) for the cleanings; the marts' SQL builds on these.
 
 CLEAN_MOVEMENTS_CTE = """
 clean_movements AS (

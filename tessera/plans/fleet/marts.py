@@ -447,7 +447,7 @@ def query_movement_row_numbers(spark: SparkSession, root: str) -> DataFrame:
     return movement_row_numbers(read_table(spark, root, "fleet_movements"))
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Expected-result SQL (DuckDB) ------------------------------------------------------
 
 
 

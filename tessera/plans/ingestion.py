@@ -255,7 +255,7 @@ def query_ragged_feed_union(spark: SparkSession, root: str) -> DataFrame:
     return ragged_union(parse_feed(lines, INVOICES), parse_feed(lines, PAYMENTS))
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------
+# Expected-result SQL (DuckDB) -------------------------------------------------------
 
 def _sql_value(i: int, f) -> str:
     v = f"nullif(string_split(t, ';')[{i + 1}], '')"

@@ -219,7 +219,7 @@ def query_sample_postings(spark: SparkSession, root: str) -> DataFrame:
     """A reproducible sample of 1000 postings."""
     return sample_postings(spark, root, n=1000, seed=42)
 
-# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# Expected-result SQL (DuckDB dialect, tables as views under their own names) stating
 # what the jobs above return; the tests compare the Spark results with it.
 
 _CANDIDATES_SQL = """

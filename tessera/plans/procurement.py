@@ -72,7 +72,7 @@ def query_notice_column_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile_columns(read_table(spark, root, "notices"))
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------
+# Expected-result SQL (DuckDB) -------------------------------------------------------
 
 _LOWER_ACCENTED = ACCENTED[:26]
 _UPPER_ACCENTED = ACCENTED[26:]

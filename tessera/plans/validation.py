@@ -94,7 +94,7 @@ def query_load_date_check(spark: SparkSession, root: str) -> DataFrame:
     return run_load_date_check(spark, root, scratch_path(spark, "load-status"))
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------
+# Expected-result SQL (DuckDB) -------------------------------------------------------
 
 ACCOUNT_CHART_VALIDATION_SQL = """
 SELECT 'account_chart' AS dataset, check_no::INTEGER AS check_no, "check",

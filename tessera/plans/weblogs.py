@@ -72,7 +72,7 @@ def query_distinct_visitors_approx(spark: SparkSession, root: str) -> DataFrame:
     return distinct_visitors_approx(query_parse_access_log(spark, root))
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------
+# Expected-result SQL (DuckDB) -------------------------------------------------------
 
 _PARSED_CTE = """
 parsed AS (

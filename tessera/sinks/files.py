@@ -59,7 +59,7 @@ def write_single_file(df: DataFrame, folder: str, name: str, fmt: str,
     """Write ``df`` as exactly one file ``folder/name`` and return its path.
 
     The data passes through one task, so this is meant for exports whose size
-    is bounded (reports, reference tables), not for fact tables.
+    is bounded (reports, lookup tables), not for fact tables.
     """
     spark = df.sparkSession
     staging = _join(folder, f".staging-{uuid.uuid4().hex}")

@@ -187,7 +187,7 @@ def query_bot_payload_fields(spark: SparkSession, root: str) -> DataFrame:
     return payload_fields(spark.read.parquet(f"{root.rstrip('/')}/bot_events.parquet"))
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------
+# Expected-result SQL (DuckDB) -------------------------------------------------------
 
 _KEPT = """event = 'message' AND json_valid(data) AND json_type(data) = 'OBJECT'
   AND json_type(data, '$.bot') = 'BOOLEAN' AND CAST(json_extract(data, '$.bot') AS BOOLEAN)"""

@@ -39,7 +39,7 @@ FLEET_QUERIES = [
 
 
 @pytest.mark.parametrize("query,sql", FLEET_QUERIES, ids=[q.__name__ for q, _ in FLEET_QUERIES])
-def test_fleet_matches_reference_sql(spark, sf_mid, query, sql):
+def test_fleet_matches_expected_sql(spark, sf_mid, query, sql):
     assert_matches(query(spark, sf_mid), sf_mid, sql)
 
 

@@ -26,7 +26,7 @@ IDS = [q.__name__ for q, _ in QUERIES]
 
 
 @pytest.mark.parametrize("query,sql", QUERIES, ids=IDS)
-def test_ingestion_matches_reference_sql(spark, sf_mid, query, sql):
+def test_ingestion_matches_expected_sql(spark, sf_mid, query, sql):
     assert_matches(query(spark, sf_mid), sf_mid, sql)
 
 

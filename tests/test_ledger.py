@@ -17,7 +17,7 @@ LEDGER_QUERIES = [
 
 
 @pytest.mark.parametrize("query,sql", LEDGER_QUERIES, ids=lambda x: getattr(x, "__name__", "sql"))
-def test_ledger_matches_reference_sql(spark, sf_mid, query, sql):
+def test_ledger_matches_expected_sql(spark, sf_mid, query, sql):
     assert_matches(query(spark, sf_mid), sf_mid, sql)
 
 
