@@ -654,3 +654,23 @@ SELECT row_number() OVER (ORDER BY mov_movement_date NULLS LAST, mov_plate NULLS
        mov_movement_date, mov_plate, mov_movement_time, mov_movement_type, mov_total_net_price
 FROM fleet_movements
 """
+
+KM_COEFFICIENT_REFIT_SQL = "WITH " + CLEAN_MOVEMENTS_CTE + "," + CLEAN_VEHICLES_CTE + "," + _NEWEST_CTE + """,
+w AS (SELECT * FROM clean_movements WHERE mov_movement_type = 'ABASTECIMENTO'
+        AND mov_movement_date >= (SELECT max(mov_movement_date) FROM clean_movements) - INTERVAL 365 DAY),
+p AS (SELECT mov_plate, count(CASE WHEN mov_kms <> 0 THEN 1 END) AS n,
+             max(CASE WHEN mov_kms <> 0 THEN mov_kms END) - min(CASE WHEN mov_kms <> 0 THEN mov_kms END) AS y,
+             sum(mov_quantity) AS l
+      FROM w GROUP BY mov_plate),
+s AS (SELECT p.y, p.l AS x1, -p.l * n.via_cc_voltage AS x2, -p.l * n.via_gross_weight AS x3
+      FROM p JOIN newest n ON n.via_plate = p.mov_plate
+      WHERE p.n >= 2 AND p.l IS NOT NULL AND n.via_cc_voltage > 0 AND n.via_gross_weight > 0),
+m AS (SELECT count(*) AS k, sum(x1*x1) AS a11, sum(x1*x2) AS a12, sum(x1*x3) AS a13, sum(x2*x2) AS a22,
+             sum(x2*x3) AS a23, sum(x3*x3) AS a33, sum(x1*y) AS b1, sum(x2*y) AS b2, sum(x3*y) AS b3 FROM s),
+d AS (SELECT *, a11*(a22*a33 - a23*a23) - a12*(a12*a33 - a23*a13) + a13*(a12*a23 - a22*a13) AS det FROM m)
+SELECT (b1*(a22*a33 - a23*a23) - a12*(b2*a33 - a23*b3) + a13*(b2*a23 - a22*b3)) / det AS a,
+       (a11*(b2*a33 - b3*a23) - b1*(a12*a33 - a23*a13) + a13*(a12*b3 - b2*a13)) / det AS b,
+       (a11*(a22*b3 - a23*b2) - a12*(a12*b3 - b2*a13) + b1*(a12*a23 - a22*a13)) / det AS c,
+       k::BIGINT AS n_plates
+FROM d
+"""

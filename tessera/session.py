@@ -27,13 +27,33 @@ DEFAULT_CONF = {
 }
 
 
+#: Settings for large clusters (hundreds of executors, tens of terabytes): many
+#: initial shuffle partitions that adaptive execution coalesces to ~256 MB,
+#: 256 MB scan splits, skew splitting for partitions 5x the median and above
+#: 1 GB, and broadcast only of join sides whose size adaptive execution has
+#: measured at run time (below 64 MB) -- never from file-size estimates.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * 1024 * 1024),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "tessera",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with :data:`DEFAULT_CONF` plus ``conf``."""
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with :data:`DEFAULT_CONF` (plus :data:`CLUSTER_CONF`
+    when ``cluster``) and ``conf`` on top."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    base = {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {})}
+    for key, value in {**base, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

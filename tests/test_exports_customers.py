@@ -84,3 +84,9 @@ def test_html_rows_on_pages(spark):
                                    (2, "<div>none</div>"), (3, None)], "page_id bigint, html string")
     got = sorted((r.page_id, r.row_no, r.cells) for r in html_table_rows(pages).collect())
     assert got == [(1, 1, ["a"]), (1, 2, ["b", "c"])]
+
+
+def test_export_queries_match_sql(spark, sf_mid):
+    assert_matches(exports.query_single_csv_export(spark, sf_mid), sf_mid, exports.SINGLE_CSV_EXPORT_SQL)
+    assert_matches(exports.query_single_parquet_export(spark, sf_mid), sf_mid,
+                   exports.SINGLE_PARQUET_EXPORT_SQL)

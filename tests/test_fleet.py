@@ -104,3 +104,13 @@ def test_row_numbers_are_dense(spark, sf_mid):
 def test_newest_row_is_an_aggregate_not_a_window(spark, sf_mid):
     plan = plan_text(marts.query_fleet_filters(spark, sf_mid))
     assert "Window" not in plan and "max_by" in plan
+
+
+def test_km_refit_matches_sql(spark, sf_mid):
+    from tests.oracle import duck_rows
+    got = marts.query_km_coefficient_refit(spark, sf_mid).first()
+    _, rows = duck_rows(sf_mid, marts.KM_COEFFICIENT_REFIT_SQL)
+    a, b, c, n = rows[0]
+    assert got.n_plates == n
+    for x, y in ((got.a, a), (got.b, b), (got.c, c)):
+        assert abs(x - y) <= 1e-6 * max(1.0, abs(y))

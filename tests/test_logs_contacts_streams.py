@@ -136,3 +136,28 @@ def test_capture_stops_on_request(spark, tmp_folder):
     q.stop()
     assert not q.isActive
     assert spark.read.parquet(f"{base}/sink").count() == 3
+
+
+def test_stop_mid_stream_then_resume_loses_and_repeats_nothing(spark, tmp_folder, sf_small):
+    import time
+    src, base = os.path.join(tmp_folder, "landing"), os.path.join(tmp_folder, "capture")
+    events = spark.read.parquet(f"{sf_small}/bot_events.parquet")
+    for lo in range(0, 400, 100):
+        events.where((F.col("event_seq") >= lo) & (F.col("event_seq") < lo + 100)).coalesce(1) \
+            .write.mode("append").parquet(src)
+        time.sleep(0.05)
+    q = bot_events.start_capture(bot_events.event_stream(spark, src, max_files_per_trigger=1),
+                                 f"{base}/sink", f"{base}/checkpoint", available_now=False)
+    deadline = time.time() + 120
+    while (q.lastProgress is None or q.lastProgress["batchId"] < 0) and time.time() < deadline:
+        time.sleep(0.2)
+    q.stop()
+    partial = spark.read.parquet(f"{base}/sink").count()
+    final = bot_events.capture_to(spark, src, base, max_files_per_trigger=1)
+    expected = bot_events.captured(spark.read.parquet(src))
+    got = sorted(r.event_seq for r in final.collect())
+    assert got == sorted(r.event_seq for r in expected.collect())
+    assert len(got) == len(set(got)) and partial <= len(got)
+    count = bot_events.aggregate_to(spark, src, os.path.join(tmp_folder, "count"), "count",
+                                    max_files_per_trigger=1)
+    assert count.first().n == len(got)
