@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import day_part, month_end, trimester_label, years_between
+from tessera.functions.dates import day_part, trimester_label, years_between
 from tessera.functions.numeric import (
     DAYS, KMS, KMS_QUARTER, KMS_SERVICE, REPAIRS_QUARTER, REPAIRS_SERVICE, YEARS, YEARS_SERVICE,
     bucketize, estimate_km, finite_or, safe_ratio)

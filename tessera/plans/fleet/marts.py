@@ -15,9 +15,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import (minutes_between_times, month_end, shift_year_month,
-                                     trimester_label, year_month_text)
-from tessera.functions.numeric import KM_PER_LITRE_A, KM_PER_LITRE_B, KM_PER_LITRE_C, estimate_km
+from tessera.functions.dates import (minutes_between_times, shift_year_month, trimester_label,
+                                     year_month_text)
+from tessera.functions.numeric import estimate_km
 from tessera.operators.windows import global_row_number
 from tessera.plans.fleet.cleaning import (
     CLEAN_MOVEMENTS_CTE, CLEAN_VEHICLES_CTE, LOCATION_SUFFIX, REFUEL, TOLL, is_active,

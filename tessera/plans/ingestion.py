@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.sinks.files import append_path, replace_path
 from tessera.sources.feeds import (
-    INVOICES, PAYMENTS, REGISTRY, FeedSpec, any_required_null, clean_line, feed_name, gated,
+    INVOICES, PAYMENTS, REGISTRY, FeedSpec, clean_line, feed_name, gated,
     parse_feed, parse_fields)
 from tessera.sources.tables import read_table
 

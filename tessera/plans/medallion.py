@@ -17,7 +17,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import fold_upper, strip_accents
+from tessera.functions.text import fold_upper
 from tessera.operators.quality import cast_inferred, infer_types
 from tessera.sinks.files import replace_path
 from tessera.sources.tables import read_table
