@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import clean_entity_name, clean_postcode
-from tessera.sources.html import html_table_rows
 from tessera.sources.tables import read_table
 
 
@@ -72,10 +71,6 @@ def customer_addresses(customers: DataFrame, responses: DataFrame) -> DataFrame:
             .select("POSTCODE", "COMPANY_NAME", "PHONE", "LONGITUDE", "LATITUDE"))
 
 
-def query_html_table_rows(spark: SparkSession, root: str) -> DataFrame:
-    return html_table_rows(read_table(spark, root, "pages"))
-
-
 CUSTOMER_ACCOUNT_SUMMARY_SQL = """
 SELECT c.c_custkey AS customerid, c.c_name AS forename, n.n_name AS surname,
        list_sort(list(o.o_orderkey)) AS accounts, count(*)::BIGINT AS numberAccounts,

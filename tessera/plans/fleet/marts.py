@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import (minutes_between_times, shift_year_month, trimester_label,
                                      year_month_text)
 from tessera.functions.numeric import estimate_km
+from tessera.operators.ranking import ranked_top
 from tessera.operators.windows import global_row_number
 from tessera.plans.fleet.cleaning import (
     CLEAN_MOVEMENTS_CTE, CLEAN_VEHICLES_CTE, LOCATION_SUFFIX, REFUEL, TOLL, is_active,
@@ -215,12 +216,6 @@ def toll_times(movements: DataFrame) -> DataFrame:
                     "mov_total_net_price"))
 
 
-def ranked_top(df: DataFrame, order: list, k: int, rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows in ``order`` numbered 1..k (a distributed top-k, then k rows ranked)."""
-    top = df.orderBy(*order).limit(k)
-    return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
 def top_toll_routes(movements: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest toll routes with trips, spend and average minutes."""
     routes = (toll_times(movements).groupBy("entry_exit")

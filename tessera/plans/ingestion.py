@@ -17,6 +17,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.sets import ragged_union
 from tessera.sinks.files import append_path, replace_path
 from tessera.sources.feeds import (
     INVOICES, PAYMENTS, REGISTRY, FeedSpec, clean_line, feed_name, gated,
@@ -136,26 +137,6 @@ def ingest(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     return gated(parse_feed(lines, spec), spec)
 
 
-def ragged_union(*dfs: DataFrame) -> DataFrame:
-    """Union by column name: columns in first-seen order, gaps NULL, duplicates kept.
-
-    Columns whose types differ between inputs are unified by casting to text.
-    """
-    types: dict[str, object] = {}
-    clash: set[str] = set()
-    for df in dfs:
-        for f in df.schema.fields:
-            if f.name in types and types[f.name] != f.dataType:
-                clash.add(f.name)
-            types.setdefault(f.name, f.dataType)
-    aligned = [df.select(*[F.col(c).cast("string").alias(c) if c in clash else F.col(c)
-                           for c in df.columns]) for df in dfs]
-    out = aligned[0]
-    for df in aligned[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out
-
-
 def invoice_payment_summary(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """Per invoice line: payment count and total, first payment date and outstanding amount.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators.joins import fuzzy_best_match
 from tessera.functions.text import ACCENTED, PLAIN, clean_entity_name, fold_lower
 from tessera.operators.quality import profile_columns
-from tessera.plans.fleet.marts import ranked_top
+from tessera.operators.ranking import ranked_top
 from tessera.sources.tables import read_table
 
 PRICE_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"

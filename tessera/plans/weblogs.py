@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.fleet.marts import ranked_top
+from tessera.operators.ranking import ranked_top
 from tessera.sources.tables import read_table
 
 # Combined log format: ip, identity, user, [time +0000], "method uri protocol",

@@ -14,7 +14,7 @@ from tessera.operators.columns import cast_columns, classify, fill_defaults
 from tessera.operators.filters import flag_last_period, latest_partition, share_of_total
 from tessera.operators.joins import fuzzy_best_match, join_aggregates
 from tessera.operators.quality import check_dates, duplicate_keys, null_counts
-from tessera.plans.ingestion import ragged_union
+from tessera.operators.sets import ragged_union
 
 
 def test_strip_accents_examples(spark):
@@ -141,3 +141,13 @@ def test_period_bounds(spark):
     assert row.month_start == dt.date(2019, 5, 1) and row.quarter_end == dt.date(2019, 6, 30)
     assert row.cohort_start == dt.date(2018, 5, 1) and row.cohort_end == dt.date(2019, 4, 30)
     assert row.stamp == "20190517" and row.t == "2T"
+
+
+def test_top_groups_and_best_per_group(spark):
+    from tessera.operators.ranking import best_per_group, top_groups
+    df = spark.createDataFrame([("a", 1, 5.0), ("a", 2, 5.0), ("b", 1, 7.0), ("c", 1, 1.0)],
+                               "k string, i int, v double")
+    top = [(r.rank, r.k, r.total) for r in top_groups(df, ["k"], F.col("v"), 2).orderBy("rank").collect()]
+    assert top == [(1, "a", 10.0), (2, "b", 7.0)]
+    best = sorted((r.k, r.i) for r in best_per_group(df, ["k"], "v").collect())
+    assert best == [("a", 1), ("a", 2), ("b", 1), ("c", 1)]

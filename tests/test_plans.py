@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from tessera.plans import contacts, customers, ingestion, ledger, procurement, validation, weblogs
+from tessera.plans import contacts, customers, ingestion, ledger, pages, procurement, validation, weblogs
 from tessera.plans.fleet import cleaning, dashboards, marts, reports
 from tessera.streaming import bot_events
 from tests.oracle import plan_text
@@ -16,7 +16,7 @@ WRITING = {"query_feed_audit_log", "query_validation_history", "query_load_date_
            "query_unmask_contacts", "query_capture_bot_events", "query_running_bot_count",
            "query_bot_edits_per_user", "query_fleet_marts_export", "query_sample_postings",
            "query_km_coefficient_refit", "query_medallion_notices"}
-MODULES = [ledger, ingestion, validation, procurement, weblogs, contacts, customers, cleaning, marts,
+MODULES = [ledger, ingestion, validation, procurement, weblogs, contacts, customers, pages, cleaning, marts,
            reports, dashboards, bot_events]
 LAZY = sorted(((m.__name__.rsplit(".", 1)[-1], name, fn) for m in MODULES
                for name, fn in inspect.getmembers(m, inspect.isfunction)
