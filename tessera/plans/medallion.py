@@ -17,7 +17,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import fold_upper
+from tessera.functions.text import fold_lower, fold_upper
 from tessera.operators.quality import cast_inferred, infer_types
 from tessera.sinks.files import replace_path
 from tessera.sources.tables import read_table
@@ -27,24 +27,27 @@ LAYERS = ("bronze", "silver", "gold")
 KEY_WIDTHS = {"MATERIAL_KEY": 18, "CUSTOMER_KEY": 10, "DISTR_CHAN_KEY": 2, "EAN": 14}
 
 
-def clean_name(name: str) -> str:
-    """Upper case, spaces to ``_`` and accents folded (the same fold as the values)."""
+def clean_name(name: str, case: str = "upper", fold: bool = True) -> str:
+    """Upper (or lower) case, spaces to ``_``, accents folded unless ``fold`` is false."""
     from tessera.functions.text import ACCENTED, PLAIN
-    return name.upper().replace(" ", "_").translate(str.maketrans(ACCENTED, PLAIN))
+    out = (name.upper() if case == "upper" else name.lower()).replace(" ", "_")
+    return out.translate(str.maketrans(ACCENTED, PLAIN)) if fold else out
 
 
-def normalize_column_names(df: DataFrame) -> DataFrame:
-    """Rename every column with :func:`clean_name`; two columns may not collide."""
-    names = [clean_name(c) for c in df.columns]
+def normalize_column_names(df: DataFrame, case: str = "upper", fold: bool = True) -> DataFrame:
+    """Rename every column with :func:`clean_name` in one projection; names may not collide."""
+    names = [clean_name(c, case, fold) for c in df.columns]
     if len(set(names)) != len(names):
         raise ValueError(f"normalised column names collide: {names}")
     return df.toDF(*names)
 
 
-def normalize_values(df: DataFrame) -> DataFrame:
-    """Upper-case and accent-fold every text column (other types pass through)."""
+def normalize_values(df: DataFrame, cols: list[str] | None = None, case: str = "upper") -> DataFrame:
+    """Fold case and accents of the given (default: all) text columns; others pass through."""
     text = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
-    return df.select(*[fold_upper(F.col(f"`{c}`")).alias(c) if c in text else F.col(f"`{c}`")
+    chosen = text if cols is None else set(cols) & text
+    fold = fold_upper if case == "upper" else fold_lower
+    return df.select(*[fold(F.col(f"`{c}`")).alias(c) if c in chosen else F.col(f"`{c}`")
                        for c in df.columns])
 
 

@@ -121,3 +121,15 @@ def test_medallion_layers_stored_and_gold_padding(spark, tmp_folder):
     assert row.DT == dt.date(2021, 2, 27)
     for layer in ("bronze", "silver", "gold"):
         assert os.path.isdir(os.path.join(tmp_folder, layer))
+
+
+def test_normalisation_options(spark):
+    df = spark.createDataFrame([("Ação", "Éx")], "`Nome Código` string, other string")
+    low = medallion.normalize_column_names(df, case="lower")
+    assert low.columns == ["nome_codigo", "other"]
+    with pytest.raises(ValueError):
+        medallion.normalize_column_names(spark.createDataFrame([(1, 2)], "`a b` int, a_b int"))
+    vals = medallion.normalize_values(low, cols=["nome_codigo"], case="lower").first()
+    assert tuple(vals) == ("acao", "Éx")
+    twice = medallion.normalize_values(medallion.normalize_values(low))
+    assert twice.first() == medallion.normalize_values(low).first()
