@@ -100,6 +100,7 @@ def new_key() -> bytes:
 
 
 def query_contact_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 contact history with validity ranges and active flags."""
     return contact_history(read_table(spark, root, "contact_changes"))
 
 

@@ -39,6 +39,7 @@ def tpch_customers(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
 
 
 def query_customer_account_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer with accounts: names, sorted accounts, count, total and average."""
     return customer_account_summary(*tpch_customers(spark, root))
 
 

@@ -405,36 +405,44 @@ def _sources(spark: SparkSession, root: str):
 
 
 def query_fleet_status(spark: SparkSession, root: str) -> DataFrame:
+    """Every active snapshot row with buckets, per-plate counts and fleet ratios."""
     v, m = _sources(spark, root)
     return fleet_status(v, m, read_table(spark, root, "staff_roster"))
 
 
 def query_fleet_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Entries and exits per plate and snapshot with sale flags and values."""
     return fleet_balances(read_clean_vehicles(spark, root))
 
 
 def query_fleet_capex(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles bought and sold, with dates, ages, values and limit flags."""
     v = read_clean_vehicles(spark, root)
     return fleet_capex(fleet_balances(v), v)
 
 
 def query_fleet_opex(spark: SparkSession, root: str) -> DataFrame:
+    """Every cleaned movement with day gaps, vehicle attributes and unit costs."""
     return fleet_opex(*_sources(spark, root))
 
 
 def query_cost_per_km(spark: SparkSession, root: str) -> DataFrame:
+    """Cost per 1,000 km by cost type for active light combustion service vehicles."""
     return cost_per_km(*_sources(spark, root))
 
 
 def query_fleet_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Per quarter and plate with a refuel: litres, estimated km, age and repairs."""
     return fleet_utilization(*_sources(spark, root))
 
 
 def query_replacement_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Current vehicles over the next twelve months with replacement flags."""
     return replacement_forecast(read_clean_vehicles(spark, root))
 
 
 def query_financial_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    """Per company and expense type, the five-axis cost and capex scenario grid."""
     return financial_scenarios(*_sources(spark, root))
 
 

@@ -363,82 +363,101 @@ def movement_row_numbers(raw_movements: DataFrame) -> DataFrame:
 # Jobs over a data folder ------------------------------------------------------
 
 def query_fleet_filters(spark: SparkSession, root: str) -> DataFrame:
+    """One row per plate with its newest cleaned attributes (dashboard slicers)."""
     return fleet_filters(read_clean_vehicles(spark, root))
 
 
 def query_movement_vehicle_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Every cleaned movement with its plate's newest fuel, attribution and category."""
     return movement_vehicle_attributes(read_clean_movements(spark, root),
                                        read_clean_vehicles(spark, root))
 
 
 def query_fleet_entries_exits(spark: SparkSession, root: str) -> DataFrame:
+    """+1 / -1 when a plate enters or leaves the active fleet, against the previous snapshot."""
     return fleet_entries_exits(read_clean_vehicles(spark, root))
 
 
 def query_fleet_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Active plates per snapshot and the change against twelve snapshots earlier."""
     return fleet_growth(read_clean_vehicles(spark, root))
 
 
 def query_vehicles_per_employee(spark: SparkSession, root: str) -> DataFrame:
+    """Per roster month: counted headcount, active vehicles and vehicles per employee."""
     return vehicles_per_employee(read_table(spark, root, "vehicle_snapshots"),
                                  read_table(spark, root, "staff_roster"))
 
 
 def query_monthly_fleet_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Spend, movement count and refuel litres per month, owner company and category."""
     return monthly_fleet_cost(read_clean_movements(spark, root))
 
 
 def query_plate_quarter_odometer(spark: SparkSession, root: str) -> DataFrame:
+    """Odometer range per plate and calendar quarter."""
     return plate_quarter_odometer(read_clean_movements(spark, root))
 
 
 def query_vehicle_km_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Per plate: refuel litres of the trailing year and the km they imply."""
     return vehicle_km_estimate(read_clean_movements(spark, root), read_clean_vehicles(spark, root))
 
 
 def query_km_coefficient_refit(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares refit of the litres-to-km coefficients on the fleet's odometers."""
     return km_coefficient_refit(read_clean_movements(spark, root), read_clean_vehicles(spark, root))
 
 
 def query_toll_times(spark: SparkSession, root: str) -> DataFrame:
+    """Toll movements with minutes from entry to exit and a route label."""
     return toll_times(read_clean_movements(spark, root)).drop("mov_total_net_price")
 
 
 def query_top_toll_routes(spark: SparkSession, root: str) -> DataFrame:
+    """The ten busiest toll routes with trips, spend and average minutes."""
     return top_toll_routes(read_clean_movements(spark, root))
 
 
 def query_refuel_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Days since the same plate's previous refuel, for every refuel."""
     return refuel_intervals(read_clean_movements(spark, root))
 
 
 def query_vehicle_details(spark: SparkSession, root: str) -> DataFrame:
+    """Newest register data per plate joined to all its cleaned movements."""
     return vehicle_details(read_clean_movements(spark, root), read_clean_vehicles(spark, root))
 
 
 def query_snapshot_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Register keys (plate, year, month) present on more than one row."""
     return snapshot_duplicate_keys(read_table(spark, root, "vehicle_snapshots"))
 
 
 def query_movement_unknown_plates(spark: SparkSession, root: str) -> DataFrame:
+    """Movement plates the register never lists, with movement counts."""
     return movement_unknown_plates(read_table(spark, root, "fleet_movements"),
                                    read_table(spark, root, "vehicle_snapshots"))
 
 
 def query_vehicle_required_fields(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the register's required columns, OK/NOK per column."""
     from tessera.operators.quality import null_counts
     return null_counts(read_table(spark, root, "vehicle_snapshots"), REQUIRED_VEHICLE_COLUMNS)
 
 
 def query_registration_leap_years(spark: SparkSession, root: str) -> DataFrame:
+    """Per registration year: leap flag, February's length and plates registered."""
     return registration_leap_years(read_table(spark, root, "vehicle_snapshots"))
 
 
 def query_headcount_cohort_window(spark: SparkSession, root: str) -> DataFrame:
+    """Per roster month: the twelve-month window before it and its counted headcount."""
     return headcount_cohort_window(read_table(spark, root, "staff_roster"))
 
 
 def query_movement_row_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """All raw movements numbered 1..n in one global order."""
     return movement_row_numbers(read_table(spark, root, "fleet_movements"))
 
 

@@ -175,22 +175,27 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_ingest_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice lines a load writes: all parsed lines, or none when a required key is NULL."""
     return ingest(_lines(spark, root), INVOICES)
 
 
 def query_ingest_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payment lines a load writes, behind the required-key gate."""
     return ingest(_lines(spark, root), PAYMENTS)
 
 
 def query_ingest_cardholders(spark: SparkSession, root: str) -> DataFrame:
+    """Card-holder lines a load writes, behind the required-key gate."""
     return ingest(_lines(spark, root), REGISTRY["feed_cardholders.txt"])
 
 
 def query_ingest_insurance(spark: SparkSession, root: str) -> DataFrame:
+    """Insurance-ticket lines a load writes, behind the required-key gate."""
     return ingest(_lines(spark, root), REGISTRY["feed_insurance.txt"])
 
 
 def query_ingest_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Loan lines a load writes, behind the required-key gate."""
     return ingest(_lines(spark, root), REGISTRY["feed_loans.txt"])
 
 
@@ -202,14 +207,17 @@ def cardholder_duplicate_keys(lines: DataFrame) -> DataFrame:
 
 
 def query_cardholder_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Card accounts landed on more than one card-holder line."""
     return cardholder_duplicate_keys(_lines(spark, root))
 
 
 def query_feed_null_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Per registered landed file and required key: NULL count after conversion."""
     return feed_null_gate(_lines(spark, root))
 
 
 def query_feed_file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files with their feed name, target table and line counts."""
     return feed_file_inventory(_lines(spark, root))
 
 
@@ -222,16 +230,19 @@ def query_feed_audit_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_invoice_payment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per invoice line: payments, total paid, first payment and outstanding amount."""
     lines = _lines(spark, root)
     return invoice_payment_summary(parse_feed(lines, INVOICES), parse_feed(lines, PAYMENTS))
 
 
 def query_payments_without_invoice(spark: SparkSession, root: str) -> DataFrame:
+    """Payment invoice codes that match no landed invoice."""
     lines = _lines(spark, root)
     return payments_without_invoice(parse_feed(lines, INVOICES), parse_feed(lines, PAYMENTS))
 
 
 def query_ragged_feed_union(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice and payment lines stacked by column name."""
     lines = _lines(spark, root)
     return ragged_union(parse_feed(lines, INVOICES), parse_feed(lines, PAYMENTS))
 

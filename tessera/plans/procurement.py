@@ -57,18 +57,22 @@ def entity_name_match(notices: DataFrame, target_year: str = "2020",
 
 
 def query_fold_entity_names(spark: SparkSession, root: str) -> DataFrame:
+    """Per entity name: its folded matching form and notice count."""
     return fold_entity_names(read_table(spark, root, "notices"))
 
 
 def query_procurement_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The five entities with the largest total base price."""
     return procurement_ranking(read_table(spark, root, "notices"))
 
 
 def query_entity_name_match(spark: SparkSession, root: str) -> DataFrame:
+    """For each latest-year entity spelling, the most similar earlier spellings."""
     return entity_name_match(read_table(spark, root, "notices"))
 
 
 def query_notice_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per notices column: commas, dots, integer-only and date-only facts."""
     return profile_columns(read_table(spark, root, "notices"))
 
 

@@ -75,6 +75,7 @@ def run_load_date_check(spark: SparkSession, root: str, status_path: str,
 
 
 def query_account_chart_validation(spark: SparkSession, root: str) -> DataFrame:
+    """The four account-chart checks, one report row each."""
     return account_chart_validation(read_table(spark, root, "account_chart"),
                                     read_table(spark, root, "cost_centres"))
 

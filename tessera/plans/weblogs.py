@@ -61,14 +61,17 @@ def distinct_visitors_approx(parsed: DataFrame, rsd: float = 0.02) -> DataFrame:
 
 
 def query_parse_access_log(spark: SparkSession, root: str) -> DataFrame:
+    """Well-formed access-log lines parsed into fields."""
     return parse_access_log(read_table(spark, root, "access_lines"))
 
 
 def query_top_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most requested pages with counts per response class."""
     return top_pages(query_parse_access_log(spark, root))
 
 
 def query_distinct_visitors_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: request count and approximate distinct clients."""
     return distinct_visitors_approx(query_parse_access_log(spark, root))
 
 

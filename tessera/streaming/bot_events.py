@@ -167,23 +167,27 @@ def aggregate_to(spark: SparkSession, source: str, base: str, kind: str,
 
 
 def query_capture_bot_events(spark: SparkSession, root: str) -> DataFrame:
+    """Run the capture over the stored events and return the captured payloads."""
     from tessera.session import scratch_path
     return capture_to(spark, f"{root.rstrip('/')}/bot_events.parquet", scratch_path(spark, "bot-capture"))
 
 
 def query_running_bot_count(spark: SparkSession, root: str) -> DataFrame:
+    """Run the running count over the stored events and return the final count."""
     from tessera.session import scratch_path
     return aggregate_to(spark, f"{root.rstrip('/')}/bot_events.parquet",
                         scratch_path(spark, "bot-count"), "count")
 
 
 def query_bot_edits_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """Run the per-user edit count over the stored events and return its final state."""
     from tessera.session import scratch_path
     return aggregate_to(spark, f"{root.rstrip('/')}/bot_events.parquet",
                         scratch_path(spark, "bot-users"), "users")
 
 
 def query_bot_payload_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Typed fields of every parsable message payload."""
     return payload_fields(spark.read.parquet(f"{root.rstrip('/')}/bot_events.parquet"))
 
 
