@@ -1,11 +1,20 @@
-"""String similarity as a native Spark expression.
+"""String similarity as native Spark expressions.
 
 ``similarity(a, b)`` = round-half-even(200 * LCS(a, b) / (len(a) + len(b))),
-with LCS the length of the longest common subsequence of characters.  It is
-computed with the classic dynamic programme written as nested ``aggregate``
-higher-order functions, so it runs in the JVM on whole columns (no Python
-worker) and costs O(len(a) * len(b)) per pair.  Two empty strings score 0.
-Example: ``kitten`` against ``sitting`` scores 62.
+with LCS the length of the longest common subsequence of Unicode code points.
+Two empty strings score 0.  Example: ``kitten`` against ``sitting`` scores 62.
+
+Two evaluation strategies, both JVM-side higher-order functions (no Python):
+
+* bit-parallel LCS (Allison-Dix): when one string has at most 62 code points,
+  its positions fit in one 64-bit word.  With ``masks`` mapping each of its
+  characters to the bit set of its positions, each character ``x`` of the
+  other string updates ``V = ((V + U) | (V - U)) & all`` with
+  ``U = V & masks[x]``; the LCS is the number of cleared bits.  That is
+  O(len(other)) word operations per pair, and the masks of a string can be
+  computed once (see :func:`char_masks`) and reused for all of its pairs.
+* the classic dynamic programme, row by row, for pairs where both strings are
+  longer than 62 code points.
 """
 
 from __future__ import annotations
@@ -13,15 +22,52 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MAX_BITS = 62
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def lcs_length(a: Column | str, b: Column | str) -> Column:
-    """Length of the longest common subsequence of two strings (character arrays)."""
-    xs = F.split(_col(a), "")
-    ys = F.split(_col(b), "")
+def code_points(c: Column | str) -> Column:
+    """The string as an array of its code points (each as a one-character string)."""
+    return F.regexp_extract_all(_col(c), F.lit("(?s)."), 0)
+
+
+def _pow2(n: Column) -> Column:
+    return F.pow(F.lit(2.0), n).cast("bigint")
+
+
+def char_masks(c: Column | str) -> Column:
+    """Map from each character of the string to the bit set of its positions (<= 62 chars)."""
+    chars = code_points(c)
+    n = F.size(chars)
+    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+
+    def mask_of(ch: Column) -> Column:
+        return F.aggregate(positions, F.lit(0).cast("bigint"),
+                           lambda acc, j: F.when(F.get(chars, j) == ch,
+                                                 acc.bitwiseOR(_pow2(j))).otherwise(acc))
+
+    entries = F.transform(F.array_distinct(chars), lambda ch: F.struct(ch.alias("k"), mask_of(ch).alias("v")))
+    return F.when(n <= MAX_BITS, F.map_from_entries(entries))
+
+
+def lcs_with_masks(a: Column | str, masks: Column, m: Column) -> Column:
+    """LCS of ``a`` and a string of ``m`` code points whose :func:`char_masks` are ``masks``."""
+    full = _pow2(m) - 1
+
+    def step(v: Column, x: Column) -> Column:
+        u = v.bitwiseAND(F.coalesce(F.try_element_at(masks, x), F.lit(0).cast("bigint")))
+        return (v + u).bitwiseOR(v - u).bitwiseAND(full)
+
+    v = F.aggregate(code_points(a), full, step)
+    return m - F.bit_count(v)
+
+
+def lcs_dynamic(a: Column | str, b: Column | str) -> Column:
+    """LCS by the row-by-row dynamic programme (any lengths)."""
+    xs, ys = code_points(a), code_points(b)
     m = F.size(ys)
 
     def row(prev: Column, x: Column) -> Column:
@@ -33,13 +79,32 @@ def lcs_length(a: Column | str, b: Column | str) -> Column:
             return F.concat(cur, F.array(value))
         return F.aggregate(F.sequence(F.lit(1), m), F.array(F.lit(0)), cell)
 
-    first = F.array_repeat(F.lit(0), m + 1)
-    last_row = F.aggregate(xs, first, row)
+    last_row = F.aggregate(xs, F.array_repeat(F.lit(0), m + 1), row)
     return F.when(m == 0, F.lit(0)).otherwise(F.element_at(last_row, -1))
 
 
-def similarity(a: Column | str, b: Column | str) -> Column:
-    """Similarity score 0-100 (integer) of two strings; case, accents and spaces matter."""
+def lcs_length(a: Column | str, b: Column | str, masks_a: Column | None = None,
+               masks_b: Column | None = None) -> Column:
+    """LCS length, bit-parallel whenever one side has at most 62 code points.
+
+    ``masks_a`` / ``masks_b`` are precomputed :func:`char_masks` (NULL when the
+    string is too long); without them the masks are computed in the expression.
+    """
+    la, lb = F.size(code_points(a)), F.size(code_points(b))
+    ma = masks_a if masks_a is not None else char_masks(a)
+    mb = masks_b if masks_b is not None else char_masks(b)
+    return (F.when(lb <= MAX_BITS, lcs_with_masks(a, mb, lb))
+            .when(la <= MAX_BITS, lcs_with_masks(b, ma, la))
+            .otherwise(lcs_dynamic(a, b)))
+
+
+def score(lcs: Column, a: Column | str, b: Column | str) -> Column:
     total = F.char_length(_col(a)) + F.char_length(_col(b))
-    score = F.bround(F.lit(200.0) * lcs_length(a, b) / total, 0)
-    return F.when(total == 0, F.lit(0)).otherwise(score.cast("int"))
+    value = F.bround(F.lit(200.0) * lcs / total, 0)
+    return F.when(total == 0, F.lit(0)).otherwise(value.cast("int"))
+
+
+def similarity(a: Column | str, b: Column | str, masks_a: Column | None = None,
+               masks_b: Column | None = None) -> Column:
+    """Similarity score 0-100 (integer) of two strings; case, accents and spaces matter."""
+    return score(lcs_length(a, b, masks_a, masks_b), a, b)

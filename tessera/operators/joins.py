@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.fuzzy import similarity
+from tessera.functions.fuzzy import char_masks, similarity
 
 
 def join_aggregates(dim: DataFrame, fact: DataFrame, on: Sequence[str],
@@ -31,14 +31,19 @@ def fuzzy_best_match(targets: DataFrame, candidates: DataFrame, target_col: str,
 
     Both sides are de-duplicated first, and only targets and candidates with
     equal blocking keys are compared (an equi-join, never a cross product), so
-    the work is the sum over blocks of distinct spellings squared.
+    the work is the sum over blocks of distinct spellings squared.  The
+    character masks of the bit-parallel LCS are computed once per distinct
+    spelling, before the join, so each pair costs one pass over one string.
     """
     if not block_on:
         raise ValueError("fuzzy matching needs at least one blocking key")
-    t = targets.select(*block_on, F.col(target_col).alias("target")).distinct()
-    c = candidates.select(*block_on, F.col(candidate_col).alias("candidate")).distinct()
+    t = (targets.select(*block_on, F.col(target_col).alias("target")).distinct()
+         .withColumn("_mt", char_masks("target")))
+    c = (candidates.select(*block_on, F.col(candidate_col).alias("candidate")).distinct()
+         .withColumn("_mc", char_masks("candidate")))
     pairs = t.join(c, list(block_on))
-    scored = pairs.withColumn("score", similarity("target", "candidate"))
+    scored = pairs.withColumn("score", similarity("target", "candidate", F.col("_mt"), F.col("_mc")))
     best = scored.groupBy(*block_on, "target").agg(F.max("score").alias("_best"))
-    return (scored.join(best, [*block_on, "target"]).where(F.col("score") == F.col("_best"))
+    return (scored.drop("_mt", "_mc").join(best, [*block_on, "target"])
+            .where(F.col("score") == F.col("_best"))
             .select(*block_on, "target", "candidate", "score"))

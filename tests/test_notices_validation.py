@@ -133,3 +133,15 @@ def test_normalisation_options(spark):
     assert tuple(vals) == ("acao", "Éx")
     twice = medallion.normalize_values(medallion.normalize_values(low))
     assert twice.first() == medallion.normalize_values(low).first()
+
+
+def test_similarity_long_and_mixed_lengths(spark):
+    import random
+    rnd = random.Random(7)
+    alphabet = "abcdeçã É"
+    pairs = [("".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 90))),
+              "".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 90)))) for _ in range(150)]
+    pairs += [("x" * 62, "x" * 63), ("x" * 63, "y" * 70), ("😀a", "a😀")]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    got = [r.s for r in df.select(similarity("a", "b").alias("s")).collect()]
+    assert got == [_score(a, b) for a, b in pairs]
