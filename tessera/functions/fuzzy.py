@@ -6,19 +6,25 @@ Two empty strings score 0.  Example: ``kitten`` against ``sitting`` scores 62.
 
 Two evaluation strategies, both JVM-side higher-order functions (no Python):
 
-* bit-parallel LCS (Allison-Dix): when one string has at most 62 code points,
+* bit-parallel LCS (Allison-Dix), used when the character masks of a side are
+  precomputed (fuzzy matching builds them once per distinct spelling before
+  the join) and that side has at most 62 code points:
   its positions fit in one 64-bit word.  With ``masks`` mapping each of its
   characters to the bit set of its positions, each character ``x`` of the
   other string updates ``V = ((V + U) | (V - U)) & all`` with
   ``U = V & masks[x]``; the LCS is the number of cleared bits.  That is
-  O(len(other)) word operations per pair, and the masks of a string can be
-  computed once (see :func:`char_masks`) and reused for all of its pairs.
-* the classic dynamic programme, row by row, for pairs where both strings are
-  longer than 62 code points.
+  O(len(other)) word operations per pair.
+* the classic dynamic programme, row by row, for everything else.
+
+The code-point arrays are bound once per row (as lambda variables or
+precomputed columns) so that the loops index them instead of re-splitting the
+strings at every step.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +35,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _let(values: dict[str, Column], body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``values`` once and pass them (as a struct) to ``body``."""
+    bound = F.struct(*[v.alias(k) for k, v in values.items()])
+    return F.get(F.transform(F.array(bound), body), 0)
+
+
 def code_points(c: Column | str) -> Column:
     """The string as an array of its code points (each as a one-character string)."""
     return F.regexp_extract_all(_col(c), F.lit("(?s)."), 0)
@@ -38,36 +50,32 @@ def _pow2(n: Column) -> Column:
     return F.pow(F.lit(2.0), n).cast("bigint")
 
 
-def char_masks(c: Column | str) -> Column:
-    """Map from each character of the string to the bit set of its positions (<= 62 chars)."""
-    chars = code_points(c)
-    n = F.size(chars)
-    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-
+def masks_of_points(points: Column) -> Column:
+    """Map from each character to the bit set of its positions; NULL past 62 characters."""
     def mask_of(ch: Column) -> Column:
-        return F.aggregate(positions, F.lit(0).cast("bigint"),
-                           lambda acc, j: F.when(F.get(chars, j) == ch,
-                                                 acc.bitwiseOR(_pow2(j))).otherwise(acc))
+        bits = F.transform(points, lambda c, i: F.when(c == ch, _pow2(i)).otherwise(F.lit(0).cast("bigint")))
+        return F.aggregate(bits, F.lit(0).cast("bigint"), lambda acc, b: acc + b)
+
+    entries = F.transform(F.array_distinct(points), lambda ch: F.struct(ch.alias("k"), mask_of(ch).alias("v")))
+    return F.when(F.size(points) <= MAX_BITS, F.map_from_entries(entries))
 
-    entries = F.transform(F.array_distinct(chars), lambda ch: F.struct(ch.alias("k"), mask_of(ch).alias("v")))
-    return F.when(n <= MAX_BITS, F.map_from_entries(entries))
 
+def char_masks(c: Column | str) -> Column:
+    """:func:`masks_of_points` of a string."""
+    return _let({"p": code_points(c)}, lambda s: masks_of_points(s["p"]))
 
-def lcs_with_masks(a: Column | str, masks: Column, m: Column) -> Column:
-    """LCS of ``a`` and a string of ``m`` code points whose :func:`char_masks` are ``masks``."""
+
+def _lcs_bits(xs: Column, masks: Column, m: Column) -> Column:
     full = _pow2(m) - 1
 
     def step(v: Column, x: Column) -> Column:
         u = v.bitwiseAND(F.coalesce(F.try_element_at(masks, x), F.lit(0).cast("bigint")))
         return (v + u).bitwiseOR(v - u).bitwiseAND(full)
 
-    v = F.aggregate(code_points(a), full, step)
-    return m - F.bit_count(v)
+    return m - F.bit_count(F.aggregate(xs, full, step))
 
 
-def lcs_dynamic(a: Column | str, b: Column | str) -> Column:
-    """LCS by the row-by-row dynamic programme (any lengths)."""
-    xs, ys = code_points(a), code_points(b)
+def _lcs_rows(xs: Column, ys: Column) -> Column:
     m = F.size(ys)
 
     def row(prev: Column, x: Column) -> Column:
@@ -75,36 +83,59 @@ def lcs_dynamic(a: Column | str, b: Column | str) -> Column:
         def cell(cur: Column, j: Column) -> Column:
             match = F.element_at(prev, j) + 1
             keep = F.greatest(F.element_at(prev, j + 1), F.element_at(cur, j))
-            value = F.when(x == F.element_at(ys, j), match).otherwise(keep)
-            return F.concat(cur, F.array(value))
+            return F.concat(cur, F.array(F.when(x == F.element_at(ys, j), match).otherwise(keep)))
         return F.aggregate(F.sequence(F.lit(1), m), F.array(F.lit(0)), cell)
 
     last_row = F.aggregate(xs, F.array_repeat(F.lit(0), m + 1), row)
     return F.when(m == 0, F.lit(0)).otherwise(F.element_at(last_row, -1))
 
 
-def lcs_length(a: Column | str, b: Column | str, masks_a: Column | None = None,
-               masks_b: Column | None = None) -> Column:
-    """LCS length, bit-parallel whenever one side has at most 62 code points.
+def lcs_of_points(xs: Column, ys: Column, masks_x: Column | None = None,
+                  masks_y: Column | None = None) -> Column:
+    """LCS of two code-point arrays.
 
-    ``masks_a`` / ``masks_b`` are precomputed :func:`char_masks` (NULL when the
-    string is too long); without them the masks are computed in the expression.
+    With precomputed masks (:func:`masks_of_points`) of either side, pairs
+    where that side has at most 62 elements use the bit-parallel update; all
+    other pairs use the dynamic programme.  Building masks costs about as much
+    as one dynamic-programme pass, so they pay off only when a string meets
+    many partners and its masks are computed once for all of them.
     """
-    la, lb = F.size(code_points(a)), F.size(code_points(b))
-    ma = masks_a if masks_a is not None else char_masks(a)
-    mb = masks_b if masks_b is not None else char_masks(b)
-    return (F.when(lb <= MAX_BITS, lcs_with_masks(a, mb, lb))
-            .when(la <= MAX_BITS, lcs_with_masks(b, ma, la))
-            .otherwise(lcs_dynamic(a, b)))
+    lx, ly = F.size(xs), F.size(ys)
+    out = None
+    if masks_y is not None:
+        out = F.when(ly <= MAX_BITS, _lcs_bits(xs, masks_y, ly))
+    if masks_x is not None:
+        cond, value = lx <= MAX_BITS, _lcs_bits(ys, masks_x, lx)
+        out = F.when(cond, value) if out is None else out.when(cond, value)
+    rows = _lcs_rows(xs, ys)
+    return rows if out is None else out.otherwise(rows)
+
+
+def lcs_dynamic(a: Column | str, b: Column | str) -> Column:
+    """LCS by the row-by-row dynamic programme (any lengths)."""
+    return _let({"x": code_points(a), "y": code_points(b)}, lambda s: _lcs_rows(s["x"], s["y"]))
+
+
+def lcs_length(a: Column | str, b: Column | str) -> Column:
+    """LCS length of two strings."""
+    return _let({"x": code_points(a), "y": code_points(b)}, lambda s: lcs_of_points(s["x"], s["y"]))
+
+
+def score_of_points(xs: Column, ys: Column, masks_x: Column | None = None,
+                    masks_y: Column | None = None) -> Column:
+    """Similarity score of two code-point arrays."""
+    total = F.size(xs) + F.size(ys)
+    value = F.bround(F.lit(200.0) * lcs_of_points(xs, ys, masks_x, masks_y) / total, 0)
+    return F.when(total == 0, F.lit(0)).otherwise(value.cast("int"))
 
 
 def score(lcs: Column, a: Column | str, b: Column | str) -> Column:
+    """Score from a known LCS length and the two strings."""
     total = F.char_length(_col(a)) + F.char_length(_col(b))
     value = F.bround(F.lit(200.0) * lcs / total, 0)
     return F.when(total == 0, F.lit(0)).otherwise(value.cast("int"))
 
 
-def similarity(a: Column | str, b: Column | str, masks_a: Column | None = None,
-               masks_b: Column | None = None) -> Column:
+def similarity(a: Column | str, b: Column | str) -> Column:
     """Similarity score 0-100 (integer) of two strings; case, accents and spaces matter."""
-    return score(lcs_length(a, b, masks_a, masks_b), a, b)
+    return _let({"x": code_points(a), "y": code_points(b)}, lambda s: score_of_points(s["x"], s["y"]))

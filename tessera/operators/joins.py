@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.fuzzy import char_masks, similarity
+from tessera.functions.fuzzy import code_points, masks_of_points, score_of_points
 
 
 def join_aggregates(dim: DataFrame, fact: DataFrame, on: Sequence[str],
@@ -38,12 +38,13 @@ def fuzzy_best_match(targets: DataFrame, candidates: DataFrame, target_col: str,
     if not block_on:
         raise ValueError("fuzzy matching needs at least one blocking key")
     t = (targets.select(*block_on, F.col(target_col).alias("target")).distinct()
-         .withColumn("_mt", char_masks("target")))
+         .withColumn("_pt", code_points("target")).withColumn("_mt", masks_of_points(F.col("_pt"))))
     c = (candidates.select(*block_on, F.col(candidate_col).alias("candidate")).distinct()
-         .withColumn("_mc", char_masks("candidate")))
+         .withColumn("_pc", code_points("candidate")).withColumn("_mc", masks_of_points(F.col("_pc"))))
     pairs = t.join(c, list(block_on))
-    scored = pairs.withColumn("score", similarity("target", "candidate", F.col("_mt"), F.col("_mc")))
+    scored = pairs.withColumn("score", score_of_points(F.col("_pt"), F.col("_pc"),
+                                                       F.col("_mt"), F.col("_mc")))
     best = scored.groupBy(*block_on, "target").agg(F.max("score").alias("_best"))
-    return (scored.drop("_mt", "_mc").join(best, [*block_on, "target"])
+    return (scored.drop("_pt", "_mt", "_pc", "_mc").join(best, [*block_on, "target"])
             .where(F.col("score") == F.col("_best"))
             .select(*block_on, "target", "candidate", "score"))

@@ -145,3 +145,18 @@ def test_similarity_long_and_mixed_lengths(spark):
     df = spark.createDataFrame(pairs, "a string, b string")
     got = [r.s for r in df.select(similarity("a", "b").alias("s")).collect()]
     assert got == [_score(a, b) for a, b in pairs]
+
+
+def test_bit_parallel_scores_match_brute_force(spark):
+    import random
+    from tessera.functions.fuzzy import code_points, masks_of_points, score_of_points
+    rnd = random.Random(11)
+    alphabet = "abcdeçã É"
+    pairs = [("".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 80))),
+              "".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 80)))) for _ in range(200)]
+    df = (spark.createDataFrame(pairs, "a string, b string")
+          .withColumn("pa", code_points("a")).withColumn("pb", code_points("b"))
+          .withColumn("ma", masks_of_points(F.col("pa"))).withColumn("mb", masks_of_points(F.col("pb"))))
+    got = [r.s for r in df.select(score_of_points(F.col("pa"), F.col("pb"), F.col("ma"), F.col("mb"))
+                                  .alias("s")).collect()]
+    assert got == [_score(a, b) for a, b in pairs]
