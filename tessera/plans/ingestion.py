@@ -114,19 +114,21 @@ def run_ingestion(lines: DataFrame, warehouse: str, audit_path: str,
 
     Files are independent: a file whose gate fails is not loaded and does not
     stop the others.  A target whose feed has no passing file is untouched.
+    The per-file outcomes are computed once and checkpointed (one row per
+    file); the lines of passing files are selected with a semi join on them,
+    and only the set of target tables with a passing file reaches the driver.
     The audit rows are appended after the loads (also when none passed).
     """
-    audit = audit_rows(lines, run_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
-    statuses = audit.select("file_name", "tabela", "status").collect()
-    passing: dict[str, list[str]] = {}
-    for row in statuses:
-        if row.status == "OK" and row.tabela:
-            passing.setdefault(row.tabela, []).append(row.file_name)
+    from tessera.session import cut_lineage
+    run_at = run_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    audit = cut_lineage(audit_rows(lines, run_at))
+    passing = audit.where(F.col("status") == "OK").select("file_name", "tabela")
+    tables = {r.tabela for r in passing.select("tabela").distinct().collect()}
     for spec in REGISTRY.values():
-        files = passing.get(spec.table)
-        if not files:
+        if spec.table not in tables:
             continue
-        rows = parse_feed(lines.where(F.col("file_name").isin(files)), spec)
+        files = passing.where(F.col("tabela") == spec.table).select("file_name")
+        rows = parse_feed(lines.join(files, "file_name", "left_semi"), spec)
         replace_path(rows, f"{warehouse.rstrip('/')}/{spec.table}")
     append_path(audit, audit_path)
     return audit

@@ -151,31 +151,47 @@ def load_changes(postings: DataFrame) -> DataFrame:
 
     Each extract is a full copy, so the difference between consecutive loads is
     a multiset difference on the posting identity.  Identical postings are
-    counted per (identity, load) first (map-side), the previous load's counts
-    are shifted onto the next load with a calendar of load dates (one row per
-    load), and a full outer join on (identity, load) gives the differences.
+    counted per (identity, load) first (map-side), then grouped once by
+    identity into a small load -> count map (bounded by the number of loads);
+    walking the calendar of loads (a short literal list) gives each identity's
+    additions and removals per load, which are summed per load.  One shuffle
+    of the data, no join.
     """
     counted = (postings.withColumn("_load", load_date())
                .groupBy(*POSTING_IDENTITY, "_load").agg(F.count(F.lit(1)).alias("_n")))
-    loads = counted.select("_load").distinct()
-    from pyspark.sql import Window
-    calendar = loads.withColumn("_next", F.lead("_load").over(Window.orderBy("_load")))
-    shifted = (counted.join(F.broadcast(calendar), "_load").where(F.col("_next").isNotNull())
-               .select(*POSTING_IDENTITY, F.col("_next").alias("_load"), F.col("_n").alias("_prev")))
-    keys = [*POSTING_IDENTITY, "_load"]
-    cond = [counted[k].eqNullSafe(shifted[k]) for k in keys]
-    both = counted.join(shifted, cond, "full_outer").select(
-        F.coalesce(counted["_load"], shifted["_load"]).alias("_load"),
-        F.coalesce(counted["_n"], F.lit(0)).alias("_n"), F.coalesce(shifted["_prev"], F.lit(0)).alias("_prev"))
-    per_load = both.groupBy("_load").agg(
-        F.sum("_n").alias("n_postings"),
-        F.sum(F.greatest(F.col("_n") - F.col("_prev"), F.lit(0))).alias("n_added"),
-        F.sum(F.greatest(F.col("_prev") - F.col("_n"), F.lit(0))).alias("n_removed"))
-    return (calendar.join(per_load, "_load")
-            .select(F.col("_load").alias("load_date"),
-                    F.lag("_load").over(Window.orderBy("_load")).alias("previous_load"),
-                    F.col("n_postings").cast("bigint"), F.col("n_added").cast("bigint"),
-                    F.col("n_removed").cast("bigint")))
+    loads = sorted(r[0] for r in counted.select("_load").distinct().collect() if r[0] is not None)
+    spark = postings.sparkSession
+    schema = ("load_date date, previous_load date, n_postings bigint, n_added bigint, "
+              "n_removed bigint")
+    if not loads:
+        return spark.createDataFrame([], schema)
+    calendar = F.array(*[F.lit(d) for d in loads])
+    per_identity = counted.where(F.col("_load").isNotNull()).groupBy(*POSTING_IDENTITY).agg(
+        F.map_from_entries(F.collect_list(F.struct("_load", "_n"))).alias("_m"))
+    zero = F.lit(0).cast("bigint")
+
+    def at(i):
+        return F.coalesce(F.try_element_at(F.col("_m"), F.get(calendar, i)), zero)
+
+    def step(i):
+        now = at(i)
+        before = F.when(i > 0, at(i - 1)).otherwise(zero)
+        return F.struct(F.get(calendar, i).alias("load_date"), now.alias("n"),
+                        F.greatest(now - before, zero).alias("added"),
+                        F.greatest(before - now, zero).alias("removed"))
+
+    steps = F.transform(F.sequence(F.lit(0), F.lit(len(loads) - 1)), step)
+    walked = per_identity.select(F.inline(steps)).where(
+        (F.col("n") > 0) | (F.col("added") > 0) | (F.col("removed") > 0))
+    totals = walked.groupBy("load_date").agg(F.sum("n").alias("n_postings"),
+                                             F.sum("added").alias("n_added"),
+                                             F.sum("removed").alias("n_removed"))
+    previous = {loads[i]: loads[i - 1] for i in range(1, len(loads))}
+    prev_map = F.create_map(*[F.lit(x) for kv in previous.items() for x in kv]) if previous else None
+    prev_col = F.try_element_at(prev_map, F.col("load_date")) if prev_map is not None else F.lit(None).cast("date")
+    return totals.select("load_date", prev_col.cast("date").alias("previous_load"),
+                         F.col("n_postings").cast("bigint"), F.col("n_added").cast("bigint"),
+                         F.col("n_removed").cast("bigint"))
 
 
 def posting_required_fields(postings: DataFrame) -> DataFrame:
