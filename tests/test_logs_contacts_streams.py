@@ -47,7 +47,7 @@ def test_distinct_visitors_within_tolerance(spark, sf_mid):
 def test_mask_round_trip_and_randomness(spark, sf_small):
     changes = spark.read.parquet(f"{sf_small}/contact_changes.parquet")
     rules = spark.read.parquet(f"{sf_small}/masking_rules.parquet")
-    key = b"k" * 32
+    key = b"k" * 32  # made-up key for the test
     masked = contacts.mask_columns(changes, rules, "contact_changes", key)
     assert masked.columns == changes.columns
     assert dict(masked.dtypes)["date_of_birth"] == "string"
@@ -66,7 +66,7 @@ def test_mask_round_trip_and_randomness(spark, sf_small):
 def test_key_stays_out_of_the_plan(spark, sf_small):
     changes = spark.read.parquet(f"{sf_small}/contact_changes.parquet")
     rules = spark.read.parquet(f"{sf_small}/masking_rules.parquet")
-    key = b"SECRET-KEY-123456789012345678901"[:32]
+    key = b"SECRET-KEY-123456789012345678901"[:32]  # made-up key for the test
     masked = contacts.mask_columns(changes, rules, "contact_changes", key)
     masked.collect()
     text = plan_text(masked)

@@ -128,6 +128,7 @@ def test_ragged_union_order_and_types(spark):
 
 
 def test_sql_functions(spark):
+    # the key below (sixteen 0x01 bytes) is made up for the test
     register_sql_functions(spark)
     row = spark.sql("SELECT strip_accents('Ação') AS a, parse_date_multi('27.02.2021') AS d, "
                     "decrypt_text(encrypt_text('x', unhex(repeat('01', 16))), unhex(repeat('01', 16))) AS r").first()
