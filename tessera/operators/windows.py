@@ -82,3 +82,34 @@ def days_since_previous(df: DataFrame, key: str, date: str, order: Sequence[str]
     first = F.row_number().over(Window.partitionBy(key, date, "_event").orderBy(*order)) == 1
     value = F.when(~F.col("_event"), F.lit(-1)).when(first, F.col("_gap")).otherwise(F.lit(0))
     return joined.withColumn(out, value.cast("int")).drop("_gap", "_event")
+
+
+def days_since_previous_many(df: DataFrame, key: str, date: str, order: Sequence[str],
+                             outputs: dict[str, Column | None]) -> DataFrame:
+    """Several :func:`days_since_previous` columns, one per event condition, in one pass.
+
+    One row per (key, day) carries a flag per condition; for each condition the
+    previous flagged day is the last flagged day before it in a window over the
+    key's days (``ignorenulls``), so all gaps come from one window pass and one
+    join back on (key, day).
+    """
+    conds = {out: (F.coalesce(c, F.lit(False)) if c is not None else F.lit(True)) & F.col(date).isNotNull()
+             for out, c in outputs.items()}
+    flagged = df.withColumns({f"_e{i}": c for i, c in enumerate(conds.values())})
+    names = list(conds)
+    days = flagged.where(F.col(date).isNotNull()).groupBy(key, date).agg(
+        *[F.bool_or(f"_e{i}").alias(f"_d{i}") for i in range(len(names))])
+    before = Window.partitionBy(key).orderBy(date).rowsBetween(Window.unboundedPreceding, -1)
+    gaps = {}
+    for i in range(len(names)):
+        prev = F.last(F.when(F.col(f"_d{i}"), F.col(date)), ignorenulls=True).over(before)
+        gaps[f"_g{i}"] = F.when(prev.isNull(), F.lit(-1)).otherwise(F.datediff(date, prev))
+    days = days.withColumns(gaps).drop(*[f"_d{i}" for i in range(len(names))])
+    joined = flagged.join(days, [key, date], "left")
+    outs = {}
+    for i, name in enumerate(names):
+        first = F.row_number().over(Window.partitionBy(key, date, f"_e{i}").orderBy(*order)) == 1
+        outs[name] = (F.when(~F.col(f"_e{i}"), F.lit(-1)).when(first, F.col(f"_g{i}"))
+                      .otherwise(F.lit(0)).cast("int"))
+    return joined.withColumns(outs).drop(*[f"_e{i}" for i in range(len(names))],
+                                          *[f"_g{i}" for i in range(len(names))])

@@ -2,8 +2,8 @@
 utilization, replacement forecast and financial scenarios, plus their publication.
 
 Every per-plate figure is a map-side aggregate of the movements joined once to
-the register rows; gaps between events use :func:`days_since_previous`, whose
-windows never span all events of a plate.  Rules that depend on the raw fuel
+the register rows; gaps between events use :func:`days_since_previous_many`,
+whose windows never span all events of a plate.  Rules that depend on the raw fuel
 and attribution labels (electric km, replacement policy, electric share) read
 the ``*_raw`` columns kept by the register cleaning.
 """
@@ -18,7 +18,7 @@ from tessera.functions.numeric import (
     DAYS, KMS, KMS_QUARTER, KMS_SERVICE, REPAIRS_QUARTER, REPAIRS_SERVICE, YEARS, YEARS_SERVICE,
     bucketize, estimate_km, finite_or, safe_ratio)
 from tessera.functions.text import clean_description
-from tessera.operators.windows import days_since_previous
+from tessera.operators.windows import days_since_previous_many
 from tessera.plans.fleet.cleaning import (
     COMBUSTION, ELECTRIC, REFUEL, SERVICE, TOLL, is_active, newest_register_rows,
     read_clean_movements, read_clean_vehicles)
@@ -181,12 +181,10 @@ def fleet_capex(balances: DataFrame, vehicles: DataFrame) -> DataFrame:
 def fleet_opex(vehicles: DataFrame, movements: DataFrame) -> DataFrame:
     """Every cleaned movement with day gaps and buckets, vehicle attributes and unit costs."""
     order = ["mov_movement_time", "mov_total_net_price", "mov_quantity", "mov_supplier"]
-    df = days_since_previous(movements, "mov_plate", "mov_movement_date", order,
-                             "days_since_last_movement")
-    df = days_since_previous(df, "mov_plate", "mov_movement_date", order,
-                             "days_since_last_maintenance", F.col("mov_movement_type") == "SCHEDULED")
-    df = days_since_previous(df, "mov_plate", "mov_movement_date", order,
-                             "days_since_last_tires", F.col("mov_movement_type") == "TIRES")
+    df = days_since_previous_many(movements, "mov_plate", "mov_movement_date", order, {
+        "days_since_last_movement": None,
+        "days_since_last_maintenance": F.col("mov_movement_type") == "SCHEDULED",
+        "days_since_last_tires": F.col("mov_movement_type") == "TIRES"})
     attrs = newest_register_rows(vehicles, ["via_brand", "via_classification", "via_category",
                                             "via_fuel", "via_attribution", "via_city"])
     df = df.join(attrs, df.mov_plate == attrs.via_plate, "left").drop("via_plate")

@@ -72,3 +72,19 @@ def test_days_since_previous_with_condition(spark):
     df = spark.createDataFrame(rows, "k string, d date, t string, o int")
     out = days_since_previous(df, "k", "d", ["o"], "gap", F.col("t") == "S")
     assert sorted((r.o, r.gap) for r in out.collect()) == [(1, -1), (2, -1), (3, 10), (4, 0), (5, -1)]
+
+
+def test_many_gaps_match_single_passes(spark, sf_mid):
+    from tessera.operators.windows import days_since_previous_many
+    from tessera.plans.fleet.cleaning import read_clean_movements
+    m = read_clean_movements(spark, sf_mid).select("mov_plate", "mov_movement_date", "mov_movement_time",
+                                                   "mov_total_net_price", "mov_movement_type")
+    order = ["mov_movement_time", "mov_total_net_price", "mov_movement_type"]
+    sched = F.col("mov_movement_type") == "SCHEDULED"
+    one = days_since_previous(days_since_previous(m, "mov_plate", "mov_movement_date", order, "g_all"),
+                              "mov_plate", "mov_movement_date", order, "g_s", sched)
+    many = days_since_previous_many(m, "mov_plate", "mov_movement_date", order,
+                                    {"g_all": None, "g_s": sched})
+    cols = ["mov_plate", "mov_movement_date", "mov_movement_type", "g_all", "g_s"]
+    a, b = one.select(*cols), many.select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
