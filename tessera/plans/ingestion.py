@@ -6,8 +6,9 @@ per landed file (OK, or NOK with the reason), also when a load fails.
 
 Scale notes: the per-file gate of every feed is computed in one pass over the
 landed lines (one aggregate keyed by file name, with one conditional count per
-feed layout).  Only that per-file status table, one row per landed file,
-reaches the driver to decide which targets to write.
+feed layout).  That per-file status table is checkpointed and the lines of
+passing files are selected with a semi join; only the set of target tables
+with a passing file reaches the driver.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.dates import local_time
 from tessera.operators.sets import ragged_union
 from tessera.sinks.files import append_path, replace_path
 from tessera.sources.feeds import (
@@ -25,8 +27,6 @@ from tessera.sources.feeds import (
 from tessera.sources.tables import read_table
 
 PROCESS = "ingest_feed"
-#: Audit times are written in this fixed local offset.
-LOCAL_OFFSET = "-03:00"
 
 
 def registry_target(feed: Column) -> Column:
@@ -96,9 +96,9 @@ def file_status(lines: DataFrame) -> DataFrame:
 
 
 def local_now(run_at: _dt.datetime | None = None) -> Column:
-    """The run time (default: now) as a UTC-3 local timestamp."""
+    """The run time (default: now) in the audit log's fixed UTC-3 local time."""
     ts = F.lit(run_at).cast("timestamp") if run_at else F.current_timestamp()
-    return F.from_utc_timestamp(ts, LOCAL_OFFSET)
+    return local_time(ts)
 
 
 def audit_rows(lines: DataFrame, run_at: _dt.datetime | None = None) -> DataFrame:
