@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import fuzzy_best_match
-from tessera.functions.text import ACCENTED, PLAIN, clean_entity_name, fold_lower
+from tessera.functions.text import ACCENTED, PLAIN, clean_entity_name, fold_lower, split_once
 from tessera.operators.quality import profile_columns
 from tessera.operators.ranking import ranked_top
 from tessera.sources.tables import read_table
@@ -56,6 +56,20 @@ def entity_name_match(notices: DataFrame, target_year: str = "2020",
                             "nome_entidade", "nome_entidade", ["nif_entidade"])
 
 
+def notices_by_cpv(notices: DataFrame) -> DataFrame:
+    """Per CPV category code (text before the first ' - '): distinct notices and total base price."""
+    code, _ = split_once(F.col("cpv_principal"), " - ")
+    return (notices.distinct().withColumn("cpv_code", F.trim(code))
+            .groupBy("cpv_code")
+            .agg(F.count(F.lit(1)).alias("n_notices"),
+                 F.round(F.sum(base_price()), 2).cast("decimal(20,2)").alias("total_preco_base")))
+
+
+def query_notices_by_cpv(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct notices and total base price per CPV category code."""
+    return notices_by_cpv(read_table(spark, root, "notices"))
+
+
 def query_fold_entity_names(spark: SparkSession, root: str) -> DataFrame:
     """Per entity name: its folded matching form and notice count."""
     return fold_entity_names(read_table(spark, root, "notices"))
@@ -133,3 +147,14 @@ def _profile_sql(c: str) -> str:
 
 
 NOTICE_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(c) for c in _PROFILE_COLUMNS)
+
+NOTICES_BY_CPV_SQL = """
+SELECT trim(CASE WHEN cpv_principal IS NULL THEN NULL
+                 WHEN strpos(cpv_principal, ' - ') > 0 THEN cpv_principal[1:strpos(cpv_principal, ' - ') - 1]
+                 ELSE cpv_principal END) AS cpv_code,
+       count(*)::BIGINT AS n_notices,
+       CAST(round(sum(CASE WHEN regexp_matches(preco_base, '^\\s*[+-]?[0-9]+(\\.[0-9]+)?\\s*$')
+                           THEN CAST(trim(preco_base) AS DECIMAL(38,6)) ELSE 0 END), 2) AS DECIMAL(20,2))
+         AS total_preco_base
+FROM (SELECT DISTINCT * FROM notices) GROUP BY 1
+"""

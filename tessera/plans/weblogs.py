@@ -60,6 +60,24 @@ def distinct_visitors_approx(parsed: DataFrame, rsd: float = 0.02) -> DataFrame:
         F.approx_count_distinct("ip", rsd).cast("double").alias("visitors"))
 
 
+def daily_traffic(parsed: DataFrame) -> DataFrame:
+    """Per UTC day: requests, distinct clients, bytes sent and server errors.
+
+    The day is computed from epoch seconds, so it does not depend on the
+    session time zone.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
+    return parsed.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_distinct("ip").alias("clients"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("bytes"),
+        F.count_if(F.col("response") >= 500).alias("server_errors"))
+
+
+def query_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, distinct clients, bytes and server errors per day of the access logs."""
+    return daily_traffic(query_parse_access_log(spark, root))
+
+
 def query_parse_access_log(spark: SparkSession, root: str) -> DataFrame:
     """Well-formed access-log lines parsed into fields."""
     return parse_access_log(read_table(spark, root, "access_lines"))
@@ -100,3 +118,9 @@ p AS (SELECT uri, count(*)::BIGINT AS visits,
 SELECT CAST(row_number() OVER (ORDER BY visits DESC, uri) AS INTEGER) AS rank, *
 FROM p ORDER BY visits DESC, uri LIMIT 10
 """
+
+DAILY_TRAFFIC_SQL = "WITH " + _PARSED_CTE + """
+SELECT CAST(ts AS DATE) AS day, count(*)::BIGINT AS requests, count(DISTINCT ip)::BIGINT AS clients,
+       coalesce(sum(size), 0)::BIGINT AS bytes, count(*) FILTER (WHERE response >= 500)::BIGINT AS server_errors
+FROM parsed GROUP BY 1
+"""

@@ -161,3 +161,8 @@ def test_stop_mid_stream_then_resume_loses_and_repeats_nothing(spark, tmp_folder
     count = bot_events.aggregate_to(spark, src, os.path.join(tmp_folder, "count"), "count",
                                     max_files_per_trigger=1)
     assert count.first().n == len(got)
+
+
+def test_daily_traffic_matches_sql(spark, sf_mid, odd_dir):
+    for root in (sf_mid, odd_dir):
+        assert_matches(weblogs.query_daily_traffic(spark, root), root, weblogs.DAILY_TRAFFIC_SQL)

@@ -160,3 +160,8 @@ def test_bit_parallel_scores_match_brute_force(spark):
     got = [r.s for r in df.select(score_of_points(F.col("pa"), F.col("pb"), F.col("ma"), F.col("mb"))
                                   .alias("s")).collect()]
     assert got == [_score(a, b) for a, b in pairs]
+
+
+def test_notices_by_cpv_matches_sql(spark, sf_mid, odd_dir):
+    for root in (sf_mid, odd_dir):
+        assert_matches(procurement.query_notices_by_cpv(spark, root), root, procurement.NOTICES_BY_CPV_SQL)
