@@ -38,6 +38,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "row_no
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"))
+    # bounded: one row per partition of the numbered data
     numbered = local.join(F.broadcast(offsets), "_part")
     value = F.coalesce(F.col("_offset"), F.lit(0)) + position + 1
     return numbered.withColumn(out, value.cast("bigint")).drop("_part", "_mono", "_offset")

@@ -107,6 +107,7 @@ def fleet_balances(vehicles: DataFrame) -> DataFrame:
     by_plate = Window.partitionBy("via_plate").orderBy("snapshot_date")
     rows = (per_snapshot.withColumn("_lag_date", F.lag("snapshot_date").over(by_plate))
             .withColumn("_lag_active", F.lag("is_active").over(by_plate))
+            # bounded: one row per distinct snapshot date (a month-end calendar)
             .join(F.broadcast(calendar), "snapshot_date"))
     previous = F.when(F.col("_prev_date").isNotNull() & (F.col("_lag_date") == F.col("_prev_date")),
                       F.col("_lag_active")).otherwise(F.lit(False))

@@ -66,6 +66,7 @@ def fleet_entries_exits(vehicles: DataFrame) -> DataFrame:
     with_prev = (activity
                  .withColumn("_lag_date", F.lag("snapshot_date").over(by_plate))
                  .withColumn("_lag_active", F.lag("active").over(by_plate))
+                 # bounded: one row per distinct snapshot date (a month-end calendar)
                  .join(F.broadcast(calendar), "snapshot_date"))
     prev_active = F.when(
         F.col("_prev_date").isNotNull() & (F.col("_lag_date") == F.col("_prev_date")),
