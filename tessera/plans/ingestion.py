@@ -124,12 +124,17 @@ def run_ingestion(lines: DataFrame, warehouse: str, audit_path: str,
     audit = cut_lineage(audit_rows(lines, run_at))
     passing = audit.where(F.col("status") == "OK").select("file_name", "tabela")
     tables = {r.tabela for r in passing.select("tabela").distinct().collect()}
-    for spec in REGISTRY.values():
-        if spec.table not in tables:
-            continue
+
+    def load(spec: FeedSpec) -> None:
         files = passing.where(F.col("tabela") == spec.table).select("file_name")
         rows = parse_feed(lines.join(files, "file_name", "left_semi"), spec)
         replace_path(rows, f"{warehouse.rstrip('/')}/{spec.table}")
+
+    # the targets are independent: write them concurrently (Spark runs jobs from several threads)
+    from concurrent.futures import ThreadPoolExecutor
+    specs = [spec for spec in REGISTRY.values() if spec.table in tables]
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(specs)))) as pool:
+        list(pool.map(load, specs))
     append_path(audit, audit_path)
     return audit
 
