@@ -181,7 +181,11 @@ def fleet_capex(balances: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 def fleet_opex(vehicles: DataFrame, movements: DataFrame) -> DataFrame:
     """Every cleaned movement with day gaps and buckets, vehicle attributes and unit costs."""
-    order = ["mov_movement_time", "mov_total_net_price", "mov_quantity", "mov_supplier"]
+    # a total order up to identical rows, so a re-run task assigns the same gaps
+    order = ["mov_movement_time", "mov_total_net_price", "mov_quantity", "mov_kms",
+             "mov_movement_type", "mov_supplier", "mov_movement_description", "mov_exit",
+             "mov_exit_time", "mov_owner_company", "mov_cost_center", "mov_category_of_vehicle",
+             "mov_status", "mov_accident_location"]
     df = days_since_previous_many(movements, "mov_plate", "mov_movement_date", order, {
         "days_since_last_movement": None,
         "days_since_last_maintenance": F.col("mov_movement_type") == "SCHEDULED",
