@@ -46,10 +46,15 @@ def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "row_no
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    cols: Sequence[str]) -> DataFrame:
-    """One row per key with ``cols`` from the row greatest in ``order`` (``max_by``)."""
-    picked = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order]))
-    return (df.groupBy(*keys).agg(picked.alias("_latest"))
-            .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in cols]))
+    """One row per key with ``cols`` from the row greatest in ``order``.
+
+    A ``max`` over the struct (order..., cols...): combined map-side, and ties
+    on the order are broken by the values, so the result is deterministic.
+    """
+    key = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                   *[F.col(c).alias(f"_v{i}") for i, c in enumerate(cols)])
+    return (df.groupBy(*keys).agg(F.max(key).alias("_latest"))
+            .select(*keys, *[F.col(f"_latest._v{i}").alias(c) for i, c in enumerate(cols)]))
 
 
 def group_stats_on_rows(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:

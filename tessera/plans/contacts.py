@@ -2,7 +2,7 @@
 
 History: one version per (contact, effective date); the winning row of a
 version is the latest loaded (then greatest batch file), chosen with a
-``max_by`` aggregate.  Versions of a contact are chained with ``lead`` over the
+``max`` aggregate over a struct.  Versions of a contact are chained with ``lead`` over the
 contact's (few) versions.  Replaying a batch adds identical rows, which do not
 change any winner, so the history is unchanged.
 
@@ -31,7 +31,9 @@ EFFECTIVE = "date_of_birth"
 def contact_history(changes: DataFrame) -> DataFrame:
     """Type-2 history: (message_id, name, email, city, date_start, date_end, is_active)."""
     dated = changes.where(F.col(EFFECTIVE).isNotNull())
-    winner = F.max_by(F.struct("name", "email", "city"), F.struct("loaded_at", "batch_file"))
+    # latest load, then greatest batch file; rows still tied are equal by assumption,
+    # and the values break such ties so every run picks the same row
+    winner = F.max(F.struct("loaded_at", "batch_file", "name", "email", "city"))
     versions = (dated.groupBy(HISTORY_KEY, F.col(EFFECTIVE).alias("date_start"))
                 .agg(winner.alias("_v")))
     nxt = F.lead("date_start").over(Window.partitionBy(HISTORY_KEY).orderBy("date_start"))

@@ -156,13 +156,15 @@ def newest_register_rows(vehicles: DataFrame, cols: list[str]) -> DataFrame:
     """One row per plate with ``cols`` from its newest register row.
 
     Newest = greatest ``snapshot_date``, then greatest ``via_modified`` (NULL
-    lowest).  Computed as a ``max_by`` aggregate, which combines map-side, so a
-    plate with many rows never has to sit in one task as a whole.
+    lowest).  Computed as a ``max`` aggregate over a struct, which combines
+    map-side, so a plate with many rows never has to sit in one task as a whole.
     """
-    order = F.struct(F.col("snapshot_date"), F.col("via_modified"))
-    picked = F.max_by(F.struct(*[F.col(c) for c in cols]), order)
-    return (vehicles.groupBy("via_plate").agg(picked.alias("_newest"))
-            .select("via_plate", *[F.col(f"_newest.{c}").alias(c) for c in cols]))
+    # max over (order, values): ties on the order are broken by the values themselves,
+    # so the choice is the same on every run
+    key = F.struct(F.col("snapshot_date").alias("_o1"), F.col("via_modified").alias("_o2"),
+                   *[F.col(c).alias(f"_v{i}") for i, c in enumerate(cols)])
+    return (vehicles.groupBy("via_plate").agg(F.max(key).alias("_newest"))
+            .select("via_plate", *[F.col(f"_newest._v{i}").alias(c) for i, c in enumerate(cols)]))
 
 
 def current_rows(vehicles: DataFrame) -> DataFrame:

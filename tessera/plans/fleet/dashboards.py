@@ -101,7 +101,7 @@ def fleet_balances(vehicles: DataFrame) -> DataFrame:
     per_snapshot = (vehicles.where(F.col("snapshot_date").isNotNull())
                     .groupBy("via_plate", "snapshot_date")
                     .agg(F.bool_or(is_active()).alias("is_active"),
-                         F.max_by(F.struct(*attrs), F.col("via_modified")).alias("_a")))
+                         F.max(F.struct(F.col("via_modified").alias("_m"), *attrs)).alias("_a")))
     calendar = (per_snapshot.select("snapshot_date").distinct()
                 .withColumn("_prev_date", F.lag("snapshot_date").over(Window.orderBy("snapshot_date"))))
     by_plate = Window.partitionBy("via_plate").orderBy("snapshot_date")
@@ -279,7 +279,7 @@ def fleet_utilization(vehicles: DataFrame, movements: DataFrame,
         F.sum(F.when(t == REFUEL, F.col("mov_quantity"))).alias("mov_quantity"),
         F.count_if(t == REFUEL).alias("_refuels"),
         F.count_if(t.isin(*MAINTENANCE)).alias("n_repairs"),
-        F.max_by(F.struct("mov_owner_company", "mov_cost_center"), "mov_movement_date").alias("_m"))
+        F.max(F.struct("mov_movement_date", "mov_owner_company", "mov_cost_center")).alias("_m"))
     rows = (per_quarter.where(F.col("_refuels") > 0)
             .join(eligible, per_quarter.mov_plate == eligible.via_plate))
     latest = per_quarter.select(F.max("date_quarter")).scalar()

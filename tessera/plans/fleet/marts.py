@@ -2,8 +2,8 @@
 
 Design rules for scale:
 
-* "Newest row per plate" is a ``max_by`` aggregate, never a sort of a plate's
-  rows, so a plate with a very large share of rows is combined map-side.
+* "Newest row per plate" is a ``max`` aggregate over a struct, never a sort of a
+  plate's rows, so a plate with a very large share of rows is combined map-side.
 * Table-wide scalars (latest date, window start) are scalar subqueries.
 * Gaps between events are computed on aggregated (plate, day) rows, whose
   number per plate is bounded by the calendar, not by the plate's row count.
