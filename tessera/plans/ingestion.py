@@ -22,7 +22,7 @@ from tessera.functions.dates import local_time
 from tessera.operators.sets import ragged_union
 from tessera.sinks.files import append_path, replace_path
 from tessera.sources.feeds import (
-    INVOICES, PAYMENTS, REGISTRY, FeedSpec, clean_line, feed_name, gated,
+    INVOICES, PAYMENTS, REGISTRY, FeedSpec, any_required_null, clean_line, feed_name, gated,
     parse_feed, parse_fields)
 from tessera.sources.tables import read_table
 
@@ -139,6 +139,33 @@ def run_ingestion(lines: DataFrame, warehouse: str, audit_path: str,
     return audit
 
 
+def run_feed_load(lines: DataFrame, spec: FeedSpec, target: str, audit_path: str,
+                  run_at: _dt.datetime | None = None) -> bool:
+    """Load one feed: gate over all its landed files, replace ``target`` only if it passes.
+
+    The audit rows of the feed's files are appended in every case (OK when the
+    load happened, NOK with the NULL keys when the gate stopped it).  Returns
+    whether the target was replaced.  Only the gate's one number reaches the
+    driver.
+    """
+    from tessera.operators.quality import NOK
+    from tessera.session import cut_lineage
+    run_at = run_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    mine = lines.where(feed_name("file_name") == spec.feed)
+    parsed = parse_feed(mine, spec)
+    failures = parsed.where(any_required_null(spec)).count()
+    audit = cut_lineage(audit_rows(mine, run_at))
+    if failures == 0:
+        replace_path(parsed, target)
+    else:
+        audit = audit.withColumns({
+            "status": F.lit(NOK),
+            "msg": F.concat(F.lit("feed not loaded: "), F.lit(str(failures)),
+                            F.lit(" lines with a NULL required key"))})
+    append_path(audit, audit_path)
+    return failures == 0
+
+
 def ingest(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     """Rows a load of ``spec``'s feed writes: all parsed lines, or none if the gate fails."""
     return gated(parse_feed(lines, spec), spec)

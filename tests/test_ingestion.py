@@ -85,3 +85,16 @@ def test_cardholder_duplicates_match_sql(spark, sf_mid, odd_dir):
     for root in (sf_mid, odd_dir):
         assert_matches(ingestion.query_cardholder_duplicate_keys(spark, root), root,
                        ingestion.CARDHOLDER_DUPLICATE_KEYS_SQL)
+
+
+def test_feed_load_gate_keeps_target_and_audits(spark, tmp_folder):
+    good = [("a/feed_loans.txt", 1, "H"), ("a/feed_loans.txt", 2, "1;01/01/2019;1;1;1.00;LOJA"),
+            ("b/feed_loans.txt", 1, "H"), ("b/feed_loans.txt", 2, "2;01/01/2019;1;1;2.00;APP")]
+    bad = good + [("c/feed_loans.txt", 1, "H"), ("c/feed_loans.txt", 2, ";01/01/2019;1;1;2.00;APP")]
+    target, audit = os.path.join(tmp_folder, "loans"), os.path.join(tmp_folder, "audit")
+    assert ingestion.run_feed_load(_lines(spark, good), feeds.LOANS, target, audit)
+    assert spark.read.parquet(target).count() == 2
+    assert not ingestion.run_feed_load(_lines(spark, bad), feeds.LOANS, target, audit)
+    assert spark.read.parquet(target).count() == 2
+    log = spark.read.parquet(audit)
+    assert log.count() == 5 and log.where("status = 'NOK'").count() == 3
