@@ -102,7 +102,7 @@ def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def html_table_rows(pages: DataFrame) -> DataFrame:
     """One row per ``tr`` of each page's first table: (page_id, row_no, cells)."""
-    candidates = pages.where(F.lower(F.col("html")).contains("<table")).select("page_id", "html")
+    candidates = pages.where(F.col("html").ilike("%<table%")).select("page_id", "html")
     if candidates.isEmpty():
         # no page has a table: skip starting Python workers altogether
         return pages.sparkSession.createDataFrame([], ROWS_SCHEMA)
