@@ -10,7 +10,7 @@ the ``*_raw`` columns kept by the register cleaning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import day_part, trimester_label, years_between
@@ -22,7 +22,7 @@ from tessera.operators.windows import days_since_previous_many
 from tessera.plans.fleet.cleaning import (
     COMBUSTION, ELECTRIC, REFUEL, SERVICE, TOLL, is_active, newest_register_rows,
     read_clean_movements, read_clean_vehicles)
-from tessera.plans.fleet.marts import fleet_growth
+from tessera.plans.fleet.marts import fleet_growth, with_previous_activity
 from tessera.sources.tables import read_table
 
 MAINTENANCE = ("SCHEDULED", "NO SCHEDULED", "TIRES")
@@ -102,22 +102,14 @@ def fleet_balances(vehicles: DataFrame) -> DataFrame:
                     .groupBy("via_plate", "snapshot_date")
                     .agg(F.bool_or(is_active()).alias("is_active"),
                          F.max(F.struct(F.col("via_modified").alias("_m"), *attrs)).alias("_a")))
-    calendar = (per_snapshot.select("snapshot_date").distinct()
-                .withColumn("_prev_date", F.lag("snapshot_date").over(Window.orderBy("snapshot_date"))))
-    by_plate = Window.partitionBy("via_plate").orderBy("snapshot_date")
-    rows = (per_snapshot.withColumn("_lag_date", F.lag("snapshot_date").over(by_plate))
-            .withColumn("_lag_active", F.lag("is_active").over(by_plate))
-            # bounded: one row per distinct snapshot date (a month-end calendar)
-            .join(F.broadcast(calendar), "snapshot_date"))
-    previous = F.when(F.col("_prev_date").isNotNull() & (F.col("_lag_date") == F.col("_prev_date")),
-                      F.col("_lag_active")).otherwise(F.lit(False))
+    rows = with_previous_activity(per_snapshot, active="is_active")
     per_plate = vehicles.groupBy("via_plate").agg(
         F.max(F.when(is_active(), F.col("snapshot_date"))).alias("last_active_date"),
         F.min(F.when(is_active(), F.col("snapshot_date"))).alias("first_active_date"),
         F.max("via_acquisition_value").alias("_acq"),
         F.max("via_actual_selling_price").alias("via_actual_selling_price"),
         F.max("via_total_kms").alias("km"))
-    rows = rows.withColumn("previous_active", previous).join(per_plate, "via_plate", "left")
+    rows = rows.join(per_plate, "via_plate", "left")
     changed_inactive = F.when(~F.col("is_active") & F.col("previous_active"), -1.0).otherwise(0.0)
     changed_active = F.when(F.col("is_active") & ~F.col("previous_active")
                             & (F.col("snapshot_date") > F.lit(NO_ENTRIES_UNTIL).cast("date")),

@@ -51,29 +51,40 @@ def plate_activity(vehicles: DataFrame) -> DataFrame:
             .agg(F.bool_or(is_active()).alias("active")))
 
 
-def fleet_entries_exits(vehicles: DataFrame) -> DataFrame:
-    """+1 when a plate becomes active, -1 when it stops, against the previous global snapshot.
-
-    The previous state is the plate's activity at the calendar's previous
-    snapshot date; a plate absent there counts as inactive.  The calendar is
-    the distinct snapshot dates (a few hundred rows at most), broadcast to the
-    per-plate rows.
+def with_previous_activity(per_snapshot: DataFrame, active: str = "active",
+                           out: str = "previous_active") -> DataFrame:
+    """Add the plate's activity at the calendar's previous snapshot date.
+
+    ``per_snapshot`` has one row per (via_plate, snapshot_date).  The calendar
+    is its distinct snapshot dates; a plate without a row at the previous date
+    (or a first date) counts as inactive there.  The window runs over a plate's
+    snapshots (bounded by the calendar), and the calendar itself is broadcast.
     """
-    activity = plate_activity(vehicles)
-    calendar = (activity.select("snapshot_date").distinct()
+    calendar = (per_snapshot.select("snapshot_date").distinct()
                 .withColumn("_prev_date", F.lag("snapshot_date").over(Window.orderBy("snapshot_date"))))
     by_plate = Window.partitionBy("via_plate").orderBy("snapshot_date")
-    with_prev = (activity
-                 .withColumn("_lag_date", F.lag("snapshot_date").over(by_plate))
-                 .withColumn("_lag_active", F.lag("active").over(by_plate))
-                 # bounded: one row per distinct snapshot date (a month-end calendar)
-                 .join(F.broadcast(calendar), "snapshot_date"))
-    prev_active = F.when(
+    rows = (per_snapshot
+            .withColumn("_lag_date", F.lag("snapshot_date").over(by_plate))
+            .withColumn("_lag_active", F.lag(active).over(by_plate))
+            # bounded: one row per distinct snapshot date (a month-end calendar)
+            .join(F.broadcast(calendar), "snapshot_date"))
+    previous = F.when(
         F.col("_prev_date").isNotNull() & (F.col("_lag_date") == F.col("_prev_date")),
         F.col("_lag_active")).otherwise(F.lit(False))
+    return rows.withColumn(out, previous).drop("_prev_date", "_lag_date", "_lag_active")
+
+
+def fleet_entries_exits(vehicles: DataFrame) -> DataFrame:
+    """+1 when a plate becomes active, -1 when it stops, against the previous global snapshot.
+
+    The previous state is the plate's activity at the calendar's previous
+    snapshot date; a plate absent there counts as inactive.
+    """
+    rows = with_previous_activity(plate_activity(vehicles))
+    prev_active = F.col("previous_active")
     change = (F.when(F.col("active") & ~prev_active, F.lit(1))
               .when(~F.col("active") & prev_active, F.lit(-1)))
-    return (with_prev.withColumn("change", change.cast("int"))
+    return (rows.withColumn("change", change.cast("int"))
             .where(F.col("change").isNotNull())
             .select("via_plate", "snapshot_date", "change"))
 
