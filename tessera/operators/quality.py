@@ -24,6 +24,7 @@ OK, NOK = "OK", "NOK"
 
 
 def status_of(n_failed: Column) -> Column:
+    """OK when the failure count is 0, else NOK."""
     return F.when(n_failed == 0, F.lit(OK)).otherwise(F.lit(NOK))
 
 
@@ -71,6 +72,7 @@ def _report(dataset: str, check_no: int, check: str, n_failed: Column, detail: C
 
 
 def check_not_null(df: DataFrame, dataset: str, check_no: int, col: str) -> CheckResult:
+    """Rows where ``col`` is NULL: report row and offending rows."""
     offenders = df.where(F.col(col).isNull())
     counted = df.agg(F.count_if(F.col(col).isNull()).alias("_n"))
     detail = F.format_string(f"%d rows with NULL {col}", F.col("_n"))
@@ -79,6 +81,7 @@ def check_not_null(df: DataFrame, dataset: str, check_no: int, col: str) -> Chec
 
 
 def check_unique(df: DataFrame, dataset: str, check_no: int, keys: Sequence[str]) -> CheckResult:
+    """Key tuples (no NULL member) on more than one row: report row and offending keys."""
     dups = duplicate_keys(df, keys)
     counted = dups.agg(F.count(F.lit(1)).alias("_n"))
     detail = F.format_string("%d key values on more than one row", F.col("_n"))
@@ -88,6 +91,7 @@ def check_unique(df: DataFrame, dataset: str, check_no: int, keys: Sequence[str]
 
 def check_foreign_key(df: DataFrame, dataset: str, check_no: int, col: str,
                       parent: DataFrame, parent_col: str) -> CheckResult:
+    """Distinct values missing from the parent column: report row and the values."""
     missing = missing_parents(df, col, parent, parent_col)
     counted = missing.agg(F.count(F.lit(1)).alias("_n"))
     detail = F.format_string(f"%d {col} values missing from the parent", F.col("_n"))
@@ -96,6 +100,7 @@ def check_foreign_key(df: DataFrame, dataset: str, check_no: int, col: str,
 
 
 def combine(results: Sequence[CheckResult]) -> DataFrame:
+    """Stack the report rows of several checks."""
     out = results[0].report
     for r in results[1:]:
         out = out.unionByName(r.report)
@@ -113,6 +118,7 @@ def _blank(c: Column) -> Column:
 
 
 def is_int32_text(c: Column) -> Column:
+    """True for an optional sign and digits within the 32-bit integer range."""
     return c.rlike(INT_PATTERN) & c.try_cast("int").isNotNull()
 
 

@@ -77,6 +77,7 @@ def map_values(c: Column | str, mapping: Mapping[str, str], keep_unmatched: bool
 
 
 def is_active(status: Column | str = "via_status") -> Column:
+    """True for the statuses of a vehicle in the active fleet (NULL is not active)."""
     col = F.col(status) if isinstance(status, str) else status
     return F.coalesce(col.isin(*ACTIVE_STATUSES), F.lit(False))
 
@@ -181,11 +182,13 @@ def persist_cleaned(df: DataFrame, path: str) -> DataFrame:
 
 
 def read_clean_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned movements of the ``fleet_movements`` table in ``root``."""
     return clean_movements(read_table(spark, root, "fleet_movements"))
 
 
 def read_clean_vehicles(spark: SparkSession, root: str, as_of: str = AS_OF,
                         company_names: Mapping[str, str] | None = None) -> DataFrame:
+    """Cleaned register of the ``vehicle_snapshots`` table in ``root``."""
     return clean_vehicles(read_table(spark, root, "vehicle_snapshots"), as_of, company_names)
 
 

@@ -304,6 +304,7 @@ REPLACEMENT_POLICY = (
 
 
 def current_active(vehicles: DataFrame) -> DataFrame:
+    """Active rows at the latest snapshot date that has active rows."""
     active = vehicles.where(is_active())
     latest = active.select(F.max("snapshot_date")).scalar()
     return active.where(F.col("snapshot_date") == latest)

@@ -90,6 +90,7 @@ def fleet_entries_exits(vehicles: DataFrame) -> DataFrame:
 
 
 def active_plates_per_snapshot(vehicles: DataFrame) -> DataFrame:
+    """Distinct active plates per snapshot date (0 when none is active)."""
     return (vehicles.where(F.col("snapshot_date").isNotNull())
             .groupBy("snapshot_date")
             .agg(F.count_distinct(F.when(is_active(), F.col("via_plate"))).alias("active_plates")))

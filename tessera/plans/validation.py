@@ -33,6 +33,7 @@ def account_chart_checks(chart: DataFrame, centres: DataFrame) -> list[CheckResu
 
 
 def account_chart_validation(chart: DataFrame, centres: DataFrame) -> DataFrame:
+    """The four account-chart checks as one report (one row per check)."""
     return combine(account_chart_checks(chart, centres))
 
 

@@ -107,4 +107,5 @@ def local_path(path: str) -> str:
 
 
 def is_local_filesystem(path: str) -> bool:
+    """True for paths on the local file system."""
     return "://" not in path or path.startswith("file:") or os.path.isabs(path)

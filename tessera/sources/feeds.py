@@ -33,6 +33,8 @@ class Field:
 
 @dataclass(frozen=True)
 class FeedSpec:
+    """A registered feed: file name, target table, positional layout and required keys."""
+
     feed: str
     table: str
     fields: tuple[Field, ...]
@@ -84,6 +86,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_fields(text: Column, spec: FeedSpec) -> list[Column]:
+    """The converted fields of a data line, by position, named as in the layout."""
     parts = F.split(text, SEPARATOR, -1)
     return [convert(F.get(parts, i), f).alias(f.name) for i, f in enumerate(spec.fields)]
 
@@ -96,6 +99,7 @@ def parse_feed(lines: DataFrame, spec: FeedSpec, keep_file: bool = False) -> Dat
 
 
 def any_required_null(spec: FeedSpec) -> Column:
+    """True when any required key of the layout is NULL."""
     cols = [F.col(k).isNull() for k in spec.required]
     out = cols[0]
     for c in cols[1:]:

@@ -83,6 +83,7 @@ class _FirstTable(HTMLParser):
 
 
 def first_table_rows(html: str) -> list[list[str]]:
+    """Cell texts of the rows of the first table of one page."""
     parser = _FirstTable()
     parser.feed(html)
     parser.close()

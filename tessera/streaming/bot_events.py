@@ -34,6 +34,7 @@ def _type(v: Column, path: str | None = None) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """True when the VARIANT holds a JSON object."""
     return F.coalesce(_type(v).startswith("OBJECT"), F.lit(False))
 
 
@@ -97,6 +98,7 @@ def edits_per_user(kept: DataFrame) -> DataFrame:
 
 
 def running_count(kept: DataFrame) -> DataFrame:
+    """Number of kept events (works on batch and streaming input)."""
     return kept.groupBy().agg(F.count(F.lit(1)).alias("n"))
 
 
