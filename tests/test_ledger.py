@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
 import pytest
@@ -97,3 +98,14 @@ def test_load_changes_small(spark):
             df = df.withColumn(c, F.lit(None).cast("string"))
     got = {str(r.load_date): (r.n_postings, r.n_added, r.n_removed) for r in ledger.load_changes(df).collect()}
     assert got == {"2019-01-31": (2, 2, 0), "2019-02-28": (2, 1, 1)}
+
+
+def test_partitioned_ledger_prunes_to_latest_load(spark, sf_mid, tmp_folder):
+    postings = spark.read.parquet(f"{sf_mid}/postings.parquet")
+    root = os.path.join(tmp_folder, "warehouse")
+    postings.write.partitionBy("dat_ref_carga").parquet(os.path.join(root, "postings.parquet"))
+    stored = ledger.query_valid_movements(spark, root)
+    plan = plan_text(stored)
+    assert "PartitionFilters: [isnotnull(dat_ref_carga" in plan and "2019-12-31" in plan
+    expected = ledger.query_valid_movements(spark, sf_mid).select(*stored.columns)
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
