@@ -1,4 +1,4 @@
-"""Property checks of column functions against plain-Python references, on generated batches."""
+"""Property checks of column functions against plain-Python implementations, on generated batches."""
 
 from __future__ import annotations
 
