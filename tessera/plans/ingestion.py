@@ -109,7 +109,7 @@ def audit_rows(lines: DataFrame, run_at: _dt.datetime | None = None) -> DataFram
 
 
 def run_ingestion(lines: DataFrame, warehouse: str, audit_path: str,
-                  run_at: _dt.datetime | None = None) -> DataFrame:
+                  run_at: _dt.datetime | None = None, partition: str | None = None) -> DataFrame:
     """Load every landed file whose gate passes into ``warehouse/<table>``; audit every file.
 
     Files are independent: a file whose gate fails is not loaded and does not
@@ -118,6 +118,10 @@ def run_ingestion(lines: DataFrame, warehouse: str, audit_path: str,
     file); the lines of passing files are selected with a semi join on them,
     and only the set of target tables with a passing file reaches the driver.
     The audit rows are appended after the loads (also when none passed).
+
+    With ``partition`` (such as ``batch=7``) the rows go to that sub-folder of
+    each target and of the audit log, replacing only it: incremental runs add
+    their files, and re-running the same partition gives the same result.
     """
     from tessera.session import cut_lineage
     run_at = run_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
@@ -128,14 +132,18 @@ def run_ingestion(lines: DataFrame, warehouse: str, audit_path: str,
     def load(spec: FeedSpec) -> None:
         files = passing.where(F.col("tabela") == spec.table).select("file_name")
         rows = parse_feed(lines.join(files, "file_name", "left_semi"), spec)
-        replace_path(rows, f"{warehouse.rstrip('/')}/{spec.table}")
+        target = f"{warehouse.rstrip('/')}/{spec.table}"
+        replace_path(rows, f"{target}/{partition}" if partition else target)
 
     # the targets are independent: write them concurrently (Spark runs jobs from several threads)
     from concurrent.futures import ThreadPoolExecutor
     specs = [spec for spec in REGISTRY.values() if spec.table in tables]
     with ThreadPoolExecutor(max_workers=max(1, min(4, len(specs)))) as pool:
         list(pool.map(load, specs))
-    append_path(audit, audit_path)
+    if partition:
+        replace_path(audit, f"{audit_path.rstrip('/')}/{partition}")
+    else:
+        append_path(audit, audit_path)
     return audit
 
 

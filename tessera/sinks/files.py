@@ -9,8 +9,8 @@ by it; nothing else is ever deleted.
 Replacing a dataset writes the new version to a fresh sibling location first and
 swaps it in only after the write succeeded, so a failed job never leaves a
 half-written table behind and a job may read the table it replaces.  The
-previous version is kept beside it (``<path>.previous-<id>``) for rollback; its
-removal is left to the storage's retention policy.
+previous version is kept beside it as a hidden folder (``.<name>.previous-<id>``)
+for rollback; its removal is left to the storage's retention policy.
 """
 
 from __future__ import annotations
@@ -42,6 +42,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def _split(path: str) -> tuple[str, str]:
+    stripped = path.rstrip("/")
+    parent, sep, name = stripped.rpartition("/")
+    return (parent if sep else "."), name
+
+
 def _join(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
@@ -130,19 +136,22 @@ def replace_path(df: DataFrame, path: str, fmt: str = "parquet",
                  options: dict[str, str] | None = None) -> DataFrame:
     """Replace the dataset at ``path`` with ``df`` and return the stored result.
 
-    The new data goes to a fresh sibling location; only when it is complete
-    is the old version moved aside (kept as ``<path>.previous-<id>``) and the
+    The new data goes to a fresh hidden sibling; only when it is complete is
+    the old version moved aside (kept as ``.<name>.previous-<id>``) and the
     new one moved into place.
     """
     spark = df.sparkSession
-    fresh = f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
+    parent, name = _split(path)
+    # hidden siblings (leading dot): Spark's file listing skips them, so neither the
+    # staging copy nor the kept previous version is ever read as part of a dataset
+    fresh = f"{parent}/.{name}.new-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(fresh)
     fs, target, jvm = _fs(spark, path)
     Path = jvm.org.apache.hadoop.fs.Path
-    old = Path(f"{path.rstrip('/')}.previous-{uuid.uuid4().hex[:12]}")
+    old = Path(f"{parent}/.{name}.previous-{uuid.uuid4().hex[:12]}")
     had_old = bool(fs.exists(target))
     if had_old and not fs.rename(target, old):
         raise RuntimeError(f"could not move the previous version of {path} aside")

@@ -166,3 +166,31 @@ def test_stop_mid_stream_then_resume_loses_and_repeats_nothing(spark, tmp_folder
 def test_daily_traffic_matches_sql(spark, sf_mid, odd_dir):
     for root in (sf_mid, odd_dir):
         assert_matches(weblogs.query_daily_traffic(spark, root), root, weblogs.DAILY_TRAFFIC_SQL)
+
+
+def test_landing_folder_ingestion_exactly_once(spark, sf_small, tmp_folder):
+    from tessera.plans.ingestion import feed_file_inventory
+    from tessera.streaming.landing import start_feed_ingestion
+    lines = spark.read.parquet(f"{sf_small}/feed_lines.parquet")
+    landing = os.path.join(tmp_folder, "landing")
+    files = [r.file_name for r in lines.select("file_name").distinct().collect()]
+    for i, name in enumerate(sorted(files)):
+        text = "\n".join(r.line for r in lines.where(F.col("file_name") == name).orderBy("line_no").collect())
+        sub = os.path.join(landing, f"drop{i % 2}")
+        os.makedirs(sub, exist_ok=True)
+        with open(os.path.join(sub, name.rsplit("/", 1)[-1]), "w", encoding="utf-8") as fh:
+            fh.write(text + "\n")
+    wh, audit, ckpt = (os.path.join(tmp_folder, n) for n in ("wh", "audit", "ckpt"))
+    for _ in range(2):  # a second run finds nothing new
+        q = start_feed_ingestion(spark, landing, wh, audit, ckpt, max_files_per_trigger=2)
+        q.awaitTermination()
+        assert q.exception() is None
+    log = spark.read.parquet(audit)
+    assert log.count() == len(files)
+    expected = {r.feed: r.target for r in feed_file_inventory(lines).collect()}
+    got = {r.file_name.rsplit("/", 1)[-1]: r.tabela for r in log.collect()}
+    assert got == expected
+    loaded = spark.read.parquet(os.path.join(wh, "invoices"))
+    stored = lines.where(F.col("file_name").endswith("feed_invoices.txt") & (F.col("line_no") > 1)
+                         & (F.regexp_replace("line", "\r$", "") != "")).count()
+    assert loaded.count() == stored

@@ -15,7 +15,7 @@ def test_replace_path_swaps_in_new_version_and_keeps_previous(spark, tmp_folder)
     out = replace_path(spark.range(5).withColumn("x", F.lit(1)), target)
     assert out.count() == 5 and out.columns == ["id", "x"]
     names = os.listdir(tmp_folder)
-    assert "t" in names and any(n.startswith("t.previous-") for n in names)
+    assert "t" in names and any(n.startswith(".t.previous-") for n in names)
     assert not any(".new-" in n for n in names)
 
 
@@ -56,3 +56,12 @@ def test_sample_draws_copies_independently(spark):
     assert 400 < same < 600
     again = sample_rows(ident, 1000, 5, [F.col("pos")])
     assert sorted(r.pos for r in again.collect()) == sorted(r.pos for r in rows)
+
+
+def test_replaced_partition_keeps_dataset_clean(spark, tmp_folder):
+    table = os.path.join(tmp_folder, "tbl")
+    replace_path(spark.range(2), os.path.join(table, "batch=0"))
+    replace_path(spark.range(3), os.path.join(table, "batch=1"))
+    replace_path(spark.range(3), os.path.join(table, "batch=1"))
+    back = spark.read.parquet(table)
+    assert back.count() == 5 and sorted(r.batch for r in back.select("batch").distinct().collect()) == [0, 1]
