@@ -65,3 +65,16 @@ def test_folding_is_idempotent(spark, texts):
     once = df.select(clean_entity_name("t").alias("a"), fold_upper("t").alias("b"))
     twice = once.select(clean_entity_name("a").alias("a"), fold_upper("b").alias("b"))
     assert [tuple(r) for r in once.collect()] == [tuple(r) for r in twice.collect()]
+
+
+@FAST
+@given(st.lists(st.tuples(st.text(alphabet="abcçãÉ -", max_size=70), st.text(alphabet="abcçãÉ -", max_size=70)),
+                min_size=1, max_size=40))
+def test_similarity_is_symmetric_and_bounded(spark, pairs):
+    from tessera.functions.fuzzy import similarity
+    df = spark.createDataFrame(pairs, "a string, b string")
+    rows = df.select(similarity("a", "b").alias("ab"), similarity("b", "a").alias("ba"),
+                     similarity("a", "a").alias("aa"), "a").collect()
+    for r in rows:
+        assert r.ab == r.ba and 0 <= r.ab <= 100
+        assert r.aa == (100 if r.a else 0)
