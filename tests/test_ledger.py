@@ -109,3 +109,11 @@ def test_partitioned_ledger_prunes_to_latest_load(spark, sf_mid, tmp_folder):
     assert "PartitionFilters: [isnotnull(dat_ref_carga" in plan and "2019-12-31" in plan
     expected = ledger.query_valid_movements(spark, sf_mid).select(*stored.columns)
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
+def test_jobs_run_over_catalog_views(spark, sf_small):
+    for name in ("postings",):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").createOrReplaceTempView(name)
+    from_views = ledger.query_valid_movements(spark, "catalog:")
+    from_files = ledger.query_valid_movements(spark, sf_small)
+    assert from_views.exceptAll(from_files).count() == 0 and from_files.exceptAll(from_views).count() == 0
