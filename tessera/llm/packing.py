@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.words import RangeHasher, TextBlock, split_words, text_blocks
+from tessera.llm.words import (RangeHasher, TextBlock, split_tails, split_words,
+                               text_blocks)
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -39,26 +40,6 @@ WORD_MEMORY = 800_000
 MERGED_PARTITIONS = 64
 
 
-#: ASCII punctuation that can end a word and is always a token of its own there.
-_TAIL = np.isin(np.arange(256), np.frombuffer(b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~", np.uint8))
-_ALNUM = np.isin(np.arange(256), np.frombuffer(
-    b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", np.uint8))
-
-
-def split_tails(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple:
-    """Cut the punctuation off the ends of words, as parts of their own.
-
-    Only after an ASCII letter or digit or an accented Latin letter; so no token can span
-    the cut.
-    """
-    at = np.arange(len(data))
-    core = np.maximum.accumulate(np.where(_TAIL[data], 0, at))[end - 1]
-    before = data[np.maximum(core - 1, 0)]
-    accented = (before == 0xC3) & (data[core] != 0x97) & (data[core] != 0xB7)
-    cut = core[(core >= start) & (core < end - 1) & (_ALNUM[data[core]] | accented)] + 1
-    return np.sort(np.concatenate((start, cut))), np.sort(np.concatenate((end, cut)))
-
-
 class WordTokenizer:
     """Token ids of texts, for tokenizers that ignore case and split at white space.
 
