@@ -3,9 +3,9 @@
 A document is the set of its shingles in one global order, that of their hashes.  Equal
 sets form a class and are compared once.  The order is cut into more segments than two
 similar sets can differ in elements, so they agree on one segment at least; classes that
-share a segment come together.  There the ordered sets form a prefix tree: a set walks it
-once, sharing the overlap of common beginnings, and leaves out subtrees in which even the
-remaining elements could not reach the threshold.
+share a segment come together.  There the ordered sets form a prefix tree: sets walk it
+together, sharing the overlap of common beginnings, and leave out subtrees in which even
+the remaining elements could not reach the threshold.
 
 Odd input: a null or empty text, or one of white space, has an empty set and is linked with
 nothing.  Equal rows are in one class.  Null identifiers are never the smallest of a
@@ -34,6 +34,8 @@ SPARE = 2
 MERGED_SEGMENTS = 2_000_000
 #: Sets of one neighbourhood that are compared in one task.
 BLOCK_SETS = 1_000
+#: Bytes that queries use at once on their walk through a prefix tree.
+WALK_BYTES = 32 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -159,91 +161,112 @@ def _share_segments(size: int, segments: Segments):
     return share
 
 
+@dataclass(frozen=True)
+class Level:
+    """Nodes of a prefix tree at one distance from the root.
+
+    Each node adds a segment of elements to its parent's path; ``depth`` is the length of
+    the path, ``least`` and ``most`` bound the sizes of the sets below, and ``leaf`` is the
+    number of the set that ends there, or -1.
+    """
+
+    parent: np.ndarray
+    length: np.ndarray
+    elements: np.ndarray
+    depth: np.ndarray
+    least: np.ndarray
+    most: np.ndarray
+    leaf: np.ndarray
+
+
 class PrefixTree:
     """Ordered sets as a tree of shared beginnings.
 
-    Sets are byte strings of big-endian 64-bit elements, so that byte order is the order of
-    the sets.  A node is ``(lo, hi, depth)``: sets ``lo`` to ``hi`` agree on ``depth`` elements.
+    Sets are byte strings of big-endian 64-bit elements in ascending order, and sorted
+    themselves, so that sets with a common beginning are neighbours.
     """
 
     def __init__(self, sets: list[bytes]):
         self.sets = [np.frombuffer(s, ">u8").astype(np.uint64) for s in sets]
-        self.sizes = np.array([len(s) for s in self.sets])
-        self.shared = np.zeros(len(sets), np.int64)  # elements in common with the set before
+        sizes = np.array([len(s) for s in self.sets])
+        shared = np.zeros(len(sets), np.int64)  # elements in common with the set before
         for i in range(1, len(sets)):
-            a, b = self.sets[i - 1], self.sets[i]
-            n = min(len(a), len(b))
-            differ = np.flatnonzero(a[:n] != b[:n])
-            self.shared[i] = differ[0] if len(differ) else n
-        self.children: dict[tuple[int, int], tuple] = {}
-
-    def _open(self, lo: int, hi: int) -> tuple:
-        """Common depth, smallest and largest set, and the subtrees of a range of sets."""
-        node = self.children.get((lo, hi))
-        if node is None:
-            inner = self.shared[lo + 1:hi]
-            depth = int(inner.min())
-            cuts = [lo, *(np.flatnonzero(inner == depth) + lo + 1).tolist(), hi]
-            sizes = self.sizes[lo:hi]
-            node = (depth, int(sizes.min()), int(sizes.max()), list(zip(cuts[:-1], cuts[1:])))
-            self.children[lo, hi] = node
-        return node
-
-    def similar(self, query: np.ndarray, percent: int, skip) -> Iterator[int]:
-        """Numbers of the sets whose Jaccard similarity with ``query`` reaches ``percent``.
-
-        ``skip(i)`` leaves out a set when the walk reaches it.
+            n = min(sizes[i - 1], sizes[i])
+            differ = self.sets[i - 1][:n] != self.sets[i][:n]
+            shared[i] = differ.argmax() if differ.any() else n
+        self.universe, flat = np.unique(np.concatenate(self.sets), return_inverse=True)
+        begin = np.cumsum(sizes) - sizes
+        self.levels: list[Level] = []
+        ranges = [(0, len(sets), 0, 0)]
+        while ranges:
+            nodes, elements, below = [], [], []
+            for lo, hi, above, parent in ranges:
+                depth = int(sizes[lo] if hi - lo == 1 else shared[lo + 1:hi].min())
+                elements.append(flat[begin[lo] + above:begin[lo] + depth])
+                if hi - lo > 1:
+                    cuts = [lo, *(np.flatnonzero(shared[lo + 1:hi] == depth) + lo + 1).tolist(), hi]
+                    below += [(x, y, depth, len(nodes)) for x, y in zip(cuts[:-1], cuts[1:])]
+                part = sizes[lo:hi]
+                nodes.append((parent, depth - above, depth, part.min(), part.max(),
+                              lo if hi - lo == 1 else -1))
+            parent, length, *rest = np.array(nodes, np.int64).T
+            self.levels.append(Level(parent, length, np.concatenate(elements), *rest))
+            ranges = below
+
+    def similar(self, queries: list[np.ndarray], percent: int) -> np.ndarray:
+        """Which sets (columns) have Jaccard similarity ``percent`` or more with each query.
+
+        All queries walk the tree together.  A node's overlap is its parent's and that of its
+        own segment; a subtree is left when no query could reach the threshold there even if
+        all remaining elements were shared.
         """
-        stack = [(0, len(self.sets), 0, 0)] if self.sets else []
-        while stack:
-            lo, hi, depth, overlap = stack.pop()
-            if hi - lo == 1:
-                if skip(lo):
-                    continue
-                rest = self.sets[lo][depth:]
-                shared = overlap + _common(rest, query)
-                if 100 * shared >= percent * (len(query) + len(self.sets[lo]) - shared):
-                    yield lo
-                continue
-            below, least, most, children = self._open(lo, hi)
-            segment = self.sets[lo][depth:below]
-            if len(segment):
-                overlap += _common(segment, query)
-                left = len(query) - int(np.searchsorted(query, segment[-1], "right"))
-                reach = overlap + min(left, most - below)
-                if (100 + percent) * reach < percent * (len(query) + least):
-                    continue
-            stack.extend((a, b, below, overlap) for a, b in children)
-
-
-def _common(part: np.ndarray, query: np.ndarray) -> int:
-    at = np.searchsorted(query, part)
-    at[at == len(query)] = 0
-    return int(np.count_nonzero(query[at] == part))
+        out = np.zeros((len(queries), len(self.sets)), bool)
+        size = np.array([len(q) for q in queries])
+        member = np.zeros((len(self.universe) + 1, len(queries)), np.uint8)
+        for i, query in enumerate(queries):
+            at = np.searchsorted(self.universe, query)
+            at[at == len(self.universe)] = 0
+            member[at[self.universe[at] == query], i] = 1
+        overlap, alive = np.zeros((1, len(queries)), np.int64), np.ones(1, bool)
+        for level in self.levels:
+            here = alive[level.parent]
+            length = np.where(here, level.length, 0)
+            elements = level.elements[np.repeat(here, level.length)]
+            overlap = overlap[level.parent]
+            filled = length > 0
+            if len(elements):
+                starts = (np.cumsum(length) - length)[filled]
+                overlap[filled] += np.add.reduceat(member[elements], starts, axis=0, dtype=np.int64)
+            rest = np.minimum(size - overlap, (level.most - level.depth)[:, None])
+            reach = (100 + percent) * (overlap + rest) >= percent * (size + level.least[:, None])
+            alive = here & reach.any(axis=1)
+            ends = np.flatnonzero(alive & (level.leaf >= 0))
+            out[:, level.leaf[ends]] = ((100 + percent) * overlap[ends]
+                                        >= percent * (size + level.depth[ends][:, None])).T
+        return out
 
 
 def link_sets(sets: list[tuple[int, bytes, bool]], percent: int) -> list[tuple[int, int]]:
     """Links that connect the similar ones among ``sets``: ``(class, set, probes)``.
 
-    Two sets are compared unless both only stand in the tree or are connected already.
+    Every set that ``probes`` is compared with all others.  Of the similar pairs only those
+    that connect something new are returned.
     """
     sets = sorted(sets, key=lambda s: s[1])
     tree = PrefixTree([s[1] for s in sets])
-    parent = list(range(len(sets)))
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
+    label = np.arange(len(sets))
+    probes = [i for i, s in enumerate(sets) if s[2]]
+    largest = max(len(level.elements) for level in tree.levels)
+    step = max(1, min(256, WALK_BYTES // max(1, largest + len(tree.universe))))
     links = []
-    for i, (name, _, probes) in enumerate(sets):
-        if probes:
-            for j in tree.similar(tree.sets[i], percent, lambda j: root(j) == root(i)):
-                if root(j) != root(i):
-                    parent[root(j)] = root(i)
-                    links.append((name, sets[j][0]))
+    for k in range(0, len(probes), step):
+        some = probes[k:k + step]
+        for i, row in zip(some, tree.similar([tree.sets[i] for i in some], percent)):
+            near = np.flatnonzero(row & (label != label[i]))
+            labels, first = np.unique(label[near], return_index=True)
+            if len(near):
+                links += [(sets[i][0], sets[j][0]) for j in near[first].tolist()]
+                label[np.isin(label, labels)] = label[i]
     return links
 
 
