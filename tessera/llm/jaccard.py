@@ -33,7 +33,7 @@ SPARE = 2
 #: Segments gathered in a task before repeated ones are merged.
 MERGED_SEGMENTS = 2_000_000
 #: Sets of one neighbourhood that are compared in one task.
-BLOCK_SETS = 1_000
+BLOCK_SETS = 2_000
 #: Bytes that queries use at once on their walk through a prefix tree.
 WALK_BYTES = 32 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -165,9 +165,10 @@ def _share_segments(size: int, segments: Segments):
 class Level:
     """Nodes of a prefix tree at one distance from the root.
 
-    Each node adds a segment of elements to its parent's path; ``depth`` is the length of
-    the path, ``least`` and ``most`` bound the sizes of the sets below, and ``leaf`` is the
-    number of the set that ends there, or -1.
+    Each node adds a segment of elements to its parent's path; ``length`` counts those that
+    other sets have too, ``depth`` is the length of the whole path, ``least`` and ``most``
+    bound the sizes of the sets below, and ``leaf`` is the number of the set that ends there,
+    or -1.
     """
 
     parent: np.ndarray
@@ -187,65 +188,87 @@ class PrefixTree:
     """
 
     def __init__(self, sets: list[bytes]):
-        self.sets = [np.frombuffer(s, ">u8").astype(np.uint64) for s in sets]
-        sizes = np.array([len(s) for s in self.sets])
+        sets = [np.frombuffer(s, ">u8") for s in sets]
+        self.sizes = sizes = np.array([len(s) for s in sets])
         shared = np.zeros(len(sets), np.int64)  # elements in common with the set before
         for i in range(1, len(sets)):
             n = min(sizes[i - 1], sizes[i])
-            differ = self.sets[i - 1][:n] != self.sets[i][:n]
+            differ = sets[i - 1][:n] != sets[i][:n]
             shared[i] = differ.argmax() if differ.any() else n
-        self.universe, flat = np.unique(np.concatenate(self.sets), return_inverse=True)
-        begin = np.cumsum(sizes) - sizes
+        # Elements of a single set never overlap and need no number.
+        _, flat, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        number = np.cumsum(count > 1) - 1
+        self.universe = int(number[-1]) + 1
+        flat = np.where(count[flat] > 1, number[flat], -1)
+        self.bounds = np.concatenate(([0], np.cumsum(sizes)))
+        self.flat = flat
         self.levels: list[Level] = []
         ranges = [(0, len(sets), 0, 0)]
         while ranges:
             nodes, elements, below = [], [], []
             for lo, hi, above, parent in ranges:
                 depth = int(sizes[lo] if hi - lo == 1 else shared[lo + 1:hi].min())
-                elements.append(flat[begin[lo] + above:begin[lo] + depth])
+                segment = flat[self.bounds[lo] + above:self.bounds[lo] + depth]
+                elements.append(segment[segment >= 0])
                 if hi - lo > 1:
                     cuts = [lo, *(np.flatnonzero(shared[lo + 1:hi] == depth) + lo + 1).tolist(), hi]
                     below += [(x, y, depth, len(nodes)) for x, y in zip(cuts[:-1], cuts[1:])]
                 part = sizes[lo:hi]
-                nodes.append((parent, depth - above, depth, part.min(), part.max(),
+                nodes.append((parent, len(elements[-1]), depth, part.min(), part.max(),
                               lo if hi - lo == 1 else -1))
             parent, length, *rest = np.array(nodes, np.int64).T
             self.levels.append(Level(parent, length, np.concatenate(elements), *rest))
             ranges = below
 
-    def similar(self, queries: list[np.ndarray], percent: int) -> np.ndarray:
-        """Which sets (columns) have Jaccard similarity ``percent`` or more with each query.
+    def similar(self, queries: list[int], percent: int) -> np.ndarray:
+        """Which sets (columns) have Jaccard similarity ``percent`` or more with sets ``queries``.
 
         All queries walk the tree together.  A node's overlap is its parent's and that of its
         own segment; a subtree is left when no query could reach the threshold there even if
         all remaining elements were shared.
         """
-        out = np.zeros((len(queries), len(self.sets)), bool)
-        size = np.array([len(q) for q in queries])
-        member = np.zeros((len(self.universe) + 1, len(queries)), np.uint8)
+        out = np.zeros((len(queries), len(self.sizes)), bool)
+        size = self.sizes[queries]
+        member = np.zeros((self.universe, len(queries)), np.float32)
         for i, query in enumerate(queries):
-            at = np.searchsorted(self.universe, query)
-            at[at == len(self.universe)] = 0
-            member[at[self.universe[at] == query], i] = 1
-        overlap, alive = np.zeros((1, len(queries)), np.int64), np.ones(1, bool)
+            own = self.flat[self.bounds[query]:self.bounds[query + 1]]
+            member[own[own >= 0], i] = 1
+        overlap, alive = np.zeros((1, len(queries)), np.float32), np.ones(1, bool)
         for level in self.levels:
             here = alive[level.parent]
             length = np.where(here, level.length, 0)
             elements = level.elements[np.repeat(here, level.length)]
-            overlap = overlap[level.parent]
-            filled = length > 0
-            if len(elements):
-                starts = (np.cumsum(length) - length)[filled]
-                overlap[filled] += np.add.reduceat(member[elements], starts, axis=0, dtype=np.int64)
+            overlap = overlap[level.parent] + _count_members(elements, length, member)
             rest = np.minimum(size - overlap, (level.most - level.depth)[:, None])
             reach = (100 + percent) * (overlap + rest) >= percent * (size + level.least[:, None])
             alive = here & reach.any(axis=1)
             ends = np.flatnonzero(alive & (level.leaf >= 0))
-            out[:, level.leaf[ends]] = ((100 + percent) * overlap[ends]
+            out[:, level.leaf[ends]] = ((100 + percent) * overlap[ends].astype(np.int64)
                                         >= percent * (size + level.depth[ends][:, None])).T
         return out
 
 
+def _count_members(elements: np.ndarray, length: np.ndarray, member: np.ndarray) -> np.ndarray:
+    """How many elements of each segment each query has: segments by queries.
+
+    ``member`` says which query has which element.  Dense segments are counted by matrix
+    products over ranges of elements, sparse ones by adding up rows; the counts are the same.
+    """
+    out = np.zeros((len(length), member.shape[1]), np.float32)
+    segment = np.repeat(np.arange(len(length)), length)
+    if len(elements) * 50 > len(length) * len(member):
+        for a in range(0, len(member), 4096):
+            inside = (elements >= a) & (elements < a + 4096)
+            table = np.zeros((len(length), min(4096, len(member) - a)), np.float32)
+            table[segment[inside], elements[inside] - a] = 1
+            out += table @ member[a:a + 4096]
+    elif len(elements):
+        filled = length > 0
+        starts = (np.cumsum(length) - length)[filled]
+        out[filled] = np.add.reduceat(member[elements], starts, axis=0)
+    return out
+
+
 def link_sets(sets: list[tuple[int, bytes, bool]], percent: int) -> list[tuple[int, int]]:
     """Links that connect the similar ones among ``sets``: ``(class, set, probes)``.
 
@@ -257,14 +280,14 @@ def link_sets(sets: list[tuple[int, bytes, bool]], percent: int) -> list[tuple[i
     label = np.arange(len(sets))
     probes = [i for i, s in enumerate(sets) if s[2]]
     largest = max(len(level.elements) for level in tree.levels)
-    step = max(1, min(256, WALK_BYTES // max(1, largest + len(tree.universe))))
+    step = max(1, min(512, WALK_BYTES // max(1, min(largest, 50 * len(sets)) + 4 * tree.universe)))
     links = []
     for k in range(0, len(probes), step):
         some = probes[k:k + step]
-        for i, row in zip(some, tree.similar([tree.sets[i] for i in some], percent)):
+        for i, row in zip(some, tree.similar(some, percent)):
             near = np.flatnonzero(row & (label != label[i]))
-            labels, first = np.unique(label[near], return_index=True)
             if len(near):
+                labels, first = np.unique(label[near], return_index=True)
                 links += [(sets[i][0], sets[j][0]) for j in near[first].tolist()]
                 label[np.isin(label, labels)] = label[i]
     return links
