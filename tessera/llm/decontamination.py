@@ -155,8 +155,8 @@ def benchmark_leaks(text: Column, benchmark: DataFrame, edit_rate: float = 0.06)
 def without_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` whose text holds no passage of ``benchmark``."""
     leaks = benchmark_leaks(docs["text"], benchmark, **options)
-    return docs.withColumn("leaks_found", leaks).where(F.size("leaks_found") == 0).select(
-        *[docs[c] for c in docs.columns])
+    return (docs.select(F.struct("*").alias("document"), leaks.alias("leaks"))
+            .where(F.size("leaks") == 0).select("document.*"))
 
 
 def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,10 +67,11 @@ class OrdinalModel:
 
 
 def fit_ordinal(doc: np.ndarray, feature: np.ndarray, grades: np.ndarray, n_grades: int,
-                penalty: float = 1e-3, steps: int = 150, min_documents: int = 5) -> OrdinalModel:
+                penalty: float = 1e-3, steps: int = 250, min_documents: int = 5) -> OrdinalModel:
     """Fit weights and thresholds by adaptive gradient steps on the ordinal likelihood.
 
-    Features in fewer than ``min_documents`` documents keep weight zero.
+    Features in fewer than ``min_documents`` documents keep weight zero.  Steps are scaled by
+    the strongest feature's first gradient, so that features that hardly matter hardly move.
     """
     common = np.bincount(feature, minlength=FEATURES) >= min_documents
     kept = common[feature]
@@ -79,7 +80,7 @@ def fit_ordinal(doc: np.ndarray, feature: np.ndarray, grades: np.ndarray, n_grad
     weights = np.zeros(FEATURES)
     share = np.array([(grades > k).mean() for k in range(n_grades - 1)]).clip(1e-3, 1 - 1e-3)
     cuts = np.sort(-np.log(share / (1 - share)))
-    moment, cut_moment = np.full(FEATURES, 1e-8), np.full(n_grades - 1, 1e-8)
+    moment, cut_moment = None, np.full(n_grades - 1, 1e-8)
     rows = np.arange(n)
     for _ in range(steps):
         scores = np.bincount(doc, weights[feature], minlength=n)
@@ -88,7 +89,7 @@ def fit_ordinal(doc: np.ndarray, feature: np.ndarray, grades: np.ndarray, n_grad
         here = np.maximum(tail[rows, grades] - tail[rows, grades + 1], 1e-9)
         pull = (slope[rows, grades] - slope[rows, grades + 1]) / here / n
         gradient = np.bincount(feature, pull[doc], minlength=FEATURES) - penalty * weights
-        moment += gradient ** 2
+        moment = (np.square(gradient).max() + 1e-12 if moment is None else moment) + gradient ** 2
         weights += 0.3 * gradient / np.sqrt(moment)
         cut_gradient = np.zeros(n_grades + 1)
         np.add.at(cut_gradient, grades, -slope[rows, grades] / here / n)

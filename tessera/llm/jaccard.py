@@ -381,10 +381,10 @@ def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     Of equal rows one stays.  Rows without words are linked with nothing and all stay.
     """
     found = similar_components(docs, **options)
-    chosen = found.where("doc_id <=> component_id").select("key").distinct().withColumnRenamed("key", "kept_key")
-    key = F.xxhash64(docs["doc_id"], docs["text"])
-    return docs.dropDuplicates(["doc_id", "text"]).withColumn("kept_key", key).join(
-        chosen, "kept_key", "left_semi").select(docs.columns)
+    chosen = found.where("doc_id <=> component_id").select("key").distinct()
+    whole = docs.dropDuplicates(["doc_id", "text"]).select(
+        F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("document"))
+    return whole.join(chosen, "key", "left_semi").select("document.*")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

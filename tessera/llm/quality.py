@@ -199,7 +199,8 @@ def score_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: i
 
 def keep_good(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that :func:`score_quality` keeps, with their own columns."""
-    return score_quality(docs, **options).where("kept").select(*[docs[c] for c in docs.columns])
+    whole = docs.select("text", F.struct("*").alias("document"))
+    return score_quality(whole, **options).where("kept").select("document.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
