@@ -218,7 +218,7 @@ def test_grades_on_held_out_documents(spark):
         extra = {0: " vile rotten", 1: " !!! ??? !!!", 2: ""}[grade]
         return prose(i, 60) + extra + " " + prose(i + 5000, 20)
 
-    rated = spark.createDataFrame([(text(i, i % 3), i % 3) for i in range(600)], "text string, grade int")
+    rated = spark.createDataFrame([(text(i, i % 3), i % 3) for i in range(1500)], "text string, grade int")
     model = grading.learn_grades(rated, 3, steps=500)
     fresh = spark.createDataFrame([(i, text(9000 + i, i % 3)) for i in range(90)] + [(90, None)],
                                   "doc_id long, text string")
