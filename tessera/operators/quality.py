@@ -44,7 +44,7 @@ def null_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], skip_nulls: bool = True) -> DataFrame:
     """Key tuples present on more than one row, with their row count ``n``."""
-    src = df.where(F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False)) if skip_nulls else df
+    src = df.dropna(subset=list(keys)) if skip_nulls else df
     return src.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
 
 

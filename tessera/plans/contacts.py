@@ -102,14 +102,20 @@ def new_key() -> bytes:
 
 
 def query_contact_history(spark: SparkSession, root: str) -> DataFrame:
-    """Type-2 contact history with validity ranges and active flags."""
-    return contact_history(read_table(spark, root, "contact_changes"))
+    """Type-2 contact history with validity ranges and active flags, stored before it is read."""
+    from tessera.session import scratch_path
+    return rebuild_history(read_table(spark, root, "contact_changes"), scratch_path(spark, "contact-history"))
+
 
+def query_mask_contacts(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
+    """The stored masked copy of the contacts.
 
-def query_mask_contacts(spark: SparkSession, root: str) -> DataFrame:
-    """Masked contacts under a fresh key that is not kept (the masking itself is the point)."""
-    return mask_columns(read_table(spark, root, "contact_changes"),
-                        read_table(spark, root, "masking_rules"), "contact_changes", new_key())
+    Pass a ``key`` to be able to unmask the copy; a fresh one is not kept anywhere.
+    """
+    from tessera.session import scratch_path
+    masked = mask_columns(read_table(spark, root, "contact_changes"),
+                          read_table(spark, root, "masking_rules"), "contact_changes", key or new_key())
+    return replace_path(masked, scratch_path(spark, "masked-contacts"))
 
 
 def query_unmask_contacts(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.dates import month_end, trimester_label, years_between
+from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
 UNKNOWN = "UNKNOWN"
@@ -193,13 +194,13 @@ def read_clean_vehicles(spark: SparkSession, root: str, as_of: str = AS_OF,
 
 
 def query_clean_movements(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned fleet movements."""
-    return read_clean_movements(spark, root)
+    """Cleaned fleet movements, persisted in the shared folder for the marts."""
+    return persist_cleaned(read_clean_movements(spark, root), scratch_path(spark, "clean-movements"))
 
 
 def query_clean_vehicles(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned monthly vehicle register."""
-    return read_clean_vehicles(spark, root)
+    """Cleaned monthly vehicle register, persisted in the shared folder for the marts."""
+    return persist_cleaned(read_clean_vehicles(spark, root), scratch_path(spark, "clean-vehicles"))
 
 
 # Expected-result SQL (DuckDB) for the cleanings; the marts' SQL builds on these.

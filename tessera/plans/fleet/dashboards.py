@@ -22,7 +22,7 @@ from tessera.operators.windows import days_since_previous_many
 from tessera.plans.fleet.cleaning import (
     COMBUSTION, ELECTRIC, REFUEL, SERVICE, TOLL, is_active, newest_register_rows,
     read_clean_movements, read_clean_vehicles)
-from tessera.plans.fleet.marts import fleet_growth, with_previous_activity
+from tessera.plans.fleet.marts import fleet_growth, join_plates, with_previous_activity
 from tessera.sources.tables import read_table
 
 MAINTENANCE = ("SCHEDULED", "NO SCHEDULED", "TIRES")
@@ -184,12 +184,14 @@ def fleet_opex(vehicles: DataFrame, movements: DataFrame) -> DataFrame:
         "days_since_last_tires": F.col("mov_movement_type") == "TIRES"})
     attrs = newest_register_rows(vehicles, ["via_brand", "via_classification", "via_category",
                                             "via_fuel", "via_attribution", "via_city"])
-    df = df.join(attrs, df.mov_plate == attrs.via_plate, "left").drop("via_plate")
+    df = join_plates(df, attrs).drop("via_plate")
     plate_quarter = F.concat_ws("_", F.col("mov_plate"),
                                 F.concat(F.year("mov_movement_date").cast("string"), F.lit("Q"),
                                          F.quarter("mov_movement_date").cast("string")))
     df = df.withColumn("plate_quarter", plate_quarter)
-    km_q = df.groupBy("plate_quarter").agg((F.max("mov_kms") - F.min("mov_kms")).alias("km_in_quarter"))
+    reading = F.when(F.col("mov_kms") != 0, F.col("mov_kms"))
+    km_q = (movements.groupBy(plate_quarter.alias("plate_quarter"))
+            .agg((F.max(reading) - F.min(reading)).alias("km_in_quarter")))
     n_cars = movements.select(F.count_distinct("mov_plate")).scalar()
     df = df.join(km_q, "plate_quarter", "left")
     mtype = F.when(F.col("mov_movement_type") == "MULTA", F.lit("OUTROS CUSTOS")).otherwise(
@@ -239,7 +241,7 @@ def cost_per_km(vehicles: DataFrame, movements: DataFrame, days: int = 365) -> D
     rows = service_fleet(vehicles).join(per_plate, "via_plate", "left")
     done = estimate_km("liters", "via_cc_voltage", "via_gross_weight")
     rows = rows.withColumn("done_kms", done)
-    per_1000 = {f"cost_km_{name}": finite_or(F.col(src) / F.col("done_kms") * 1000)
+    per_1000 = {f"cost_km_{name}": finite_or(safe_ratio(src, "done_kms") * 1000)
                 for name, src in (("maintenance", "_maintenance"), ("abastecimento", "_fuel"),
                                   ("seguros", "_insurance"), ("portagem", "_tolls"),
                                   ("total", "_total"))}
@@ -347,7 +349,9 @@ ELECTRIC_RAW = ("ENERGIA ELÉCTRICA", "PLUG-IN GASOLINA")
 
 def financial_scenarios(vehicles: DataFrame, movements: DataFrame, days: int = 365) -> DataFrame:
     """Per company and expense type, the five-axis grid of cost and capex scenarios."""
-    current = current_active(vehicles)
+    # companies without a mapped name go by their code, vehicles without either together
+    company = F.coalesce("via_company", "via_emp_prop", F.lit(""))
+    current = current_active(vehicles).withColumn("via_company", company)
     start = movements.select(F.date_sub(F.max("mov_movement_date"), days)).scalar()
     recent = (movements.where(F.col("mov_movement_date") >= start)
               .join(current.select("via_plate", "via_company").distinct(),
@@ -372,7 +376,7 @@ def financial_scenarios(vehicles: DataFrame, movements: DataFrame, days: int = 3
             .withColumn("expense_type", F.explode(F.array(*[F.lit(t).cast("string") for t in types])))
             .join(spend, ["via_company", "expense_type"], "left")
             .withColumn("share_in_fleet", F.col("number_cars") / total_cars)
-            .withColumn("eur_km", finite_or(F.coalesce(F.col("_spend"), F.lit(0.0)) / F.col("km_done")))
+            .withColumn("eur_km", finite_or(safe_ratio(F.coalesce(F.col("_spend"), F.lit(0.0)), F.col("km_done"))))
             .withColumn("km_done", F.coalesce(F.col("km_done"), F.lit(0.0)))
             .withColumn("perc_electric", F.coalesce(F.col("perc_electric"), F.lit(0.0))))
     grid = base.withColumn("serv_increase", F.explode(F.array(*[F.lit(v) for v in SERVICE_GROWTH])))
@@ -385,7 +389,7 @@ def financial_scenarios(vehicles: DataFrame, movements: DataFrame, days: int = 3
     eur = F.col("eur_km") * F.col("scenario_ncars") * F.col("scenario_km_per_car")
     eur = F.when(F.col("expense_type") == REFUEL, eur * (1 - F.col("perc_elect") / 200.0)).otherwise(eur)
     return grid.select(
-        F.col("via_company").alias("company"), "number_cars", "share_in_fleet", "km_done",
+        F.nullif("via_company", F.lit("")).alias("company"), "number_cars", "share_in_fleet", "km_done",
         "perc_electric", "expense_type", "eur_km", "serv_increase", "cars_dismissed",
         "cars_purchased", "perc_elect", "price_new_cars", "scenario_ncars", "scenario_km_per_car",
         eur.alias("scenario_eur"),

@@ -34,12 +34,27 @@ def fleet_filters(vehicles: DataFrame) -> DataFrame:
     return newest_register_rows(vehicles, FILTER_COLUMNS)
 
 
+def join_plates(movements: DataFrame, plates: DataFrame, how: str = "left",
+                slots: int = 16) -> DataFrame:
+    """Join movements to one row per plate with every plate's movements dealt to ``slots`` tasks.
+
+    The slot comes from the movement's date and time, and each plate's row is repeated per
+    slot, so a plate with a large share of the movements is not gathered in one task.
+    """
+    when = [c for c in ("mov_movement_date", "mov_movement_time", "mov_total_net_price")
+            if c in movements.columns]
+    dealt = movements.withColumn("_slot", F.pmod(F.hash(*when), F.lit(slots)))
+    copies = plates.withColumn("_plate_slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
+    return dealt.join(copies, (dealt.mov_plate == copies.via_plate)
+                      & (dealt["_slot"] == copies["_plate_slot"]), how).drop("_slot", "_plate_slot")
+
+
 def movement_vehicle_attributes(movements: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Every cleaned movement with fuel, attribution and category of its plate's newest row."""
     attrs = newest_register_rows(vehicles, ["via_fuel", "via_attribution", "via_category"])
     moves = movements.select("mov_plate", "mov_movement_date", "mov_movement_type",
                              "mov_total_net_price")
-    joined = moves.join(attrs, moves.mov_plate == attrs.via_plate, "left")
+    joined = join_plates(moves, attrs)
     return joined.select("mov_plate", "mov_movement_date", "mov_movement_type",
                          "mov_total_net_price", "via_fuel", "via_attribution", "via_category")
 
@@ -293,7 +308,9 @@ def vehicle_details(movements: DataFrame, vehicles: DataFrame) -> DataFrame:
         "acquisition_value", "total_kms")
     moves = movements.select("mov_plate", "mov_movement_date", "mov_total_net_price",
                              "mov_quantity", "mov_movement_type")
-    joined = plates.join(moves, plates.via_plate == moves.mov_plate, "left")
+    idle = plates.join(moves.select("mov_plate").distinct(), F.col("via_plate") == F.col("mov_plate"),
+                       "left_anti")
+    joined = join_plates(moves, plates, "inner").unionByName(idle, allowMissingColumns=True)
     km = F.when(F.col("mov_movement_type") == REFUEL,
                 estimate_km("mov_quantity", "cc_voltage", "gross_weight", fallback=None)
                 ).otherwise(F.lit(0.0))

@@ -117,14 +117,16 @@ def run_ingestion(lines: DataFrame, warehouse: str, audit_path: str,
     The per-file outcomes are computed once and checkpointed (one row per
     file); the lines of passing files are selected with a semi join on them,
     and only the set of target tables with a passing file reaches the driver.
-    The audit rows are appended after the loads (also when none passed).
+    The audit rows are appended after the loads, also when none passed or a load raised;
+    the error is raised again afterwards.
 
     With ``partition`` (such as ``batch=7``) the rows go to that sub-folder of
     each target and of the audit log, replacing only it: incremental runs add
     their files, and re-running the same partition gives the same result.
     """
+    from tessera.operators.quality import NOK
     from tessera.session import cut_lineage
-    run_at = run_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    run_at = run_at or _dt.datetime.now(_dt.timezone.utc)
     audit = cut_lineage(audit_rows(lines, run_at))
     passing = audit.where(F.col("status") == "OK").select("file_name", "tabela")
     tables = {r.tabela for r in passing.select("tabela").distinct().collect()}
@@ -139,11 +141,19 @@ def run_ingestion(lines: DataFrame, warehouse: str, audit_path: str,
     from concurrent.futures import ThreadPoolExecutor
     specs = [spec for spec in REGISTRY.values() if spec.table in tables]
     with ThreadPoolExecutor(max_workers=max(1, min(4, len(specs)))) as pool:
-        list(pool.map(load, specs))
+        runs = {spec.table: pool.submit(load, spec) for spec in specs}
+    failed = {table: error for table, run in runs.items() if (error := run.exception())}
+    if failed:
+        lost = F.col("tabela").isin(*failed)
+        audit = audit.withColumns({
+            "status": F.when(lost, F.lit(NOK)).otherwise(F.col("status")),
+            "msg": F.when(lost, F.lit("load failed")).otherwise(F.col("msg"))})
     if partition:
         replace_path(audit, f"{audit_path.rstrip('/')}/{partition}")
     else:
         append_path(audit, audit_path)
+    for error in failed.values():
+        raise error
     return audit
 
 
@@ -158,7 +168,7 @@ def run_feed_load(lines: DataFrame, spec: FeedSpec, target: str, audit_path: str
     """
     from tessera.operators.quality import NOK
     from tessera.session import cut_lineage
-    run_at = run_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    run_at = run_at or _dt.datetime.now(_dt.timezone.utc)
     mine = lines.where(feed_name("file_name") == spec.feed)
     parsed = parse_feed(mine, spec)
     failures = parsed.where(any_required_null(spec)).count()
@@ -216,29 +226,41 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feed_lines")
 
 
+def load_feed(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
+    """Load one landed feed into a fresh table of the shared folder; the stored rows.
+
+    No rows when a required key is NULL: the gate then leaves the table untouched.
+    """
+    from tessera.session import scratch_path
+    target, lines = scratch_path(spark, spec.table), _lines(spark, root)
+    if run_feed_load(lines, spec, target, scratch_path(spark, "audit-log")):
+        return spark.read.parquet(target)
+    return parse_feed(lines, spec).limit(0)
+
+
 def query_ingest_invoices(spark: SparkSession, root: str) -> DataFrame:
     """Invoice lines a load writes: all parsed lines, or none when a required key is NULL."""
-    return ingest(_lines(spark, root), INVOICES)
+    return load_feed(spark, root, INVOICES)
 
 
 def query_ingest_payments(spark: SparkSession, root: str) -> DataFrame:
     """Payment lines a load writes, behind the required-key gate."""
-    return ingest(_lines(spark, root), PAYMENTS)
+    return load_feed(spark, root, PAYMENTS)
 
 
 def query_ingest_cardholders(spark: SparkSession, root: str) -> DataFrame:
     """Card-holder lines a load writes, behind the required-key gate."""
-    return ingest(_lines(spark, root), REGISTRY["feed_cardholders.txt"])
+    return load_feed(spark, root, REGISTRY["feed_cardholders.txt"])
 
 
 def query_ingest_insurance(spark: SparkSession, root: str) -> DataFrame:
     """Insurance-ticket lines a load writes, behind the required-key gate."""
-    return ingest(_lines(spark, root), REGISTRY["feed_insurance.txt"])
+    return load_feed(spark, root, REGISTRY["feed_insurance.txt"])
 
 
 def query_ingest_loans(spark: SparkSession, root: str) -> DataFrame:
     """Loan lines a load writes, behind the required-key gate."""
-    return ingest(_lines(spark, root), REGISTRY["feed_loans.txt"])
+    return load_feed(spark, root, REGISTRY["feed_loans.txt"])
 
 
 def cardholder_duplicate_keys(lines: DataFrame) -> DataFrame:

@@ -202,8 +202,9 @@ def posting_required_fields(postings: DataFrame) -> DataFrame:
 # Jobs over a data folder ``root`` holding the ``postings`` table.
 
 def query_valid_movements(spark: SparkSession, root: str) -> DataFrame:
-    """Valid movements of the latest load (contract-level netting)."""
-    return valid_movements(read_table(spark, root, "postings"))
+    """Valid movements of the latest load, stored as a table of the shared folder."""
+    from tessera.session import scratch_path
+    return run_valid_movements(spark, root, scratch_path(spark, "valid-movements"))
 
 
 def query_valid_movements_account_match(spark: SparkSession, root: str) -> DataFrame:
@@ -213,7 +214,7 @@ def query_valid_movements_account_match(spark: SparkSession, root: str) -> DataF
 
 def query_ledger_account_balances(spark: SparkSession, root: str) -> DataFrame:
     """Per-account balance over the valid movements of the latest load."""
-    return ledger_account_balances(query_valid_movements(spark, root))
+    return ledger_account_balances(run_valid_movements(spark, root))
 
 
 def query_policy_load_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -37,11 +37,17 @@ def account_chart_validation(chart: DataFrame, centres: DataFrame) -> DataFrame:
     return combine(account_chart_checks(chart, centres))
 
 
+def store_offenders(chart: DataFrame, centres: DataFrame, folder: str) -> None:
+    """Write the offending rows of every check to a dataset of its own, ``folder/check=<n>``."""
+    for number, check in enumerate(account_chart_checks(chart, centres), 1):
+        check.offenders.write.parquet(f"{folder}/check={number}")
+
+
 def run_account_validation(chart: DataFrame, centres: DataFrame, history_path: str,
                            run_at: _dt.datetime | None = None) -> DataFrame:
     """Validate the chart and append one history row per check to ``history_path``."""
     spark = chart.sparkSession
-    run_at = run_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    run_at = run_at or _dt.datetime.now(_dt.timezone.utc)
     history = spark.read.parquet(history_path) if path_exists(spark, history_path) else None
     rows = validation_history_rows(account_chart_validation(chart, centres), DATASET, run_at,
                                    history)
@@ -76,9 +82,15 @@ def run_load_date_check(spark: SparkSession, root: str, status_path: str,
 
 
 def query_account_chart_validation(spark: SparkSession, root: str) -> DataFrame:
-    """The four account-chart checks, one report row each."""
-    return account_chart_validation(read_table(spark, root, "account_chart"),
-                                    read_table(spark, root, "cost_centres"))
+    """The four account-chart checks, one report row each.
+
+    Offending rows and the validation history are stored in the shared folder.
+    """
+    from tessera.session import scratch_path
+    chart, centres = read_table(spark, root, "account_chart"), read_table(spark, root, "cost_centres")
+    store_offenders(chart, centres, scratch_path(spark, "chart-offenders"))
+    run_account_validation(chart, centres, scratch_path(spark, "validation-history"))
+    return account_chart_validation(chart, centres)
 
 
 def query_validation_history(spark: SparkSession, root: str) -> DataFrame:

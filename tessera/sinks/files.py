@@ -122,6 +122,7 @@ def write_single_csv(df: DataFrame, folder: str | None, name: str | None,
         "header": "true", "sep": sep, "encoding": "UTF-8", "quote": '"',
         "escape": '"', "nullValue": "", "emptyValue": '""',
         "quoteAll": "false", "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     })
     return DONE
 

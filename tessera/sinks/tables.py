@@ -39,7 +39,7 @@ def append_table(df: DataFrame, name: str, fmt: str = "parquet",
         df = df.select(*[
             (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in target.fields])
-        df.write.mode("append").format(fmt).saveAsTable(name)
+        df.write.insertInto(name)
         return
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:

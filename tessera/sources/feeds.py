@@ -76,7 +76,7 @@ def feed_name(file_name: Column | str = "file_name") -> Column:
 def clean_line(line: Column | str = "line") -> Column:
     """The line without one trailing carriage return."""
     col = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(col, "\r$", "")
+    return F.regexp_replace(col, r"\r\z", "")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

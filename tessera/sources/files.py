@@ -55,6 +55,8 @@ def read_locale_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """Files under ``root`` whose names match ``pattern``, letters in either case."""
+    pattern = re.sub("[A-Za-z]", lambda m: f"[{m[0].lower()}{m[0].upper()}]", pattern)
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", pattern).load(root))
     return files
@@ -122,8 +124,14 @@ def _workbook_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def read_excel_cells(spark: SparkSession, root: str) -> DataFrame:
-    """(file_path, row_no, cells) of the first sheet of every ``.xlsx`` under ``root``."""
-    files = _list_files(spark, root, "*.xlsx")
+    """(file_path, row_no, cells) of the first sheet of every workbook under ``root``.
+
+    Reads ``.xlsx`` and ``.xlsm``; raises on workbooks of other types instead of skipping them.
+    """
+    other = _list_files(spark, root, "*.{xls,xlsb,ods}").select("path").first()
+    if other:
+        raise ValueError(f"unsupported workbook type: {other.path}")
+    files = _list_files(spark, root, "*.xls{x,m}")
     if files.select("path").isEmpty():
         raise FileNotFoundError(f"no workbook under {root}")
     return files.select("path", "content").mapInPandas(_workbook_rows, CELLS_SCHEMA)
@@ -202,33 +210,42 @@ def detect_charset(content: bytes) -> str:
 def _charsets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         yield pd.DataFrame({"path": batch["path"],
-                            "charset": [detect_charset(bytes(c)) for c in batch["content"]]})
+                            "charset": [detect_charset(bytes(c)) for c in batch["content"]],
+                            "header": [_first_line(bytes(c)) for c in batch["content"]]})
+
+
+def _first_line(content: bytes) -> str:
+    """The header line of a delimited file, decoded, without a byte-order mark."""
+    text = content[:1 << 16].decode(detect_charset(content).replace("UTF-8", "utf-8-sig"), "replace")
+    return text.split("\n", 1)[0].rstrip("\r")
 
 
 def file_charsets(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """(path, charset) of every file under ``root``, detected on the executors."""
+    """(path, charset, header line) of every file under ``root``, detected on the executors."""
     files = _list_files(spark, root, pattern)
-    return files.select("path", "content").mapInPandas(_charsets, "path string, charset string")
+    return files.select("path", "content").mapInPandas(
+        _charsets, "path string, charset string, header string")
 
 
 def read_csv_any_encoding(spark: SparkSession, root: str, sep: str = ";", pattern: str = "*.csv",
                           override: dict[str, str] | None = None) -> DataFrame:
     """Read every delimited file under ``root`` with its own charset, stacked by column name.
 
-    Only the (path, charset) list reaches the driver, one row per file; the
-    files are then read by Spark's CSV reader, one read per charset.
+    Only the (path, charset, header) list reaches the driver, one row per file; the
+    files are then read by Spark's CSV reader, one read per charset and header, because one
+    read takes all its columns from the first file.
     ``override`` maps a path to a charset when detection must be corrected.
     """
-    groups: dict[str, list[str]] = {}
+    groups: dict[tuple[str, str], list[str]] = {}
     for row in file_charsets(spark, root, pattern).collect():
         charset = (override or {}).get(row.path, row.charset)
-        groups.setdefault(charset, []).append(row.path)
+        groups.setdefault((charset, row.header), []).append(row.path)
     if not groups:
         raise FileNotFoundError(f"no file under {root}")
-    if "windows-1252" in groups:
+    if any(charset == "windows-1252" for charset, _ in groups):
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     parts = []
-    for charset, paths in sorted(groups.items()):
+    for (charset, _), paths in sorted(groups.items()):
         part = (spark.read.option("sep", sep).option("header", "true").option("encoding", charset)
                 .option("multiLine", "true" if charset.startswith("UTF-16") else "false")
                 .csv(paths).withColumn("source_file", F.col("_metadata.file_path"))

@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def bounds_query(table_or_query: str, column: str) -> str:
+    """Subquery for the least and greatest ``column`` of a table or a ``(SELECT ...) alias``."""
+    return f"(SELECT min({column}) AS lo, max({column}) AS hi FROM {table_or_query}) bounds"
+
+
 def read_jdbc(spark: SparkSession, url: str, table_or_query: str,
               partition_column: str | None = None, num_partitions: int = 8,
               properties: dict[str, str] | None = None) -> DataFrame:
@@ -17,9 +22,8 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str,
     props = dict(properties or {})
     if not partition_column:
         return spark.read.jdbc(url, table_or_query, properties=props)
-    bounds = spark.read.jdbc(
-        url, f"(SELECT min({partition_column}) AS lo, max({partition_column}) AS hi "
-             f"FROM {table_or_query} b) bounds", properties=props).first()
+    bounds = spark.read.jdbc(url, bounds_query(table_or_query, partition_column),
+                             properties=props).first()
     if bounds is None or bounds["lo"] is None:
         return spark.read.jdbc(url, table_or_query, properties=props)
     return spark.read.jdbc(url, table_or_query, column=partition_column, lowerBound=bounds["lo"],

@@ -88,7 +88,7 @@ def payload_fields(events: DataFrame) -> DataFrame:
 def edits_per_user(kept: DataFrame) -> DataFrame:
     """Edits and bytes added per (user, server); works on batch and streaming input."""
     v = payload("data")
-    delta = member(v, "$.length.new", "integer") - member(v, "$.length.old", "integer")
+    delta = member(v, "$.length.new", "number") - member(v, "$.length.old", "number")
     keyed = kept.select(member(v, "$.user", "string").alias("user"),
                         member(v, "$.server_name", "string").alias("server_name"),
                         delta.alias("_delta"))
