@@ -32,8 +32,8 @@ from tessera.sources.tables import read_table
 SPARE = 2
 #: Segments gathered in a task before repeated ones are merged.
 MERGED_SEGMENTS = 2_000_000
-#: Sets of one neighbourhood that are compared in one task.
-BLOCK_SETS = 2_000
+#: Elements of the sets of one neighbourhood in each of the two blocks that a task compares.
+BLOCK_ELEMENTS = 2_500_000
 #: Bytes that queries use at once on their walk through a prefix tree.
 WALK_BYTES = 32 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -257,11 +257,12 @@ def _count_members(elements: np.ndarray, length: np.ndarray, member: np.ndarray)
     out = np.zeros((len(length), member.shape[1]), np.float32)
     segment = np.repeat(np.arange(len(length)), length)
     if len(elements) * 50 > len(length) * len(member):
-        for a in range(0, len(member), 4096):
-            inside = (elements >= a) & (elements < a + 4096)
-            table = np.zeros((len(length), min(4096, len(member) - a)), np.float32)
+        width = max(64, WALK_BYTES // 4 // len(length))
+        for a in range(0, len(member), width):
+            inside = (elements >= a) & (elements < a + width)
+            table = np.zeros((len(length), min(width, len(member) - a)), np.float32)
             table[segment[inside], elements[inside] - a] = 1
-            out += table @ member[a:a + 4096]
+            out += table @ member[a:a + width]
     elif len(elements):
         filled = length > 0
         starts = (np.cumsum(length) - length)[filled]
@@ -350,8 +351,9 @@ def similar_components(docs: DataFrame, size: int = 4, percent: int = 85) -> Dat
     areas = connected_components(near).withColumnsRenamed({"node": "class", "root": "area"})
 
     # One text per class goes to its neighbourhood; large ones are split into pairs of blocks.
-    texts = rows.groupBy("class").agg(F.min("key").alias("key")).join(areas, "class")
-    blocks = areas.groupBy("area").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    texts = (rows.groupBy("class").agg(F.min("key").alias("key"), F.max("n_shingles").alias("n"))
+             .join(areas, "class"))
+    blocks = texts.groupBy("area").agg(F.ceil(F.sum("n") / BLOCK_ELEMENTS).alias("blocks"))
     texts = (texts.join(blocks, "area")
              .withColumn("block", F.expr("pmod(xxhash64(class), blocks)"))
              .withColumnRenamed("key", "text_key"))

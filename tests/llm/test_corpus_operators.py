@@ -134,7 +134,7 @@ def test_links_in_blocks_connect_the_same(spark, monkeypatch):
     docs = spark.createDataFrame([(i, edited(base, i, i % 9)) for i in range(60)], "doc_id long, text string")
     find = lambda: sorted(map(tuple, jaccard.similar_components(docs).select("doc_id", "component_id").collect()))
     whole = find()
-    monkeypatch.setattr(jaccard, "BLOCK_SETS", 7)
+    monkeypatch.setattr(jaccard, "BLOCK_ELEMENTS", 1000)
     assert find() == whole
 
 
