@@ -28,8 +28,6 @@ from tessera.llm.words import (RangeHasher, TextBlock, mix, shingle_hashes, sign
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
-#: Segments beyond those that can differ, so that an agreeing one is rarely empty.
-SPARE = 2
 #: Segments gathered in a task before repeated ones are merged.
 MERGED_SEGMENTS = 2_000_000
 #: Elements of the sets of one neighbourhood in each of the two blocks that a task compares.
@@ -71,11 +69,17 @@ class Segments:
 
     Sizes fall into ranges so wide that similar sets are in the same or the next range.  A
     set is cut for its own range and for the next.
+
+    There are ``spare`` more segments than needed, and every set leaves out as many of its
+    smallest, empty ones first.  Of the segments on which two similar sets agree, more than
+    ``spare``, the largest is then left out by neither.  So sets do not meet for a single
+    common element.
     """
 
     percent: int
     lowest: np.ndarray
     count: np.ndarray
+    spare: np.ndarray
 
     @classmethod
     def of(cls, percent: int, largest: int = 1 << 32) -> Segments:
@@ -84,7 +88,8 @@ class Segments:
             lowest.append(max(lowest[-1] + 1, (lowest[-1] - 1) * 100 // percent + 1))
         edges = np.array(lowest, np.int64)
         differ = (100 - percent) * 2 * (edges[1:] - 1) // (100 + percent)
-        return cls(percent, edges[:-1], np.where(differ > 0, differ + 1 + SPARE, 0))
+        spare = 1 + (differ + 1) // 3
+        return cls(percent, edges[:-1], np.where(differ > 0, differ + 1 + spare, 0), spare)
 
     def cut(self, sets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the segments of every set, and the number of the set."""
@@ -92,7 +97,8 @@ class Segments:
         found = []
         for step in (0, 1):
             scheme = np.searchsorted(self.lowest, size, "right") - 1 + step
-            count = np.where(size > 0, self.count[np.minimum(scheme, len(self.count) - 1)], 0)
+            scheme = np.minimum(scheme, len(self.count) - 1)
+            count, spare = np.where(size > 0, self.count[scheme], 0), self.spare[scheme]
             doc = np.repeat(np.arange(len(size)), size)
             used = count[doc] > 0
             values, doc = sets[used], doc[used]
@@ -100,14 +106,21 @@ class Segments:
             first = np.flatnonzero(np.concatenate(
                 ([True], (doc[1:] != doc[:-1]) | (part[1:] != part[:-1])))) if len(doc) else doc
             sums = np.add.reduceat(mix(values), first) if len(first) else values[:0]
-            owner, part = doc[first], part[first]
-            # Sets with many empty segments may agree with others on those alone.
-            bare = np.flatnonzero(count - np.bincount(owner, minlength=len(size)) > SPARE)
-            for i in bare.tolist():
-                missing = np.setdiff1d(np.arange(count[i]), part[owner == i].astype(np.int64))
-                owner = np.append(owner, np.full(len(missing), i))
-                part = np.append(part, missing.astype(np.uint64))
-                sums = np.append(sums, np.zeros(len(missing), np.uint64))
+            owner, part, length = doc[first], part[first], np.diff(np.append(first, len(doc)))
+            order = np.lexsort((part, length, owner))
+            sums, owner, part = sums[order], owner[order], part[order]
+            filled = np.bincount(owner, minlength=len(size))
+            rank = np.arange(len(owner)) - (np.cumsum(filled) - filled)[owner]
+            kept = rank >= (spare - (count - filled))[owner]
+            bare = np.flatnonzero(count - filled > spare)
+            missing = [np.setdiff1d(np.arange(count[i]), part[owner == i].astype(np.int64))[spare[i]:]
+                       for i in bare.tolist()]
+            sums, owner, part = sums[kept], owner[kept], part[kept]
+            if missing:  # empty segments beyond the spare ones count like others
+                empty = np.concatenate(missing)
+                owner = np.append(owner, np.repeat(bare, [len(m) for m in missing]))
+                part = np.append(part, empty.astype(np.uint64))
+                sums = np.append(sums, np.zeros(len(empty), np.uint64))
             place = part * np.uint64(0x100000) + scheme[owner].astype(np.uint64)
             found.append((mix(sums + mix(place + _ODD)), owner))
         return tuple(np.concatenate(column) for column in zip(*found))
