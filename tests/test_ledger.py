@@ -72,7 +72,7 @@ def test_sample_larger_than_table_returns_all(spark, sf_small):
 
 
 def test_latest_load_reaches_the_scan(spark, sf_mid):
-    plan = plan_text(ledger.query_valid_movements(spark, sf_mid))
+    plan = plan_text(ledger.run_valid_movements(spark, sf_mid))
     assert "EqualTo(dat_ref_carga,2019-12-31)" in plan or "In(dat_ref_carga" in plan
     assert "BatchEvalPython" not in plan
 
@@ -104,7 +104,7 @@ def test_partitioned_ledger_prunes_to_latest_load(spark, sf_mid, tmp_folder):
     postings = spark.read.parquet(f"{sf_mid}/postings.parquet")
     root = os.path.join(tmp_folder, "warehouse")
     postings.write.partitionBy("dat_ref_carga").parquet(os.path.join(root, "postings.parquet"))
-    stored = ledger.query_valid_movements(spark, root)
+    stored = ledger.run_valid_movements(spark, root)
     plan = plan_text(stored)
     assert "PartitionFilters: [isnotnull(dat_ref_carga" in plan and "2019-12-31" in plan
     expected = ledger.query_valid_movements(spark, sf_mid).select(*stored.columns)
