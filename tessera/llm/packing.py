@@ -14,6 +14,7 @@ table gives no pieces.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -36,6 +37,8 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "sequence_id long, offset long")
 #: Words whose token ids one task remembers; the memory is emptied when it is full.
 WORD_MEMORY = 1_000_000
+#: Words of plain letters that are encoded as one text.
+JOINED_WORDS = 100
 #: Partitions whose open windows are packed together at the end.
 MERGED_PARTITIONS = 64
 
@@ -49,6 +52,11 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -56,17 +64,39 @@ class WordTokenizer:
         self.pool = np.zeros(1 << 16, np.uint32)
         self.bounds = np.zeros(1 << 16, np.int64)
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        codes = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        n = len(self.known)
-        ends = self.bounds[n] + np.cumsum(np.fromiter(map(len, codes), np.int64, len(codes)))
+    def _codes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after the other, and how many each text has."""
+        codes = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return (np.fromiter(chain.from_iterable(codes), np.uint32),
+                np.fromiter(map(len, codes), np.int64, len(codes)))
+
+    def _learn(self, words: dict[int, str]) -> None:
+        """Encode and remember words by their hashes.
+
+        Words of plain letters are encoded many at a time, as each of them ends with the
+        only one of its ids that ends a word.
+        """
+        joined = self.ends_word.any()
+        letters = {h: w for h, w in words.items() if joined and w.isascii() and w.isalpha()}
+        others = {h: w for h, w in words.items() if h not in letters}
+        if letters:
+            texts = list(letters.values())
+            ids, _ = self._codes([" ".join(texts[i:i + JOINED_WORDS])
+                                  for i in range(0, len(texts), JOINED_WORDS)])
+            self._remember(letters, ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1))
+        if others:
+            self._remember(others, *self._codes(list(others.values())))
+
+    def _remember(self, words: dict[int, str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        n, m = len(self.known), len(words)
+        ends = self.bounds[n] + np.cumsum(sizes)
         while ends[-1] > len(self.pool):
             self.pool = np.concatenate((self.pool, np.zeros_like(self.pool)))
-        while n + len(codes) + 1 > len(self.bounds):
+        while n + m + 1 > len(self.bounds):
             self.bounds = np.concatenate((self.bounds, np.zeros_like(self.bounds)))
-        self.pool[self.bounds[n]:ends[-1]] = np.fromiter(chain.from_iterable(codes), np.uint32)
-        self.bounds[n + 1:n + 1 + len(codes)] = ends
-        self.known.update(zip(hashes, range(n, n + len(codes))))
+        self.pool[self.bounds[n]:ends[-1]] = ids
+        self.bounds[n + 1:n + 1 + m] = ends
+        self.known.update(zip(words, range(n, n + m)))
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block of texts, and the bounds of each text among them."""
@@ -88,9 +118,8 @@ class WordTokenizer:
         if new:
             raw = block.data.tobytes()
             at = example[new]
-            self._learn([distinct[i] for i in new],
-                        [raw[s:e].decode("utf-8", "replace")
-                         for s, e in zip(start[at].tolist(), end[at].tolist())])
+            self._learn({distinct[i]: raw[s:e].decode("utf-8", "replace")
+                         for i, s, e in zip(new, start[at].tolist(), end[at].tolist())})
         slot = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[which]
         begin, size = self.bounds[slot], self.bounds[slot + 1] - self.bounds[slot]
         ends = np.cumsum(size)
@@ -100,7 +129,11 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def word_tokenizer(definition: str) -> WordTokenizer:
-    """The tokenizer of this process; later tasks of a Python worker know its words already."""
+    """The tokenizer of this process; later tasks of a Python worker know its words already.
+
+    Tasks already use all cores, so the tokenizer starts no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokenizer(definition)
 
 
