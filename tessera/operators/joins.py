@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.fuzzy import code_points, masks_of_points, score_of_points
@@ -33,7 +33,7 @@ def fuzzy_best_match(targets: DataFrame, candidates: DataFrame, target_col: str,
     equal blocking keys are compared (an equi-join, never a cross product), so
     the work is the sum over blocks of distinct spellings squared.  The
     character masks of the bit-parallel LCS are computed once per distinct
-    spelling, before the join, so each pair costs one pass over one string.
+    spelling, before the join, so each pair is scored once, in one pass over one string.
     """
     if not block_on:
         raise ValueError("fuzzy matching needs at least one blocking key")
@@ -42,9 +42,8 @@ def fuzzy_best_match(targets: DataFrame, candidates: DataFrame, target_col: str,
     c = (candidates.select(*block_on, F.col(candidate_col).alias("candidate")).distinct()
          .withColumn("_pc", code_points("candidate")).withColumn("_mc", masks_of_points(F.col("_pc"))))
     pairs = t.join(c, list(block_on))
-    scored = pairs.withColumn("score", score_of_points(F.col("_pt"), F.col("_pc"),
-                                                       F.col("_mt"), F.col("_mc")))
-    best = scored.groupBy(*block_on, "target").agg(F.max("score").alias("_best"))
-    return (scored.drop("_pt", "_mt", "_pc", "_mc").join(best, [*block_on, "target"])
-            .where(F.col("score") == F.col("_best"))
+    score = score_of_points(F.col("_pt"), F.col("_pc"), F.col("_mt"), F.col("_mc"))
+    scored = pairs.select(*block_on, "target", "candidate", score.alias("score"))
+    best = F.max("score").over(Window.partitionBy(*block_on, "target"))
+    return (scored.withColumn("_best", best).where(F.col("score") == F.col("_best"))
             .select(*block_on, "target", "candidate", "score"))

@@ -16,6 +16,7 @@ logs or stored data.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -82,7 +83,11 @@ def _as_text(df: DataFrame, c: str) -> Column:
 
 def mask_columns(df: DataFrame, rules: DataFrame, table: str, key: bytes) -> DataFrame:
     """Encrypt the flagged columns (as text) with AES-GCM; NULL stays NULL."""
-    cols = flagged_columns(df, rules, table)
+    return encrypt_columns(df, flagged_columns(df, rules, table), key)
+
+
+def encrypt_columns(df: DataFrame, cols: list[str], key: bytes) -> DataFrame:
+    """Encrypt ``cols`` (as text) with AES-GCM; NULL stays NULL."""
     k = _key_column(df.sparkSession, key)
     enc = {c: F.base64(F.aes_encrypt(_as_text(df, c), k, F.lit("GCM"))) for c in cols}
     return df.withColumns(enc) if enc else df
@@ -96,6 +101,33 @@ def unmask_columns(df: DataFrame, rules: DataFrame, table: str, key: bytes) -> D
     return df.withColumns(dec) if dec else df
 
 
+def mask_registered_tables(rules: DataFrame, tables: Mapping[str, DataFrame], target: str,
+                           key: bytes) -> DataFrame:
+    """Write a masked copy ``target/<table>`` of every table with flagged columns; report per column.
+
+    The report has ``tabela_de_origem, coluna_de_origem, status, n_rows, n_masked``: ``MASKED``,
+    ``NO COLUMN`` or ``NO TABLE``.  Only the registry's flagged rules and one row of counts per
+    table reach the driver.
+    """
+    flagged = (rules.where(F.col("campo_mascarado") == "SIM")
+               .select("tabela_de_origem", "coluna_de_origem").distinct().collect())
+    report = []
+    for table in sorted({r.tabela_de_origem for r in flagged}):
+        wanted = sorted(r.coluna_de_origem for r in flagged if r.tabela_de_origem == table)
+        if table not in tables:
+            report += [(table, c, "NO TABLE", None, None) for c in wanted]
+            continue
+        df = tables[table]
+        cols = [c for c in wanted if c in df.columns]
+        if cols:
+            df = replace_path(encrypt_columns(df, cols, key), f"{target.rstrip('/')}/{table}")
+        n_rows, *n_masked = df.agg(F.count("*"), *[F.count(F.col(f"`{c}`")) for c in cols]).first()
+        masked = dict(zip(cols, n_masked))
+        report += [(table, c, "MASKED" if c in masked else "NO COLUMN", n_rows, masked.get(c)) for c in wanted]
+    return rules.sparkSession.createDataFrame(
+        report, "tabela_de_origem string, coluna_de_origem string, status string, n_rows long, n_masked long")
+
+
 def new_key() -> bytes:
     """A fresh random 256-bit key."""
     return os.urandom(32)
@@ -128,6 +160,22 @@ def query_unmask_contacts(spark: SparkSession, root: str) -> DataFrame:
     return unmask_columns(stored, rules, "contact_changes", key)
 
 
+#: Tables that may hold personal data.
+MASKABLE = ("contact_changes", "postings", "staff_roster", "fleet_movements", "vehicle_snapshots",
+            "access_lines", "bot_events")
+
+
+def query_mask_registered_tables(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
+    """Mask every flagged table into a fresh folder; what was encrypted and what could not be.
+
+    Pass a ``key`` to be able to unmask the copies; a fresh one is not kept anywhere.
+    """
+    from tessera.session import scratch_path
+    tables = {name: read_table(spark, root, name) for name in MASKABLE}
+    return mask_registered_tables(read_table(spark, root, "masking_rules"), tables,
+                                  scratch_path(spark, "masked"), key or new_key())
+
+
 # Expected-result SQL (DuckDB) -------------------------------------------------------
 
 CONTACT_HISTORY_SQL = """

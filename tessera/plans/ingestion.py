@@ -14,6 +14,7 @@ with a passing file reaches the driver.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,17 +23,16 @@ from tessera.functions.dates import local_time
 from tessera.operators.sets import ragged_union
 from tessera.sinks.files import append_path, replace_path
 from tessera.sources.feeds import (
-    INVOICES, PAYMENTS, REGISTRY, FeedSpec, any_required_null, clean_line, feed_name, gated,
-    parse_feed, parse_fields)
+    INVOICES, PAYMENTS, REGISTRY, FeedSpec, any_required_null, clean_line, convert, data_lines,
+    feed_name, gated, parse_feed, parse_fields)
 from tessera.sources.tables import read_table
 
 PROCESS = "ingest_feed"
 
 
-def registry_target(feed: Column) -> Column:
-    """The target table a feed name selects, NULL when unregistered."""
-    mapping = F.create_map(*[F.lit(x) for s in REGISTRY.values() for x in (s.feed, s.table)])
-    return F.try_element_at(mapping, feed)
+def registry_target(registry: Mapping[str, FeedSpec] = REGISTRY) -> Column:
+    """The target table that a landed file's name selects, NULL when unregistered."""
+    return F.coalesce(*[F.when(s.selects(), s.table) for s in registry.values()])
 
 
 def feed_file_inventory(lines: DataFrame) -> DataFrame:
@@ -43,48 +43,47 @@ def feed_file_inventory(lines: DataFrame) -> DataFrame:
             .agg(F.count_if(body & (text != "")).alias("n_data_lines"),
                  F.count_if(body & (text == "")).alias("n_empty_lines"))
             .select("file_name", feed_name("file_name").alias("feed"),
-                    registry_target(feed_name("file_name")).alias("target"),
+                    registry_target().alias("target"),
                     "n_data_lines", "n_empty_lines"))
 
 
-def _per_file_counts(lines: DataFrame) -> DataFrame:
+def _per_file_counts(lines: DataFrame, registry: Mapping[str, FeedSpec]) -> DataFrame:
     """One row per landed file with, per feed layout, the NULL count of each required key."""
     text = clean_line("line")
     is_data = (F.col("line_no") > 1) & (text != "")
-    feed = feed_name("file_name")
     aggs = [F.count_if(is_data).alias("_n_lines")]
-    for spec in REGISTRY.values():
+    for spec in registry.values():
         by_name = dict(zip(spec.columns, parse_fields(text, spec)))
         for key in spec.required:
             null_key = by_name[key].isNull()
-            aggs.append(F.count_if(is_data & (feed == spec.feed) & null_key)
+            aggs.append(F.count_if(is_data & spec.selects() & null_key)
                         .alias(f"{spec.feed}|{key}"))
     return lines.groupBy("file_name").agg(*aggs)
 
 
-def feed_null_gate(lines: DataFrame) -> DataFrame:
+def feed_null_gate(lines: DataFrame, registry: Mapping[str, FeedSpec] = REGISTRY) -> DataFrame:
     """Per registered landed file and required key: NULL count after conversion, OK/NOK."""
-    counts = _per_file_counts(lines)
+    counts = _per_file_counts(lines, registry)
     rows = []
-    for spec in REGISTRY.values():
+    for spec in registry.values():
         for key in spec.required:
-            rows.append(F.struct(F.lit(spec.feed).alias("_feed"), F.lit(key).alias("column_name"),
+            rows.append(F.struct(spec.selects().alias("_mine"), F.lit(key).alias("column_name"),
                                  F.col(f"`{spec.feed}|{key}`").alias("n_null")))
     exploded = counts.select("file_name", F.inline(F.array(*rows)))
-    return (exploded.where(feed_name("file_name") == F.col("_feed"))
+    return (exploded.where("_mine")
             .select("file_name", "column_name", F.col("n_null").cast("bigint"),
                     F.when(F.col("n_null") == 0, "OK").otherwise("NOK").alias("status")))
 
 
-def file_status(lines: DataFrame) -> DataFrame:
+def file_status(lines: DataFrame, registry: Mapping[str, FeedSpec] = REGISTRY) -> DataFrame:
     """Per landed file: target table, OK/NOK and a message (the audit outcome)."""
-    gate = feed_null_gate(lines)
+    gate = feed_null_gate(lines, registry)
     failures = gate.groupBy("file_name").agg(
         F.sum("n_null").alias("_nulls"),
         F.concat_ws(", ", F.sort_array(F.collect_list(
             F.when(F.col("n_null") > 0, F.col("column_name"))))).alias("_keys"))
     files = lines.select("file_name").distinct()
-    target = registry_target(feed_name("file_name"))
+    target = registry_target(registry)
     joined = files.join(failures, "file_name", "left")
     status = (F.when(target.isNull(), F.lit("NOK"))
               .when(F.col("_nulls") > 0, F.lit("NOK")).otherwise(F.lit("OK")))
@@ -101,18 +100,20 @@ def local_now(run_at: _dt.datetime | None = None) -> Column:
     return local_time(ts)
 
 
-def audit_rows(lines: DataFrame, run_at: _dt.datetime | None = None) -> DataFrame:
+def audit_rows(lines: DataFrame, run_at: _dt.datetime | None = None,
+               registry: Mapping[str, FeedSpec] = REGISTRY) -> DataFrame:
     """Audit-log rows of an ingestion run over ``lines``, one per landed file."""
-    return file_status(lines).select(
+    return file_status(lines, registry).select(
         local_now(run_at).alias("data_processamento"), F.lit(PROCESS).alias("processo"),
         "file_name", "tabela", "status", "msg")
 
 
 def run_ingestion(lines: DataFrame, warehouse: str, audit_path: str,
-                  run_at: _dt.datetime | None = None, partition: str | None = None) -> DataFrame:
+                  run_at: _dt.datetime | None = None, partition: str | None = None,
+                  registry: Mapping[str, FeedSpec] = REGISTRY) -> DataFrame:
     """Load every landed file whose gate passes into ``warehouse/<table>``; audit every file.
 
-    Files are independent: a file whose gate fails is not loaded and does not
+    ``registry`` says which files are feeds, by name.  Files are independent: a file whose gate fails is not loaded and does not
     stop the others.  A target whose feed has no passing file is untouched.
     The per-file outcomes are computed once and checkpointed (one row per
     file); the lines of passing files are selected with a semi join on them,
@@ -127,7 +128,7 @@ def run_ingestion(lines: DataFrame, warehouse: str, audit_path: str,
     from tessera.operators.quality import NOK
     from tessera.session import cut_lineage
     run_at = run_at or _dt.datetime.now(_dt.timezone.utc)
-    audit = cut_lineage(audit_rows(lines, run_at))
+    audit = cut_lineage(audit_rows(lines, run_at, registry))
     passing = audit.where(F.col("status") == "OK").select("file_name", "tabela")
     tables = {r.tabela for r in passing.select("tabela").distinct().collect()}
 
@@ -139,7 +140,7 @@ def run_ingestion(lines: DataFrame, warehouse: str, audit_path: str,
 
     # the targets are independent: write them concurrently (Spark runs jobs from several threads)
     from concurrent.futures import ThreadPoolExecutor
-    specs = [spec for spec in REGISTRY.values() if spec.table in tables]
+    specs = [spec for spec in registry.values() if spec.table in tables]
     with ThreadPoolExecutor(max_workers=max(1, min(4, len(specs)))) as pool:
         runs = {spec.table: pool.submit(load, spec) for spec in specs}
     failed = {table: error for table, run in runs.items() if (error := run.exception())}
@@ -169,10 +170,10 @@ def run_feed_load(lines: DataFrame, spec: FeedSpec, target: str, audit_path: str
     from tessera.operators.quality import NOK
     from tessera.session import cut_lineage
     run_at = run_at or _dt.datetime.now(_dt.timezone.utc)
-    mine = lines.where(feed_name("file_name") == spec.feed)
+    mine = lines.where(spec.selects())
     parsed = parse_feed(mine, spec)
     failures = parsed.where(any_required_null(spec)).count()
-    audit = cut_lineage(audit_rows(mine, run_at))
+    audit = cut_lineage(audit_rows(mine, run_at, {spec.feed: spec}))
     if failures == 0:
         replace_path(parsed, target)
     else:
@@ -220,6 +221,54 @@ def payments_without_invoice(invoices: DataFrame, payments: DataFrame) -> DataFr
     return per_code.join(known.distinct(), "cod_fatura_ccred_so", "left_anti")
 
 
+def conversion_errors(lines: DataFrame, registry: Mapping[str, FeedSpec] = REGISTRY) -> DataFrame:
+    """Landed values that their declared type cannot hold: (file_name, line_no, column_name, value).
+
+    Every line is split once; only the fields that fail become rows.
+    """
+    def failures(spec: FeedSpec) -> Column:
+        parts = F.split(F.col("_text"), ";", -1)
+        checks = []
+        for i, field in enumerate(spec.fields):
+            value = F.get(parts, i)
+            if field.kind != "text":
+                checks.append(F.when((value != "") & convert(value, field).isNull(), F.struct(
+                    F.lit(field.name.lower()).alias("column_name"), value.alias("value"))))
+        return F.array_compact(F.array(*checks))
+
+    failed = F.coalesce(*[F.when(spec.selects(), failures(spec)) for spec in registry.values()])
+    return data_lines(lines).select("file_name", "line_no", F.inline(failed))
+
+
+def customer_credit_position(lines: DataFrame) -> DataFrame:
+    """Per customer of the card, invoice, payment or loan feeds: what they hold, owe and have paid.
+
+    The feeds are stacked and combined by customer in one grouping with partial sums.
+    Insurance tickets carry a tax number only; they are counted per number first and reach
+    a customer through the distinct numbers on the customer's other lines.
+    """
+    holders, invoices, payments, insurance, loans = (
+        parse_feed(lines, REGISTRY[f"feed_{name}.txt"])
+        for name in ("cardholders", "invoices", "payments", "insurance", "loans"))
+    stacked = ragged_union(
+        holders.select("sk_cliente", "num_cpf", F.col("num_conta_cartao_credito").alias("card")),
+        invoices.select("sk_cliente", "num_cpf", F.col("cod_fatura_ccred_so").alias("invoice"),
+                        F.struct("dat_vencto_fatura_ccred", "val_sld_atual_fatura").alias("balance")),
+        payments.select("sk_cliente", "num_cpf", "val_pagto"),
+        loans.select("sk_cliente", "val_emprestimo")).where("sk_cliente is not null")
+    tickets = (insurance.where("cpf is not null and dt_cancelamento is null")
+               .groupBy(F.col("cpf").alias("num_cpf")).agg(F.count("*").alias("n")))
+    insured = (stacked.select("sk_cliente", "num_cpf").distinct().join(tickets, "num_cpf")
+               .groupBy("sk_cliente").agg(F.sum("n").alias("n_insurances")))
+    money = "decimal(24,2)"
+    return (stacked.groupBy("sk_cliente").agg(
+                F.count_distinct("card").alias("n_cards"), F.count_distinct("invoice").alias("n_invoices"),
+                F.max("balance")["val_sld_atual_fatura"].alias("current_balance"),
+                F.coalesce(F.sum("val_pagto"), F.lit(0)).cast(money).alias("total_paid"),
+                F.coalesce(F.sum("val_emprestimo"), F.lit(0)).cast(money).alias("total_loans"))
+            .join(insured, "sk_cliente", "left").fillna(0, ["n_insurances"]))
+
+
 # Jobs over a data folder ------------------------------------------------------
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -227,12 +276,18 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_feed(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
-    """Load one landed feed into a fresh table of the shared folder; the stored rows.
+    """Load one landed feed into a fresh table of the shared folder; the stored rows."""
+    return load_lines(_lines(spark, root), spec)
+
+
+def load_lines(lines: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Load the lines of one feed into a fresh table of the shared folder; the stored rows.
 
     No rows when a required key is NULL: the gate then leaves the table untouched.
     """
     from tessera.session import scratch_path
-    target, lines = scratch_path(spark, spec.table), _lines(spark, root)
+    spark = lines.sparkSession
+    target = scratch_path(spark, spec.table)
     if run_feed_load(lines, spec, target, scratch_path(spark, "audit-log")):
         return spark.read.parquet(target)
     return parse_feed(lines, spec).limit(0)
@@ -293,6 +348,17 @@ def query_feed_audit_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/audit_log").select(*audit.columns)
 
 
+def query_feed_conversion_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Landed feed values that did not convert, stored as a quarantine table."""
+    from tessera.session import scratch_path
+    return replace_path(conversion_errors(_lines(spark, root)), scratch_path(spark, "quarantine"))
+
+
+def query_customer_credit_position(spark: SparkSession, root: str) -> DataFrame:
+    """What every credit customer holds, owes and has paid."""
+    return customer_credit_position(_lines(spark, root))
+
+
 def query_invoice_payment_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per invoice line: payments, total paid, first payment and outstanding amount."""
     lines = _lines(spark, root)
@@ -407,3 +473,38 @@ SELECT sk_cliente, num_conta_cartao_credito, count(*)::BIGINT AS n FROM h
 WHERE sk_cliente IS NOT NULL AND num_conta_cartao_credito IS NOT NULL
 GROUP BY ALL HAVING count(*) > 1
 """
+
+_HOLDERS, _TICKETS, _LOANS = (_parsed_sql(REGISTRY[f"feed_{n}.txt"]) for n in ("cardholders", "insurance", "loans"))
+
+CUSTOMER_CREDIT_POSITION_SQL = f"""
+WITH h AS {_HOLDERS}, i AS {_parsed_sql(INVOICES)}, p AS {_parsed_sql(PAYMENTS)}, t AS {_TICKETS}, l AS {_LOANS},
+c AS (SELECT sk_cliente, num_cpf FROM h UNION SELECT sk_cliente, num_cpf FROM i
+      UNION SELECT sk_cliente, num_cpf FROM p UNION SELECT sk_cliente, NULL FROM l)
+SELECT sk_cliente,
+  (SELECT count(DISTINCT num_conta_cartao_credito) FROM h WHERE h.sk_cliente = k.sk_cliente) AS n_cards,
+  (SELECT count(DISTINCT cod_fatura_ccred_so) FROM i WHERE i.sk_cliente = k.sk_cliente) AS n_invoices,
+  b.val_sld_atual_fatura AS current_balance,
+  CAST(coalesce((SELECT sum(val_pagto) FROM p WHERE p.sk_cliente = k.sk_cliente), 0) AS DECIMAL(24,2)) AS total_paid,
+  CAST(coalesce((SELECT sum(val_emprestimo) FROM l WHERE l.sk_cliente = k.sk_cliente), 0) AS DECIMAL(24,2)) AS total_loans,
+  (SELECT count(*) FROM t JOIN c ON t.cpf = c.num_cpf
+   WHERE t.dt_cancelamento IS NULL AND c.sk_cliente = k.sk_cliente) AS n_insurances
+FROM (SELECT DISTINCT sk_cliente FROM c WHERE sk_cliente IS NOT NULL) k
+LEFT JOIN (SELECT sk_cliente, val_sld_atual_fatura FROM i QUALIFY row_number() OVER (
+  PARTITION BY sk_cliente ORDER BY dat_vencto_fatura_ccred DESC NULLS LAST, val_sld_atual_fatura DESC NULLS LAST) = 1) b
+  USING (sk_cliente)
+"""
+
+
+def _errors_sql(spec: FeedSpec) -> str:
+    checks = ", ".join(
+        f"CASE WHEN string_split(t, ';')[{i + 1}] <> '' AND {_sql_value(i, f)} IS NULL "
+        f"THEN struct_pack(c := '{f.name}', v := string_split(t, ';')[{i + 1}]) END"
+        for i, f in enumerate(spec.fields) if f.kind != "text")
+    return f"""SELECT file_name, line_no, e.c AS column_name, e.v AS value FROM (
+  SELECT file_name, line_no, unnest([{checks}]) AS e FROM (
+    SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS t FROM feed_lines
+    WHERE line_no > 1 AND string_split(file_name, '/')[-1] = '{spec.feed}') WHERE t <> '')
+WHERE e IS NOT NULL"""
+
+
+FEED_CONVERSION_ERRORS_SQL = "\nUNION ALL\n".join(map(_errors_sql, REGISTRY.values()))

@@ -66,11 +66,13 @@ def pad_keys(df: DataFrame, widths: Mapping[str, int]) -> DataFrame:
 
 
 def medallion(source: DataFrame, until: str = "silver", store: str | None = None,
-              key_widths: Mapping[str, int] | None = None) -> DataFrame:
+              key_widths: Mapping[str, int] | None = None,
+              types: dict[str, str] | None = None) -> DataFrame:
     """Run the layers up to ``until`` and return that layer.
 
     With ``store``, each layer built replaces ``store/<layer>`` before the next
-    one is built, and later layers read the stored version.
+    one is built, and later layers read the stored version.  ``types`` states the types of
+    columns that are not text; without it they are inferred from the values.
     """
     if until not in LAYERS:
         raise ValueError(f"until must be one of {LAYERS}, got {until!r}")
@@ -80,7 +82,7 @@ def medallion(source: DataFrame, until: str = "silver", store: str | None = None
     if until == "bronze":
         return bronze
     folded = normalize_values(bronze)
-    silver = cast_inferred(folded, infer_types(folded))
+    silver = cast_inferred(folded, infer_types(folded) if types is None else types)
     if store:
         silver = replace_path(silver, f"{store.rstrip('/')}/silver")
     if until == "silver":

@@ -19,7 +19,7 @@ SEPARATOR = ";"
 
 @dataclass(frozen=True)
 class Field:
-    """One positional field.  ``kind``: text, bigint, date, decimal(p,s).
+    """One positional field.  ``kind``: text, int, bigint, date, decimal(p,s).
 
     ``date_format`` is ``dd/MM/yyyy`` or ``yyyy-MM-dd``; ``delete`` lists
     characters removed before conversion (account prefixes).
@@ -33,7 +33,10 @@ class Field:
 
 @dataclass(frozen=True)
 class FeedSpec:
-    """A registered feed: file name, target table, positional layout and required keys."""
+    """A registered feed: file name, target table, positional layout and required keys.
+
+    ``*`` in the file name stands for any text; letters then match in either case.
+    """
 
     feed: str
     table: str
@@ -44,6 +47,11 @@ class FeedSpec:
     def columns(self) -> list[str]:
         return [f.name for f in self.fields]
 
+    def selects(self, file_name: Column | str = "file_name") -> Column:
+        """Whether a landed file belongs to this feed, by the last segment of its path."""
+        name = feed_name(file_name)
+        return name.ilike(self.feed.replace("_", r"\_").replace("*", "%")) if "*" in self.feed else name == self.feed
+
 
 _DATE_SHAPES = {"dd/MM/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
                 "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"}
@@ -56,8 +64,8 @@ def convert(text: Column, f: Field) -> Column:
         value = F.translate(value, f.delete, "")
     if f.kind == "text":
         return value
-    if f.kind == "bigint":
-        return F.when(value.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(value).try_cast("bigint"))
+    if f.kind in ("int", "bigint"):
+        return F.when(value.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(value).try_cast(f.kind))
     if f.kind == "date":
         return F.when(value.rlike(_DATE_SHAPES[f.date_format]),
                       F.try_to_date(value, f.date_format))
@@ -93,7 +101,7 @@ def parse_fields(text: Column, spec: FeedSpec) -> list[Column]:
 
 def parse_feed(lines: DataFrame, spec: FeedSpec, keep_file: bool = False) -> DataFrame:
     """Parsed, converted data lines of every landed file of ``spec``'s feed."""
-    mine = data_lines(lines.where(feed_name("file_name") == spec.feed))
+    mine = data_lines(lines.where(spec.selects()))
     extra = [F.col("file_name")] if keep_file else []
     return mine.select(*extra, *parse_fields(F.col("_text"), spec))
 

@@ -114,13 +114,10 @@ def first_sheet_rows(content: bytes) -> list[list[str | None]]:
 
 def _workbook_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = {"file_path": [], "row_no": [], "cells": []}
         for path, content in zip(batch["path"], batch["content"]):
-            for i, cells in enumerate(first_sheet_rows(bytes(content)), 1):
-                out["file_path"].append(path)
-                out["row_no"].append(i)
-                out["cells"].append(cells)
-        yield pd.DataFrame(out)
+            cells = first_sheet_rows(bytes(content))
+            if cells:
+                yield pd.DataFrame({"file_path": path, "row_no": range(1, len(cells) + 1), "cells": cells})
 
 
 def read_excel_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -163,27 +160,27 @@ def read_excel_files(spark: SparkSession, root: str, names: list[str]) -> DataFr
 def _zip_rows(sep: str, encoding: str):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = {"archive": [], "member": [], "row_no": [], "fields": []}
             for path, content in zip(batch["path"], batch["content"]):
                 with zipfile.ZipFile(io.BytesIO(bytes(content))) as z:
                     for member in z.namelist():
                         if not member.lower().endswith(".csv"):
                             continue
                         text = z.read(member).decode(encoding)
-                        reader = csv.reader(io.StringIO(text, newline=""), delimiter=sep)
-                        for i, fields in enumerate(reader, 1):
-                            out["archive"].append(path)
-                            out["member"].append(member)
-                            out["row_no"].append(i)
-                            out["fields"].append(fields)
-            yield pd.DataFrame(out)
+                        fields = list(csv.reader(io.StringIO(text, newline=""), delimiter=sep))
+                        if fields:
+                            yield pd.DataFrame({"archive": path, "member": member,
+                                                "row_no": range(1, len(fields) + 1), "fields": fields})
     return rows
 
 
 def read_zipped_csv(spark: SparkSession, root: str, sep: str = ";",
                     encoding: str = "utf-8") -> DataFrame:
     """Rows of every CSV member of every ``.zip`` under ``root``: (archive, member, row_no, fields)."""
-    files = _list_files(spark, root, "*.zip")
+    return zipped_csv_rows(_list_files(spark, root, "*.zip"), sep, encoding)
+
+
+def zipped_csv_rows(files: DataFrame, sep: str = ";", encoding: str = "utf-8") -> DataFrame:
+    """Rows of every CSV member of archives given as ``path`` and ``content`` (bytes)."""
     return files.select("path", "content").mapInPandas(_zip_rows(sep, encoding), MEMBER_ROWS_SCHEMA)
 
 
@@ -257,6 +254,27 @@ def read_csv_any_encoding(spark: SparkSession, root: str, sep: str = ";", patter
     return out
 
 
+def delimited_rows(files: DataFrame, names: list[str], sep: str = ";") -> DataFrame:
+    """Rows of delimited files given as ``path`` and ``content`` (bytes), each in its own charset.
+
+    Columns are found by name in each file's header, in any order; empty fields and columns
+    that a file lacks are NULL.  One file is held at a time.
+    """
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                charset = detect_charset(bytes(content)).replace("UTF-8", "utf-8-sig")
+                reader = csv.reader(io.StringIO(bytes(content).decode(charset), newline=""), delimiter=sep)
+                place = {name: i for i, name in enumerate(next(reader, []))}
+                cells = [[(row[place[n]] or None) if place.get(n, len(row)) < len(row) else None
+                          for n in names] for row in reader if row]
+                if cells:
+                    yield pd.DataFrame({"file_path": [path] * len(cells), "cells": cells})
+
+    found = files.select("path", "content").mapInPandas(rows, "file_path string, cells array<string>")
+    return found.select("file_path", *[F.col("cells")[i].alias(n) for i, n in enumerate(names)])
+
+
 # File inventory ---------------------------------------------------------------
 
 def file_inventory(spark: SparkSession, root: str,
@@ -268,9 +286,15 @@ def file_inventory(spark: SparkSession, root: str,
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
              .select("path", "length", "modificationTime"))
-    klass: Column = F.lit(None).cast("string")
-    for name, include, exclude in reversed(rules or []):
-        p = F.lower(F.col("path"))
+    return files.withColumn("class", path_class(F.col("path"), rules or []))
+
+
+def path_class(path: Column, rules: list[tuple[str, list[str], list[str]]],
+               other: str | None = None) -> Column:
+    """The class of the first rule that a path matches, as in :func:`file_inventory`, or ``other``."""
+    klass = F.lit(other).cast("string")
+    for name, include, exclude in reversed(rules):
+        p = F.lower(path)
         cond = F.lit(True)
         if include:
             any_in = F.lit(False)
@@ -280,4 +304,4 @@ def file_inventory(spark: SparkSession, root: str,
         for s in exclude:
             cond = cond & ~p.contains(s.lower())
         klass = F.when(cond, F.lit(name)).otherwise(klass)
-    return files.withColumn("class", klass)
+    return klass
