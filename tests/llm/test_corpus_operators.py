@@ -147,13 +147,28 @@ def test_shared_passages(docs, rows):
     assert all(any(p <= group for group in alike) for p in pairs)
 
 
-def test_chain_keeps_order_and_edits_are_counted():
-    straight = [(i * 10, i * 10 + 3) for i in range(8)]
-    assert passages.chain([*straight, (35, 700), (60, 2)], 50)[0] == (0, 75, 3, 78)
+def test_alignment_keeps_order_and_edits_are_counted():
     import numpy as np
+
+    def passages_of(x, y, matches):
+        return passages.common_passages(x, y, matches, 50, 0.8)
+
+    straight = [(i * 10, i * 10 + 3) for i in range(8)]
+    x, y = np.arange(75), np.r_[900:903, 0:75, 2000:2700]
+    y[700:705], y[2:3] = x[35:40], x[60]
+    assert passages_of(x, y, [*straight, (35, 700), (60, 2)]) == [(0, 75, 3, 78, 1.0)]
     a = np.arange(60)
-    assert passages.word_edits(a, np.delete(a, [7, 30]), 6) == 2
-    assert passages.word_edits(a, a[::-1].copy(), 6) == 7
+    assert passages_of(a, np.delete(a, [7, 30]), [(0, 0)]) == [(0, 60, 0, 58, 1 - 2 / 60)]
+    assert passages_of(a, a[::-1].copy(), [(30, 29)]) == []
+
+
+def test_two_passages_of_one_pair_are_both_found(spark):
+    both = [prose(700, 60), prose(701, 60)]
+    for gap in (40, 100, 200):
+        docs = spark.createDataFrame([(i, f"{both[0]} {prose(710 + i, gap)} {both[1]}") for i in range(2)],
+                                     "doc_id long, text string")
+        found = passages.shared_passages(docs).orderBy("start").collect()
+        assert [(p.start // 10, p.similarity > 0.95) for p in found] == [(0, True), ((60 + gap) // 10, True)]
 
 
 def test_benchmark_passages_are_found_despite_edits(spark, docs):
