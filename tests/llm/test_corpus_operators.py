@@ -171,6 +171,17 @@ def test_two_passages_of_one_pair_are_both_found(spark):
         assert [(p.start // 10, p.similarity > 0.95) for p in found] == [(0, True), ((60 + gap) // 10, True)]
 
 
+def test_passages_with_many_changes_are_found(spark):
+    rows = []
+    for i, (size, every) in enumerate((n, k) for n in (60, 100) for k in (5, 6, 8)):
+        passage = prose(720 + i, size).split(" ")
+        changed = [f"new{j}" if j % every == every - 1 else w for j, w in enumerate(passage)]
+        rows += [(2 * i, " ".join([prose(740 + i, 80), *passage, prose(760 + i, 80)])),
+                 (2 * i + 1, " ".join([prose(780 + i, 50), *changed, prose(800 + i, 90)]))]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {frozenset((p.doc_id, p.other_id)) for p in found} == {frozenset((2 * i, 2 * i + 1)) for i in range(6)}
+
+
 def test_benchmark_passages_are_found_despite_edits(spark, docs):
     items = [(i, prose(300 + i, 35)) for i in range(20)] + [(90, None), (91, ""), (92, "ta")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
