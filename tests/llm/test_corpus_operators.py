@@ -182,6 +182,17 @@ def test_passages_with_many_changes_are_found(spark):
     assert {frozenset((p.doc_id, p.other_id)) for p in found} == {frozenset((2 * i, 2 * i + 1)) for i in range(6)}
 
 
+def test_passages_of_common_phrases_are_found(spark):
+    passage = prose(820, 60).split(" ")
+    rows = [(i, " ".join([prose(821 + i, 70), *passage, prose(831 + i, 70)])) for i in range(2)]
+    for i in range(12):  # every short run of the passage, but never much of it together
+        parts = [" ".join(passage[j:j + 7]) + " " + prose(900 + 20 * i + j, 12) for j in range(0, 57, 4)]
+        random.Random(i).shuffle(parts)
+        rows.append((10 + i, " ".join(parts)))
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {frozenset((p.doc_id, p.other_id)) for p in found} >= {frozenset((0, 1))}
+
+
 def test_benchmark_passages_are_found_despite_edits(spark, docs):
     items = [(i, prose(300 + i, 35)) for i in range(20)] + [(90, None), (91, ""), (92, "ta")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
