@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from tessera.sources.tables import read_table
 
-#: Words of a normalised sentence that identify it; later ones may hold names.
+#: Words of a normalised sentence that are compared with names standing alone.
 KEY_WORDS = 8
 
 #: What stands before the name of a licence in a notice.
-LEAD_IN = (r"^(this (work|software|file|project|program|document|text) is )?(dual )?"
-           r"(licensed|released|distributed|available|published|provided) (to you )?under "
-           r"(the )?(terms (and conditions )?of )?(the )?")
+LEAD_IN = (r"^(?:this (?:work|software|file|project|program|document|text) is )?(?:dual )?"
+           r"(?:licensed|released|distributed|available|published|provided) (?:to you )?under "
+           r"(?:the )?(?:terms (?:and conditions )?of )?(?:the )?")
 
 #: Names of licences as notices write them, normalised, and their SPDX identifiers.
 NAMES = {
@@ -54,6 +54,13 @@ NAMES = {
     "cc by nc sa 4.0": "CC-BY-NC-SA-4.0",
     "cc by nc nd 4.0": "CC-BY-NC-ND-4.0",
     "creative commons attribution 4.0 international license": "CC-BY-4.0",
+    # Titles of full texts, with the beginning of their date.
+    "apache license version 2.0 january 2004 http www": "Apache-2.0",
+    "gnu general public license version 2 june 1991": "GPL-2.0",
+    "gnu general public license version 3 29 june": "GPL-3.0",
+    "gnu lesser general public license version 2.1 february": "LGPL-2.1",
+    "gnu lesser general public license version 3 29": "LGPL-3.0",
+    "gnu affero general public license version 3 19": "AGPL-3.0",
 }
 
 #: Beginnings of the sentences of full licence texts, and names for them.
@@ -64,12 +71,22 @@ SENTENCES = {
     "redistribution and use in source and binary forms": "grant-bsd",
     "redistributions of source code must retain the above": "keep-source",
     "redistributions in binary form must reproduce the above": "keep-binary",
-    "neither the name of the copyright holder nor": "no-endorsement",
+    "neither the name of": "no-endorsement",
     "you may not use this file except in": "apache-compliance",
+    "http www apache org licenses license 2.0": "apache-address",
+    "https www apache org licenses license 2.0": "apache-address",
+    "you may obtain a copy of the license at http www apache org licenses license 2.0": "apache-address",
+    "you may obtain a copy of the license at https www apache org licenses license 2.0": "apache-address",
     "this program is free software": "free-software",
-    "you can redistribute it and or modify it": "gpl-grant",
 }
 
+#: The part of a sentence that grants rights under a GNU licence; its version may follow in the
+#: same sentence, stand before the name, or begin the next sentence.
+GNU_GRANT = (r"under the terms of (?:the |version [0-9.]+ of the )?gnu (lesser |library |affero )?"
+             r"general public license\b")
+GNU_KINDS = {"": "grant-gpl", "lesser ": "grant-lgpl", "library ": "grant-lgpl", "affero ": "grant-agpl"}
+GNU_VERSION = r"\bversion ([0-9]+(?:\.[1-9])?)"
+
 #: Licences of full texts: sentences in order, others may stand between, and one that must
 #: not follow.
 RULES = {
@@ -77,6 +94,13 @@ RULES = {
     "ISC": (["grant-isc"], None),
     "BSD-3-Clause": (["grant-bsd", "keep-source", "keep-binary", "no-endorsement"], None),
     "BSD-2-Clause": (["grant-bsd", "keep-source", "keep-binary"], "no-endorsement"),
+    "Apache-2.0": (["apache-compliance", "apache-address"], None),
+    "GPL-2.0": (["grant-gpl,version-2"], None),
+    "GPL-3.0": (["grant-gpl,version-3"], None),
+    "LGPL-2.0": (["grant-lgpl,version-2"], None),
+    "LGPL-2.1": (["grant-lgpl,version-2[.]1"], None),
+    "LGPL-3.0": (["grant-lgpl,version-3"], None),
+    "AGPL-3.0": (["grant-agpl,version-3"], None),
 }
 
 #: Every known sentence holds one of these, so other texts need no closer look.
@@ -85,20 +109,37 @@ _BREAK = (r"(?<=[.!?;:])\s+|\n\s*\n|\n(?=[^\p{L}\n]*(?:this|licensed|released|di
           r"published|provided|permission|redistribution|redistributions|neither|the above|you)\b)")
 
 
+def _beginning(names: dict[str, str], lead_in: str = "^") -> str:
+    """Pattern of sentences that begin with one of the names, the longest that fits."""
+    longest_first = sorted(names, key=len, reverse=True)
+    return lead_in + "(" + "|".join(n.replace(".", "[.]") for n in longest_first) + ")(?= |$)"
+
+
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in order.
 
-    Notices give the identifier of their licence, sentences of full texts their own name.
+    Notices give the identifier of their licence, sentences of full texts their own name, and
+    grants of GNU licences their kind and version.
     """
-    known = F.create_map(*[F.lit(x) for x in chain.from_iterable((NAMES | SENTENCES).items())])
-
-    def identify(sentence: Column) -> Column:
-        plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+|\.(?!\d)", " "))
-        plain = F.regexp_replace(F.regexp_replace(plain, " +", " "), LEAD_IN, "")
-        return F.try_element_at(known, F.substring_index(plain, " ", KEY_WORDS))
-
-    sentences = F.split(text, "(?i)" + _BREAK)
-    found = F.filter(F.transform(sentences, identify), lambda name: name.isNotNull())
+    known, gnu = (F.create_map(*[F.lit(x) for x in chain.from_iterable(names.items())])
+                  for names in (NAMES | SENTENCES, GNU_KINDS))
+
+    def normalise(sentence: Column) -> Column:
+        plain = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+|\.(?!\d)", " ")
+        return F.trim(F.regexp_replace(plain, " +", " "))
+
+    def identify(plain: Column) -> Column:
+        name = F.coalesce(
+            F.try_element_at(known, F.regexp_extract(plain, _beginning(NAMES, LEAD_IN), 1)),
+            F.try_element_at(known, F.substring_index(plain, " ", KEY_WORDS)),
+            F.try_element_at(known, F.regexp_extract(plain, _beginning(SENTENCES), 1)))
+        grant = F.when(plain.rlike(GNU_GRANT), F.try_element_at(gnu, F.regexp_extract(plain, GNU_GRANT, 1)))
+        version = F.when(plain.rlike(f"{GNU_GRANT}|^either version") & plain.rlike(GNU_VERSION),
+                         F.concat(F.lit("version-"), F.regexp_extract(plain, GNU_VERSION, 1)))
+        return F.when(name.isNotNull(), F.array(name)).otherwise(F.array_compact(F.array(grant, version)))
+
+    sentences = F.transform(F.split(text, "(?i)" + _BREAK), normalise)
+    found = F.flatten(F.transform(sentences, identify))
     return F.when(text.rlike(_CLUE), found).otherwise(F.array().cast("array<string>"))
 
 

@@ -277,6 +277,27 @@ def test_licenses(spark):
     assert found == [["MIT"], ["BSD-2-Clause"], ["BSD-3-Clause"], ["Apache-2.0"], [], [], []]
 
 
+def test_license_headers_and_longer_notices(spark):
+    gnu = ("This program is free software{0} you can redistribute it and/or modify\n * it under the terms of the GNU {1}"
+           "General Public License as published by\n * the Free Software Foundation{2} either version {3} of the License, or\n"
+           " * (at your option) any later version.\n *\n * This program is distributed in the hope that it will be useful.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted.\n"
+           "1. Redistributions of source code must retain the above copyright notice.\n"
+           "2. Redistributions in binary form must reproduce the above copyright notice.\n"
+           "3. Neither the name of the University nor the names of its contributors may be used.")
+    apache = ("you may not use this file except in compliance with the License.\nYou may obtain a copy of the License at\n\n"
+              "    http://www.apache.org/licenses/LICENSE-2.0\n")
+    cases = [(gnu.format(":", "", ",", "3"), "GPL-3.0"), (gnu.format(";", "", ";", "2"), "GPL-2.0"),
+             (gnu.format(";", "Lesser ", ";", "2.1"), "LGPL-2.1"), (gnu.format(":", "Affero ", ",", "3"), "AGPL-3.0"),
+             (bsd, "BSD-3-Clause"), (apache, "Apache-2.0"),
+             ("This project is licensed under the MIT License - see the LICENSE file for details.", "MIT"),
+             ("Mit Permission und einem License-Text.", None),
+             ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright", "GPL-3.0")]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = [r.licenses for r in licenses.recognise_licenses(docs).orderBy("doc_id").collect()]
+    assert found == [[name] if name else [] for _, name in cases]
+
+
 def test_packing_round_trip(docs, rows):
     from tokenizers import Tokenizer
 
