@@ -1,10 +1,11 @@
 """Personal data: fixed patterns, and identifiers that their context gives away.
 
 Fixed patterns mark e-mail addresses, IPv4 addresses, card numbers and phone numbers.
-These seeds bootstrap the search for others: a word beside a seed, together with the
-shape of the value, is a lexical pattern; a pattern is as reliable as the values it
+These seeds bootstrap the search for others: a word beside a seed, alone and together with
+the shape of the value, is a lexical pattern; a pattern is as reliable as the values it
 introduces, a value as credible as its best patterns.  Spark scores the graph of patterns
-and values in a few rounds, and values that reliable patterns introduce are marked too.
+and values in a few rounds.  Values that reliable patterns introduce are marked too, whatever
+their shape, and support further patterns in the next round.
 
 Odd input: a null or empty text has no spans.  Repeated rows get the same spans, null
 identifiers stay null, and further columns are ignored.  An empty table gives no rows.
@@ -91,7 +92,8 @@ def _context(text: str, start: int, end: int) -> dict:
     form = shape(text[start:end])
     words = (("<", before), (">", after))
     return {"start": start, "end": end,
-            "patterns": [f"{side} {m[1].lower()} {form}" for side, m in words if m]}
+            "patterns": [f"{side} {m[1].lower()}{rest}" for side, m in words if m
+                         for rest in ("", " " + form)]}
 
 
 def scan_texts(texts: pa.Array) -> pa.Array:
@@ -130,7 +132,8 @@ def context_values(scanned: DataFrame, rounds: int = 3, min_seeds: int = 5,
 
     ``scanned`` has columns ``key`` and ``found`` (see :func:`scan_texts`).  A pattern's score
     is the mean credibility of its values, shrunk towards zero as if it had one more worthless
-    value; it counts once ``min_seeds`` seeds support it.  Seeds are fully credible.
+    value; it counts once ``min_seeds`` values support it: seeds, which are fully credible, and
+    values that reached the threshold in the round before.
     """
     values = scanned.select("key", F.explode("found.values").alias("v"))
     edges = cut_lineage(values.select("key", "v.start", "v.end", "v.seed",
@@ -140,8 +143,8 @@ def context_values(scanned: DataFrame, rounds: int = 3, min_seeds: int = 5,
     for _ in range(rounds):
         scores = (known.groupBy("pattern")
                   .agg(F.sum("credit").alias("total"), F.count("*").alias("n"),
-                       F.sum(F.col("seed").cast("long")).alias("seeds"))
-                  .where(F.col("seeds") >= min_seeds)
+                       F.count_if(F.col("credit") >= threshold).alias("support"))
+                  .where(F.col("support") >= min_seeds)
                   .select("pattern", (F.col("total") / (F.col("n") + 1)).alias("score")))
         credits = (edges.where(~F.col("seed")).join(scores, "pattern")
                    .groupBy("key", "start", "end").agg(F.max("score").alias("best")))

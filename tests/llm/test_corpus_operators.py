@@ -232,6 +232,18 @@ def test_context_reveals_other_identifiers(spark):
     assert [(m.start, m.end) for m in more[99]] == [(15, 31)] and more[3] is None
 
 
+def test_context_reaches_identifiers_of_new_shapes(spark):
+    # Made-up addresses and identifiers.
+    texts = [f"member contact: user{i}@mail.example.com now" for i in range(400)]
+    texts += [f"member contact: AB{1234567 + i} holder" for i in range(40)]
+    texts += ["number XY-7654321 holder", "number 20240101 of parts"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in pii.redact_documents(docs).collect()}
+    assert {clean[i] for i in range(400, 440)} == {"member contact: [CONTEXT] holder"}
+    assert clean[440] == "number [CONTEXT] holder"  # introduced only by values found before
+    assert clean[441] == texts[441]
+
+
 def test_secrets_and_their_format(spark):
     # Made-up credentials.
     rng = random.Random(1)
