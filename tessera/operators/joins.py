@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.fuzzy import code_points, masks_of_points, score_of_points
+from tessera.operators.matching import best_matches
 
 
 def join_aggregates(dim: DataFrame, fact: DataFrame, on: Sequence[str],
@@ -26,7 +27,7 @@ def join_aggregates(dim: DataFrame, fact: DataFrame, on: Sequence[str],
 
 
 def fuzzy_best_match(targets: DataFrame, candidates: DataFrame, target_col: str,
-                     candidate_col: str, block_on: Sequence[str]) -> DataFrame:
+                     candidate_col: str, block_on: Sequence[str] = ()) -> DataFrame:
     """Best-scoring candidates per target, ties kept: (blocks..., target, candidate, score).
 
     Both sides are de-duplicated first, and only targets and candidates with
@@ -34,9 +35,12 @@ def fuzzy_best_match(targets: DataFrame, candidates: DataFrame, target_col: str,
     the work is the sum over blocks of distinct spellings squared.  The
     character masks of the bit-parallel LCS are computed once per distinct
     spelling, before the join, so each pair is scored once, in one pass over one string.
+
+    Without blocking keys every target is judged against every candidate, see
+    :func:`tessera.operators.matching.best_matches`.
     """
     if not block_on:
-        raise ValueError("fuzzy matching needs at least one blocking key")
+        return best_matches(targets, candidates, target_col, candidate_col)
     t = (targets.select(*block_on, F.col(target_col).alias("target")).distinct()
          .withColumn("_pt", code_points("target")).withColumn("_mt", masks_of_points(F.col("_pt"))))
     c = (candidates.select(*block_on, F.col(candidate_col).alias("candidate")).distinct()

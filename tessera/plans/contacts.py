@@ -29,14 +29,22 @@ HISTORY_KEY = "message_id"
 EFFECTIVE = "date_of_birth"
 
 
+#: What a version holds, in the order that decides between rows of one version: the latest
+#: load, then the greatest batch file; rows still tied are equal by assumption, and the values
+#: break such ties so every run picks the same row.
+VERSION = ("loaded_at", "batch_file", "name", "email", "city")
+
+
+def winning_versions(changes: DataFrame) -> DataFrame:
+    """The winning row ``_v`` per (message_id, date_start)."""
+    return (changes.where(F.col(EFFECTIVE).isNotNull())
+            .groupBy(HISTORY_KEY, F.col(EFFECTIVE).alias("date_start"))
+            .agg(F.max(F.struct(*VERSION)).alias("_v")))
+
+
 def contact_history(changes: DataFrame) -> DataFrame:
     """Type-2 history: (message_id, name, email, city, date_start, date_end, is_active)."""
-    dated = changes.where(F.col(EFFECTIVE).isNotNull())
-    # latest load, then greatest batch file; rows still tied are equal by assumption,
-    # and the values break such ties so every run picks the same row
-    winner = F.max(F.struct("loaded_at", "batch_file", "name", "email", "city"))
-    versions = (dated.groupBy(HISTORY_KEY, F.col(EFFECTIVE).alias("date_start"))
-                .agg(winner.alias("_v")))
+    versions = winning_versions(changes)
     nxt = F.lead("date_start").over(Window.partitionBy(HISTORY_KEY).orderBy("date_start"))
     return versions.select(
         HISTORY_KEY, F.col("_v.name").alias("name"), F.col("_v.email").alias("email"),

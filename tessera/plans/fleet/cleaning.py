@@ -47,6 +47,21 @@ FUEL_GROUPS = {
     "HÍBRIDO GASÓLEO": "Híbridos",
     "SEM COMBUSTÍVEL": "Sem Combustivel",
 }
+# Company codes of the register and the companies' names.
+COMPANY_NAMES = {
+    "E1100": "NORTEVIA ENERGIA",
+    "E1200": "NORTEVIA REDES",
+    "E2300": "NORTEVIA GERAÇÃO",
+    "E2310": "NORTEVIA COMERCIAL",
+    "E2450": "SERVIÇOS PARTILHADOS LUMEN",
+    "E3100": "LUMEN SOLUÇÕES",
+    "E3150": "FUNDAÇÃO LUMEN",
+    "E4200": "LUMEN INOVAÇÃO",
+    "E4210": "TERMOSUL",
+    "E5500": "REDEGÁS DISTRIBUIÇÃO",
+    "E6100": "LUMEN IMOBILIÁRIA",
+    "E6120": "LABORATÓRIO CENTRAL",
+}
 # Raw attribution labels and the attribution group each belongs to.
 ATTRIBUTION_GROUPS = {
     "SERVIÇO": "Viaturas de Serviço",
@@ -118,7 +133,7 @@ def clean_movements(raw: DataFrame) -> DataFrame:
 
 
 def clean_vehicles(raw: DataFrame, as_of: str = AS_OF,
-                   company_names: Mapping[str, str] | None = None) -> DataFrame:
+                   company_names: Mapping[str, str] = COMPANY_NAMES) -> DataFrame:
     """Clean the monthly register (one row per input row).
 
     Text gaps become ``UNKNOWN``, numeric gaps -1; fuel and attribution are
@@ -143,7 +158,7 @@ def clean_vehicles(raw: DataFrame, as_of: str = AS_OF,
     }).withColumns({
         "via_fuel": map_values("via_fuel_raw", FUEL_GROUPS),
         "via_attribution": map_values("via_attribution_raw", ATTRIBUTION_GROUPS),
-        "via_company": map_values("via_emp_prop", company_names or {}),
+        "via_company": map_values("via_emp_prop", company_names),
         "snapshot_date": snapshot,
     })
     latest = raw.select(F.max(month_end("via_year", "via_month"))).scalar()
@@ -188,7 +203,7 @@ def read_clean_movements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_clean_vehicles(spark: SparkSession, root: str, as_of: str = AS_OF,
-                        company_names: Mapping[str, str] | None = None) -> DataFrame:
+                        company_names: Mapping[str, str] = COMPANY_NAMES) -> DataFrame:
     """Cleaned register of the ``vehicle_snapshots`` table in ``root``."""
     return clean_vehicles(read_table(spark, root, "vehicle_snapshots"), as_of, company_names)
 
@@ -283,7 +298,20 @@ clean_vehicles AS (
     via_emp_prop, via_cost_center, via_city, via_date_of_registration, via_modified,
     via_total_kms, via_co2_emissions, via_acquisition_value, via_actual_selling_price,
     via_cc_voltage, via_gross_weight, via_fuel_raw, via_attribution_raw,
-    CAST(NULL AS VARCHAR) AS via_company, snapshot_date,
+    CASE via_emp_prop
+         WHEN 'E1100' THEN 'NORTEVIA ENERGIA'
+         WHEN 'E1200' THEN 'NORTEVIA REDES'
+         WHEN 'E2300' THEN 'NORTEVIA GERAÇÃO'
+         WHEN 'E2310' THEN 'NORTEVIA COMERCIAL'
+         WHEN 'E2450' THEN 'SERVIÇOS PARTILHADOS LUMEN'
+         WHEN 'E3100' THEN 'LUMEN SOLUÇÕES'
+         WHEN 'E3150' THEN 'FUNDAÇÃO LUMEN'
+         WHEN 'E4200' THEN 'LUMEN INOVAÇÃO'
+         WHEN 'E4210' THEN 'TERMOSUL'
+         WHEN 'E5500' THEN 'REDEGÁS DISTRIBUIÇÃO'
+         WHEN 'E6100' THEN 'LUMEN IMOBILIÁRIA'
+         WHEN 'E6120' THEN 'LABORATÓRIO CENTRAL'
+         END AS via_company, snapshot_date,
     quarter(snapshot_date)::VARCHAR || 'T' AS trimester,
     coalesce(snapshot_date = (SELECT max(snapshot_date) FROM vehicles_filled), false) AS is_last_snapshot,
     (DATE '2020-01-01' - via_date_of_registration) / 365.0 AS years_old

@@ -171,14 +171,17 @@ def fleet_capex(balances: DataFrame, vehicles: DataFrame) -> DataFrame:
         bucketize("km", KMS).alias("km_bucket"), bucketize("years_old", YEARS).alias("age_bucket"))
 
 
+#: Order of a plate's movements within a day: total up to identical rows, so that a task that
+#: runs again assigns the same gaps.
+MOVEMENT_ORDER = ["mov_movement_time", "mov_total_net_price", "mov_quantity", "mov_kms",
+                  "mov_movement_type", "mov_supplier", "mov_movement_description", "mov_exit",
+                  "mov_exit_time", "mov_owner_company", "mov_cost_center", "mov_category_of_vehicle",
+                  "mov_status", "mov_accident_location"]
+
+
 def fleet_opex(vehicles: DataFrame, movements: DataFrame) -> DataFrame:
     """Every cleaned movement with day gaps and buckets, vehicle attributes and unit costs."""
-    # a total order up to identical rows, so a re-run task assigns the same gaps
-    order = ["mov_movement_time", "mov_total_net_price", "mov_quantity", "mov_kms",
-             "mov_movement_type", "mov_supplier", "mov_movement_description", "mov_exit",
-             "mov_exit_time", "mov_owner_company", "mov_cost_center", "mov_category_of_vehicle",
-             "mov_status", "mov_accident_location"]
-    df = days_since_previous_many(movements, "mov_plate", "mov_movement_date", order, {
+    df = days_since_previous_many(movements, "mov_plate", "mov_movement_date", MOVEMENT_ORDER, {
         "days_since_last_movement": None,
         "days_since_last_maintenance": F.col("mov_movement_type") == "SCHEDULED",
         "days_since_last_tires": F.col("mov_movement_type") == "TIRES"})
@@ -256,26 +259,26 @@ def cost_per_km(vehicles: DataFrame, movements: DataFrame, days: int = 365) -> D
         bucketize(finite_or("number_repairs"), REPAIRS_SERVICE).alias("repairs_bucket"))
 
 
-def fleet_utilization(vehicles: DataFrame, movements: DataFrame,
-                      movement_statuses: tuple[str, ...] | None = None) -> DataFrame:
-    """Per calendar quarter and plate with a refuel (light combustion service vehicles)."""
+def fleet_utilization(vehicles: DataFrame, movements: DataFrame) -> DataFrame:
+    """Per calendar quarter and plate with a refuel (light combustion service vehicles).
+
+    The owner and cost centre are those of the plate's last movement of all.
+    """
     attrs = newest_register_rows(vehicles, ["via_attribution", "via_category", "via_fuel", "via_city",
                                             "via_date_of_registration", "via_cc_voltage",
                                             "via_gross_weight"])
     eligible = attrs.where((F.col("via_attribution") == SERVICE) & (F.col("via_category") == "LIGEIRO")
                            & (F.col("via_fuel") == COMBUSTION))
-    moves = movements
-    if movement_statuses:
-        moves = moves.where(F.col("mov_status").isin(*movement_statuses))
+    last = movements.groupBy(F.col("mov_plate").alias("via_plate")).agg(
+        F.max(F.struct("mov_movement_date", *MOVEMENT_ORDER)).alias("_last"))
     quarter_end = F.last_day(F.add_months(F.trunc("mov_movement_date", "quarter"), 2))
     t = F.col("mov_movement_type")
-    per_quarter = moves.groupBy(quarter_end.alias("date_quarter"), "mov_plate").agg(
-        F.sum(F.when(t == REFUEL, F.col("mov_quantity"))).alias("mov_quantity"),
+    per_quarter = movements.groupBy(quarter_end.alias("date_quarter"), "mov_plate").agg(
+        F.coalesce(F.sum(F.when(t == REFUEL, F.col("mov_quantity"))), F.lit(0.0)).alias("mov_quantity"),
         F.count_if(t == REFUEL).alias("_refuels"),
-        F.count_if(t.isin(*MAINTENANCE)).alias("n_repairs"),
-        F.max(F.struct("mov_movement_date", "mov_owner_company", "mov_cost_center")).alias("_m"))
+        F.count_if(t.isin(*MAINTENANCE)).alias("n_repairs"))
     rows = (per_quarter.where(F.col("_refuels") > 0)
-            .join(eligible, per_quarter.mov_plate == eligible.via_plate))
+            .join(eligible.join(last, "via_plate"), F.col("mov_plate") == F.col("via_plate")))
     latest = per_quarter.select(F.max("date_quarter")).scalar()
     rows = rows.withColumn("predicted_kms", estimate_km("mov_quantity", "via_cc_voltage",
                                                         "via_gross_weight"))
@@ -288,8 +291,8 @@ def fleet_utilization(vehicles: DataFrame, movements: DataFrame,
         "predicted_kms", F.col("via_city").alias("city"),
         F.col("via_date_of_registration").alias("date_registration"),
         years_between("via_date_of_registration", "date_quarter").alias("years_old"),
-        F.col("_m.mov_owner_company").alias("owner_company"),
-        F.col("_m.mov_cost_center").alias("cost_center"), F.col("via_category").alias("category"),
+        F.col("_last.mov_owner_company").alias("owner_company"),
+        F.col("_last.mov_cost_center").alias("cost_center"), F.col("via_category").alias("category"),
         F.concat_ws("_", F.col("date_quarter").cast("string"), "mov_plate").alias("key"),
         "n_repairs", bucketize("predicted_kms", KMS_QUARTER).alias("bins_km"),
         bucketize("n_repairs", REPAIRS_QUARTER).alias("bins_repairs"))

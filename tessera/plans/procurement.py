@@ -56,6 +56,12 @@ def entity_name_match(notices: DataFrame, target_year: str = "2020",
                             "nome_entidade", "nome_entidade", ["nif_entidade"])
 
 
+def customer_entity_match(customers: DataFrame, notices: DataFrame) -> DataFrame:
+    """For each folded customer name: the most similar folded names of contracting entities."""
+    return fuzzy_best_match(customers.select(clean_entity_name("company_name").alias("name")),
+                            notices.select(clean_entity_name("nome_entidade").alias("name")), "name", "name")
+
+
 def notices_by_cpv(notices: DataFrame) -> DataFrame:
     """Per CPV category code (text before the first ' - '): distinct notices and total base price."""
     code, _ = split_once(F.col("cpv_principal"), " - ")
@@ -85,6 +91,11 @@ def query_entity_name_match(spark: SparkSession, root: str) -> DataFrame:
     return entity_name_match(read_table(spark, root, "notices"))
 
 
+def query_customer_entity_match(spark: SparkSession, root: str) -> DataFrame:
+    """For each customer name, the most similar contracting entities of all years."""
+    return customer_entity_match(read_table(spark, root, "customer_list"), read_table(spark, root, "notices"))
+
+
 def query_notice_column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per notices column: commas, dots, integer-only and date-only facts."""
     return profile_columns(read_table(spark, root, "notices"))

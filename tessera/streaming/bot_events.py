@@ -86,9 +86,13 @@ def payload_fields(events: DataFrame) -> DataFrame:
 
 
 def edits_per_user(kept: DataFrame) -> DataFrame:
-    """Edits and bytes added per (user, server); works on batch and streaming input."""
+    """Edits and bytes added per (user, server); works on batch and streaming input.
+
+    Only whole lengths count, however they are written.
+    """
     v = payload("data")
-    delta = member(v, "$.length.new", "number") - member(v, "$.length.old", "number")
+    new, old = (F.when(n == F.floor(n), n) for n in (member(v, f"$.length.{k}", "number") for k in ("new", "old")))
+    delta = new - old
     keyed = kept.select(member(v, "$.user", "string").alias("user"),
                         member(v, "$.server_name", "string").alias("server_name"),
                         delta.alias("_delta"))
@@ -211,6 +215,10 @@ def _json_member(path: str, kind: str) -> str:
         return f"CASE WHEN {t} = 'BOOLEAN' THEN CAST(json_extract(data, '{path}') AS BOOLEAN) END"
     if kind == "integer":
         return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(data, '{path}') AS BIGINT) END"
+    if kind == "whole":
+        value = f"CAST(json_extract(data, '{path}') AS DOUBLE)"
+        return (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND {value} = floor({value}) "
+                f"THEN CAST({value} AS BIGINT) END")
     return (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
             f"THEN to_timestamp(CAST(json_extract(data, '{path}') AS DOUBLE)) END")
 
@@ -218,7 +226,7 @@ def _json_member(path: str, kind: str) -> str:
 BOT_EDITS_PER_USER_SQL = f"""
 SELECT {_json_member('$.user', 'string')} AS "user", {_json_member('$.server_name', 'string')} AS server_name,
        count(*)::BIGINT AS edits,
-       coalesce(sum({_json_member('$.length.new', 'integer')} - {_json_member('$.length.old', 'integer')}), 0)::BIGINT
+       coalesce(sum({_json_member('$.length.new', 'whole')} - {_json_member('$.length.old', 'whole')}), 0)::BIGINT
          AS bytes_added
 FROM bot_events WHERE {_KEPT} GROUP BY 1, 2
 """

@@ -104,8 +104,6 @@ def test_fuzzy_best_match_keeps_ties(spark):
     c = spark.createDataFrame([(1, "abd"), (1, "abe"), (2, "sitting"), (3, "abc")], "b int, m string")
     got = sorted(map(tuple, fuzzy_best_match(t, c, "n", "m", ["b"]).collect()))
     assert got == [(1, "abc", "abd", 67), (1, "abc", "abe", 67), (2, "kitten", "sitting", 62)]
-    with pytest.raises(ValueError):
-        fuzzy_best_match(t, c, "n", "m", [])
 
 
 def test_checks_share_one_pass(spark):
