@@ -5,15 +5,16 @@ Each file is decoded inside one task; files are independent, so the work spreads
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans.ingestion import load_lines
 from tessera.plans.medallion import medallion
 from tessera.session import scratch_path
 from tessera.sources.feeds import FeedSpec, Field
-from tessera.sources.files import delimited_rows, path_class, zipped_csv_rows
+from tessera.sources.files import delimited_rows, path_class, with_file_lineage, zipped_csv_rows
 from tessera.sources.tables import read_table
+from tessera.sources.workbooks import workbook_rows
 
 #: Classes of landed files: name, texts of which the path holds one, texts that it must not hold.
 CLASSES = [("workbook", [".xls"], []), ("archive", [".zip"], []), ("sellout", ["sellout"], ["teste"])]
@@ -25,6 +26,8 @@ WARRANTIES = FeedSpec("*.csv", "warranties", (
 ), ("sk_cliente",))
 
 SELLOUT_COLUMNS = ["Material Key", "Customer Key", "Distr Chan Key", "EAN", "Descrição", "Data Venda", "Preço"]
+HOURS_COLUMNS = ["Colaborador", "Empresa", "Data", "Horas", "Nota"]
+
 SELLOUT_TYPES = {"DATA_VENDA": "date", "PRECO": "decimal(15,3)"}
 
 
@@ -49,6 +52,39 @@ def archived_lines(archives: DataFrame) -> DataFrame:
         F.col("row_no").cast("long").alias("line_no"), F.concat_ws(";", "fields").alias("line"))
 
 
+def landed_hours(landed: DataFrame) -> DataFrame:
+    """Rows of all landed workbooks of working hours, with the lineage that their paths tell."""
+    return with_file_lineage(workbook_rows(file_contents(landed, "workbook"), HOURS_COLUMNS))
+
+
+def hours_plan_vs_actual(hours: DataFrame) -> DataFrame:
+    """Planned against actual hours per scenario, company and month.
+
+    Missing hours add nothing; rows without a company or a date form groups of their own.
+    """
+    def total(kind: str) -> Column:
+        hours_of = F.when(F.col("original_type") == kind, F.col("Horas").try_cast("double"))
+        return F.coalesce(F.sum(hours_of), F.lit(0.0))
+
+    month = F.trunc(F.left("Data", F.lit(10)).try_cast("date"), "month")
+    return (hours.groupBy("scenario_comp", "Empresa", month.alias("month"))
+            .agg(total("plano").alias("planned_hours"), total("real").alias("actual_hours"),
+                 F.count_distinct("Colaborador").alias("employees"))
+            .select("scenario_comp", "Empresa", "month", "planned_hours", "actual_hours",
+                    (F.col("actual_hours") - F.col("planned_hours")).alias("difference"),
+                    (F.col("actual_hours") / F.nullif("planned_hours", F.lit(0.0))).alias("ratio"), "employees"))
+
+
+def query_read_excel_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the first sheet of every landed workbook, with file lineage."""
+    return landed_hours(read_table(spark, root, "landed_files"))
+
+
+def query_hours_plan_vs_actual(spark: SparkSession, root: str) -> DataFrame:
+    """Planned against actual working hours from the landed workbooks."""
+    return hours_plan_vs_actual(landed_hours(read_table(spark, root, "landed_files")))
+
+
 def query_landing_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Number and size of the landed files per class."""
     return landing_inventory(read_table(spark, root, "landed_files"))

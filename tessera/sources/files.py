@@ -12,22 +12,17 @@ from __future__ import annotations
 
 import csv
 import io
-import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
-from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CELLS_SCHEMA = "file_path string, row_no int, cells array<string>"
-MEMBER_ROWS_SCHEMA = "archive string, member string, row_no int, fields array<string>"
+from tessera.sources.workbooks import workbook_rows
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
+MEMBER_ROWS_SCHEMA = "archive string, member string, row_no int, fields array<string>"
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ";", header: bool = True,
@@ -64,66 +59,10 @@ def _list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
 
 # Workbooks ------------------------------------------------------------------
 
-def _column_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
-
-
-def first_sheet_rows(content: bytes) -> list[list[str | None]]:
-    """Cell texts of the first worksheet of an .xlsx workbook, row by row."""
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        names = set(z.namelist())
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in names:
-            root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-            for si in root.findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        book = ElementTree.fromstring(z.read("xl/workbook.xml"))
-        first = book.find("m:sheets/m:sheet", _NS)
-        rid = first.get(f"{{{_NS['r']}}}id")
-        rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        target = next(r.get("Target") for r in rels.findall("rel:Relationship", _NS)
-                      if r.get("Id") == rid)
-        sheet_path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(
-            posixpath.join("xl", target))
-        sheet = ElementTree.fromstring(z.read(sheet_path))
-    rows = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        values: dict[int, str | None] = {}
-        for i, cell in enumerate(row.findall("m:c", _NS)):
-            ref = cell.get("r")
-            col = _column_index(ref) if ref else i
-            kind = cell.get("t")
-            v = cell.find("m:v", _NS)
-            if kind == "s" and v is not None:
-                text = shared[int(v.text)]
-            elif kind == "inlineStr":
-                text = "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
-            elif kind == "b" and v is not None:
-                text = "TRUE" if v.text == "1" else "FALSE"
-            else:
-                text = v.text if v is not None else None
-            values[col] = text
-        width = max(values) + 1 if values else 0
-        rows.append([values.get(i) for i in range(width)])
-    return rows
-
-
-def _workbook_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            cells = first_sheet_rows(bytes(content))
-            if cells:
-                yield pd.DataFrame({"file_path": path, "row_no": range(1, len(cells) + 1), "cells": cells})
-
-
-def read_excel_cells(spark: SparkSession, root: str) -> DataFrame:
-    """(file_path, row_no, cells) of the first sheet of every workbook under ``root``.
+def list_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """``path`` and ``content`` of every workbook under ``root``.
 
-    Reads ``.xlsx`` and ``.xlsm``; raises on workbooks of other types instead of skipping them.
+    Takes ``.xlsx`` and ``.xlsm``; raises on workbooks of other types instead of skipping them.
     """
     other = _list_files(spark, root, "*.{xls,xlsb,ods}").select("path").first()
     if other:
@@ -131,13 +70,7 @@ def read_excel_cells(spark: SparkSession, root: str) -> DataFrame:
     files = _list_files(spark, root, "*.xls{x,m}")
     if files.select("path").isEmpty():
         raise FileNotFoundError(f"no workbook under {root}")
-    return files.select("path", "content").mapInPandas(_workbook_rows, CELLS_SCHEMA)
-
-
-def cells_to_columns(cells: DataFrame, names: list[str], header_rows: int = 1) -> DataFrame:
-    """Name the positional cells (rows after each file's header) as ``names``."""
-    data = cells.where(F.col("row_no") > header_rows)
-    return data.select("file_path", *[F.get(F.col("cells"), i).alias(n) for i, n in enumerate(names)])
+    return files.select("path", "content")
 
 
 def with_file_lineage(df: DataFrame, path_col: str = "file_path") -> DataFrame:
@@ -151,8 +84,8 @@ def with_file_lineage(df: DataFrame, path_col: str = "file_path") -> DataFrame:
 
 
 def read_excel_files(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
-    """Stack the first sheets of all workbooks under ``root`` with file lineage columns."""
-    return with_file_lineage(cells_to_columns(read_excel_cells(spark, root), names))
+    """Stack the first sheets of all workbooks under ``root``, columns found by name, with file lineage."""
+    return with_file_lineage(workbook_rows(list_workbooks(spark, root), names))
 
 
 # ZIP archives -----------------------------------------------------------------

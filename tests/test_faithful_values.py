@@ -16,7 +16,7 @@ from tessera.sinks.files import write_single_csv
 from tessera.sinks.locale import decimal_comma
 from tessera.sinks.tables import append_table, clear_table
 from tessera.sources.feeds import clean_line
-from tessera.sources.files import read_csv_any_encoding, read_excel_cells
+from tessera.sources.files import read_csv_any_encoding, read_excel_files
 from tessera.sources.jdbc import bounds_query
 from tessera.streaming.bot_events import edits_per_user
 
@@ -53,7 +53,7 @@ def test_other_workbook_types_raise(spark, tmp_folder):
     with open(os.path.join(tmp_folder, "old.XLS"), "w", encoding="utf-8") as file:
         file.write("made up, not a workbook")
     with pytest.raises(ValueError, match="old.XLS"):
-        read_excel_cells(spark, tmp_folder)
+        read_excel_files(spark, tmp_folder, ["a"])
 
 
 def test_unique_check_takes_one_key(spark):
