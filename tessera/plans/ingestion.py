@@ -24,7 +24,7 @@ from tessera.operators.sets import ragged_union
 from tessera.sinks.files import append_path, replace_path
 from tessera.sources.feeds import (
     INVOICES, PAYMENTS, REGISTRY, FeedSpec, any_required_null, clean_line, convert, data_lines,
-    feed_name, gated, parse_feed, parse_fields)
+    feed_name, gated, line_fields, parse_feed, parse_fields)
 from tessera.sources.tables import read_table
 
 PROCESS = "ingest_feed"
@@ -53,7 +53,7 @@ def _per_file_counts(lines: DataFrame, registry: Mapping[str, FeedSpec]) -> Data
     is_data = (F.col("line_no") > 1) & (text != "")
     aggs = [F.count_if(is_data).alias("_n_lines")]
     for spec in registry.values():
-        by_name = dict(zip(spec.columns, parse_fields(text, spec)))
+        by_name = dict(zip(spec.columns, parse_fields(line_fields(lines), spec)))
         for key in spec.required:
             null_key = by_name[key].isNull()
             aggs.append(F.count_if(is_data & spec.selects() & null_key)
@@ -227,7 +227,7 @@ def conversion_errors(lines: DataFrame, registry: Mapping[str, FeedSpec] = REGIS
     Every line is split once; only the fields that fail become rows.
     """
     def failures(spec: FeedSpec) -> Column:
-        parts = F.split(F.col("_text"), ";", -1)
+        parts = F.col("_fields")
         checks = []
         for i, field in enumerate(spec.fields):
             value = F.get(parts, i)

@@ -46,10 +46,10 @@ def landing_inventory(landed: DataFrame, rules: list[tuple[str, list[str], list[
 
 
 def archived_lines(archives: DataFrame) -> DataFrame:
-    """Lines of the delimited members of archives, as landed feed lines."""
+    """Lines of the delimited members of archives, as landed feed lines with their fields."""
     return zipped_csv_rows(archives).select(
         F.concat_ws("/", "archive", "member").alias("file_name"),
-        F.col("row_no").cast("long").alias("line_no"), F.concat_ws(";", "fields").alias("line"))
+        F.col("row_no").cast("long").alias("line_no"), F.concat_ws(";", "fields").alias("line"), "fields")
 
 
 def landed_hours(landed: DataFrame) -> DataFrame:
@@ -75,6 +75,11 @@ def hours_plan_vs_actual(hours: DataFrame) -> DataFrame:
                     (F.col("actual_hours") / F.nullif("planned_hours", F.lit(0.0))).alias("ratio"), "employees"))
 
 
+def query_read_zipped_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the delimited members of all landed archives, with archive and member names."""
+    return zipped_csv_rows(file_contents(read_table(spark, root, "landed_files"), "archive"))
+
+
 def query_read_excel_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the first sheet of every landed workbook, with file lineage."""
     return landed_hours(read_table(spark, root, "landed_files"))

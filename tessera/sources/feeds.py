@@ -87,15 +87,19 @@ def clean_line(line: Column | str = "line") -> Column:
     return F.regexp_replace(col, r"\r\z", "")
 
 
+def line_fields(lines: DataFrame) -> Column:
+    """The fields of each line: as a reader that knows quotes gave them (``fields``), else cut at ``;``."""
+    return F.col("fields") if "fields" in lines.columns else F.split(clean_line("line"), SEPARATOR, -1)
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Data lines: header (line 1) and empty lines removed, trailing CR dropped."""
-    return (lines.withColumn("_text", clean_line("line"))
+    """Data lines with their ``_fields``: header (line 1) and empty lines removed, trailing CR dropped."""
+    return (lines.withColumns({"_text": clean_line("line"), "_fields": line_fields(lines)})
             .where((F.col("line_no") > 1) & (F.col("_text") != "")))
 
 
-def parse_fields(text: Column, spec: FeedSpec) -> list[Column]:
+def parse_fields(parts: Column, spec: FeedSpec) -> list[Column]:
     """The converted fields of a data line, by position, named as in the layout."""
-    parts = F.split(text, SEPARATOR, -1)
     return [convert(F.get(parts, i), f).alias(f.name) for i, f in enumerate(spec.fields)]
 
 
@@ -103,7 +107,7 @@ def parse_feed(lines: DataFrame, spec: FeedSpec, keep_file: bool = False) -> Dat
     """Parsed, converted data lines of every landed file of ``spec``'s feed."""
     mine = data_lines(lines.where(spec.selects()))
     extra = [F.col("file_name")] if keep_file else []
-    return mine.select(*extra, *parse_fields(F.col("_text"), spec))
+    return mine.select(*extra, *parse_fields(F.col("_fields"), spec))
 
 
 def any_required_null(spec: FeedSpec) -> Column:

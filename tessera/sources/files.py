@@ -2,8 +2,8 @@
 
 All of them list files with Spark's ``binaryFile`` source and decode each file
 inside a ``mapInPandas`` task (Arrow batches), so the decoding runs on the
-executors and scales with the number of files.  A single file cannot be split:
-each workbook or archive must fit in one task's memory.
+executors and scales with the number of files.  Each workbook or archive must fit in
+one task's memory; the members of an archive are read by different tasks.
 
 Delimited text in a known charset goes straight to Spark's CSV reader.
 """
@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -90,19 +92,58 @@ def read_excel_files(spark: SparkSession, root: str, names: list[str]) -> DataFr
 
 # ZIP archives -----------------------------------------------------------------
 
-def _zip_rows(sep: str, encoding: str):
+_MEMBER = "archive string, member string, packed binary, deflated boolean"
+
+
+def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """CSV members of archives, still packed, as their directories list them."""
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            content = memoryview(content)
+            with zipfile.ZipFile(io.BytesIO(content)) as z:
+                for entry in z.infolist():
+                    if not entry.filename.lower().endswith(".csv"):
+                        continue
+                    deflated = entry.compress_type == zipfile.ZIP_DEFLATED and not entry.flag_bits & 1
+                    if deflated:
+                        # the entry's own header ends with its name and extra fields, of any length
+                        head = entry.header_offset
+                        sizes = [int.from_bytes(content[head + i:head + i + 2], "little") for i in (26, 28)]
+                        start = head + 30 + sum(sizes)
+                        packed = bytes(content[start:start + entry.compress_size])
+                    else:
+                        packed = z.read(entry)
+                    yield pd.DataFrame({"archive": [path], "member": [entry.filename], "packed": [packed],
+                                        "deflated": [deflated]})
+
+
+class _Unpacked(io.RawIOBase):
+    """The bytes of a packed member, unpacked as they are read."""
+
+    def __init__(self, packed: bytes):
+        self.rest, self.unpack = packed, zlib.decompressobj(-zlib.MAX_WBITS)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        data = self.unpack.decompress(self.rest, len(buffer))
+        self.rest = self.unpack.unconsumed_tail
+        buffer[:len(data)] = data
+        return len(data)
+
+
+def _member_rows(sep: str, encoding: str):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                with zipfile.ZipFile(io.BytesIO(bytes(content))) as z:
-                    for member in z.namelist():
-                        if not member.lower().endswith(".csv"):
-                            continue
-                        text = z.read(member).decode(encoding)
-                        fields = list(csv.reader(io.StringIO(text, newline=""), delimiter=sep))
-                        if fields:
-                            yield pd.DataFrame({"archive": path, "member": member,
-                                                "row_no": range(1, len(fields) + 1), "fields": fields})
+            for archive, member, packed, deflated in batch.itertuples(index=False):
+                stream = io.BufferedReader(_Unpacked(packed)) if deflated else io.BytesIO(packed)
+                reader = csv.reader(io.TextIOWrapper(stream, encoding, newline=""), delimiter=sep)
+                first = 1
+                while fields := list(itertools.islice(reader, 5000)):
+                    yield pd.DataFrame({"archive": archive, "member": member,
+                                        "row_no": range(first, first + len(fields)), "fields": fields})
+                    first += len(fields)
     return rows
 
 
@@ -113,8 +154,13 @@ def read_zipped_csv(spark: SparkSession, root: str, sep: str = ";",
 
 
 def zipped_csv_rows(files: DataFrame, sep: str = ";", encoding: str = "utf-8") -> DataFrame:
-    """Rows of every CSV member of archives given as ``path`` and ``content`` (bytes)."""
-    return files.select("path", "content").mapInPandas(_zip_rows(sep, encoding), MEMBER_ROWS_SCHEMA)
+    """Rows of every CSV member of archives given as ``path`` and ``content`` (bytes).
+
+    The members of an archive are dealt to tasks while still packed, and each is unpacked and
+    read as a stream.
+    """
+    members = files.select("path", "content").mapInPandas(_members, _MEMBER)
+    return members.repartition("archive", "member").mapInPandas(_member_rows(sep, encoding), MEMBER_ROWS_SCHEMA)
 
 
 # Charset detection -------------------------------------------------------------

@@ -10,11 +10,12 @@ import zipfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import contacts, ingestion, landing
 from tessera.plans.medallion import medallion
 from tessera.sources.feeds import FeedSpec, Field
-from tessera.sources.files import delimited_rows
+from tessera.sources.files import delimited_rows, zipped_csv_rows
 from tests.oracle import assert_matches
 
 
@@ -64,6 +65,33 @@ def test_warranties_load_only_behind_the_gate(spark):
     assert load(good=good, bad=bad) == []
 
 
+def test_members_of_an_archive_are_read_apart(spark, tmp_folder):
+    # made-up sales for the test: one text holds the separator, a quote and a line break
+    head = "H;H;H;H;H;H;H;H\n"
+    quoted = head + '7;1;"X; ""a""\nb";24/10/2019;;12;10.5;APP\n'
+    long = head + "8;1;Y;24/10/2019;;12;10.5;APP\n" * 12_000
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as z:
+        z.writestr("a.csv", quoted, zipfile.ZIP_STORED)
+        for i in range(6):
+            z.writestr(f"{i}.csv", long, zipfile.ZIP_DEFLATED)
+        z.writestr("empty.csv", "", zipfile.ZIP_DEFLATED)
+    files = landed(spark, {"in/1.zip": buffer.getvalue()})
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, False)
+    try:
+        rows = zipped_csv_rows(landing.file_contents(files, "archive")).withColumn("task", F.spark_partition_id())
+        members = rows.groupBy("member").agg(F.max("row_no").alias("n"), F.max("task").alias("task")).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert {r.member: r.n for r in members} == {"a.csv": 2} | {f"{i}.csv": 12_001 for i in range(6)}
+    assert len({r.task for r in members}) > 1
+    lines = landing.archived_lines(landing.file_contents(files, "archive"))
+    loaded = ingestion.load_lines(lines, landing.WARRANTIES)
+    assert loaded.count() == 72_001
+    assert [r.desc_produto for r in loaded.where("sk_cliente = 7").collect()] == ['X; "a"\nb']
+
+
 def test_callers_feed_goes_through_ingestion(spark, tmp_folder):
     feed = FeedSpec("stock_*.txt", "stock", (Field("item", "int"), Field("place")), ("item",))
     lines = spark.createDataFrame(
