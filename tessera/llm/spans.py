@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,10 @@ def digest(text: str) -> str:
 
 
 def uncovered(found: list[Span], base: list[Span]) -> list[Span]:
-    """The spans of ``found`` that touch no span of ``base``."""
-    return [s for s in found if not any(s[1] < b[2] and b[1] < s[2] for b in base)]
+    """The spans of ``found`` that touch no span of ``base``, which is in order of the starts."""
+    starts = [b[1] for b in base]
+    reach = list(accumulate((b[2] for b in base), max, initial=0))  # farthest end of the first spans
+    return [s for s in found if reach[bisect_left(starts, s[2])] <= s[1]]
 
 
 def texts_with(texts: pa.Array, marks: np.ndarray, run: int = 1) -> Iterator[str | None]:
@@ -41,8 +45,13 @@ def texts_with(texts: pa.Array, marks: np.ndarray, run: int = 1) -> Iterator[str
     for block in text_blocks(texts):
         hit = marks[block.data]
         if run > 1:
-            other = np.flatnonzero(np.concatenate(([True], ~hit, [True])))
-            at = other[:-1][np.diff(other) > run]
+            border = np.zeros(len(hit) + 1, bool)
+            border[block.offsets] = True  # no run crosses from one text to the next
+            first, last = hit.copy(), hit.copy()
+            first[1:] &= ~hit[:-1] | border[1:-1]
+            last[:-1] &= ~hit[1:] | border[1:-1]
+            at = np.flatnonzero(first)
+            at = at[np.flatnonzero(last) - at >= run - 1]
         else:
             at = np.flatnonzero(hit)
         some = np.searchsorted(at, block.offsets)
