@@ -7,8 +7,9 @@ Each document gets its expected grade and the probability of each grade or bette
 The model is fitted on a bounded sample of rated documents and applied to all.
 
 Odd input: a null or empty text has no words and gets the prior of its empty features.
-Repeated rows are graded one by one, null identifiers and further columns pass through.
-Without rated documents there is nothing to fit and an error says so.
+Repeated rows are graded one by one; null identifiers and further columns pass through, except
+that columns named like the results are replaced.  An empty table gives no rows.  Without rated
+documents every grade is equally likely.
 """
 
 from __future__ import annotations
@@ -106,7 +107,8 @@ def learn_grades(rated: DataFrame, n_grades: int, sample: int = 12_000, **option
             .select("grade", "text", F.xxhash64("text").alias("order")).orderBy("order").limit(sample)
             .select("grade", hashed("text").alias("features")).toArrow())
     if not rows.num_rows:
-        raise ValueError("no rated documents to learn from")
+        worse = np.arange(1, n_grades) / n_grades
+        return OrdinalModel(np.zeros(FEATURES, np.float32), np.log(worse / (1 - worse)))
     lists = rows["features"].combine_chunks()
     doc = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
     return fit_ordinal(doc, lists.values.to_numpy().astype(np.int64),
@@ -141,6 +143,16 @@ def grade_documents(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     return docs.withColumn("at_least", tails("text")).withColumn("expected_grade", total)
 
 
+def rated_sample(docs: DataFrame, ratings: DataFrame, sample: int = 12_000) -> DataFrame:
+    """The documents of at most ``sample`` ratings (``doc_id, grade``), chosen by hash.
+
+    Only the chosen identifiers travel, so the texts are read where they lie.
+    """
+    chosen = (ratings.where("grade is not null and doc_id is not null").groupBy("doc_id")
+              .agg(F.min("grade").alias("grade")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
+    return docs.join(F.broadcast(chosen), "doc_id")
+
+
 def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Grade of every document of a data folder: 0 toxic, 1 of low quality, 2 good.
 
@@ -149,7 +161,7 @@ def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels")
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    model = learn_grades(docs.join(labels.select("doc_id", grade.alias("grade")), "doc_id"), 3)
+    model = learn_grades(rated_sample(docs, labels.select("doc_id", grade.alias("grade"))), 3)
     return grade_documents(docs, model).select(
         "doc_id", "expected_grade", F.col("at_least")[0].alias("p_not_toxic"),
         F.col("at_least")[1].alias("p_good"), (F.col("at_least")[1] >= 0.5).alias("selected"))
