@@ -29,9 +29,9 @@ from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
 #: Segments gathered in a task before repeated ones are merged.
-MERGED_SEGMENTS = 2_000_000
+MERGED_SEGMENTS = 1_000_000
 #: Elements of the sets of one neighbourhood in each of the two blocks that a task compares.
-BLOCK_ELEMENTS = 2_500_000
+BLOCK_ELEMENTS = 1_250_000
 #: Bytes that queries use at once on their walk through a prefix tree.
 WALK_BYTES = 32 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -317,7 +317,8 @@ def _compare(percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, rows = None, []
         for batch in batches:
-            for key, *row in zip(*(column.to_pylist() for column in batch.columns)):
+            for key, *row in zip(*batch.columns):  # one set at a time leaves the batch
+                key, *row = key.as_py(), *(value.as_py() for value in row)
                 if key != group and rows:
                     yield links(rows)
                     rows = []

@@ -36,7 +36,7 @@ from tessera.sources.tables import read_table
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 #: Words whose token ids one task remembers; the memory is emptied when it is full.
-WORD_MEMORY = 1_000_000
+WORD_MEMORY = 400_000
 #: Words of plain letters that are encoded as one text.
 JOINED_WORDS = 100
 #: Partitions whose open windows are packed together at the end.
