@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import local_time
@@ -211,6 +211,26 @@ def invoice_payment_summary(invoices: DataFrame, payments: DataFrame) -> DataFra
         (F.col("val_sld_atual_fatura") - total).cast("decimal(25,2)").alias("outstanding"))
 
 
+#: Longest delay in days of each class of overdue invoices.
+OVERDUE = {"not due": 0, "001-030": 30, "031-060": 60, "061-090": 90, "091-180": 180}
+
+
+def invoice_aging(summary: DataFrame, as_of: str = "2020-01-01") -> DataFrame:
+    """Open invoices by how long they are overdue at ``as_of``: number, customers, amount and share.
+
+    ``summary`` comes from :func:`invoice_payment_summary`; a line that landed twice counts once.
+    """
+    days = F.datediff(F.lit(as_of).cast("date"), F.col("dat_vencto_fatura_ccred"))
+    bucket = F.when(days.isNull(), "no date")
+    for label, longest in OVERDUE.items():
+        bucket = bucket.when(days <= longest, label)
+    aged = (summary.distinct().where("outstanding > 0").groupBy(bucket.otherwise("181+").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n_invoices"), F.count_distinct("sk_cliente").alias("n_customers"),
+        F.sum("outstanding").alias("outstanding")))
+    total = F.sum("outstanding").over(Window.partitionBy(F.lit(0)))  # over the buckets, seven at most
+    return aged.withColumn("share", F.col("outstanding").cast("double") / total.cast("double"))
+
+
 def payments_without_invoice(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """Payment invoice codes matching no landed invoice, with line count and total paid."""
     per_code = payments.where(F.col("cod_fatura_ccred_so").isNotNull()).groupBy(
@@ -365,6 +385,11 @@ def query_invoice_payment_summary(spark: SparkSession, root: str) -> DataFrame:
     return invoice_payment_summary(parse_feed(lines, INVOICES), parse_feed(lines, PAYMENTS))
 
 
+def query_invoice_aging(spark: SparkSession, root: str) -> DataFrame:
+    """Unpaid card invoices by how long they are overdue."""
+    return invoice_aging(query_invoice_payment_summary(spark, root))
+
+
 def query_payments_without_invoice(spark: SparkSession, root: str) -> DataFrame:
     """Payment invoice codes that match no landed invoice."""
     lines = _lines(spark, root)
@@ -448,6 +473,18 @@ FROM i LEFT JOIN agg ON agg.cod_fatura_ccred_so = i.cod_fatura_ccred_so
 WHERE i.cod_fatura_ccred_so IS NOT NULL
 """
 
+INVOICE_AGING_SQL = f"""
+WITH summary AS ({INVOICE_PAYMENT_SUMMARY_SQL}),
+aged AS (SELECT DISTINCT *, DATE '2020-01-01' - dat_vencto_fatura_ccred AS days FROM summary WHERE outstanding > 0)
+SELECT CASE WHEN days IS NULL THEN 'no date' WHEN days <= 0 THEN 'not due' WHEN days <= 30 THEN '001-030'
+            WHEN days <= 60 THEN '031-060' WHEN days <= 90 THEN '061-090' WHEN days <= 180 THEN '091-180'
+            ELSE '181+' END AS bucket,
+       count(*)::BIGINT AS n_invoices, count(DISTINCT sk_cliente)::BIGINT AS n_customers,
+       CAST(sum(outstanding) AS DECIMAL(35,2)) AS outstanding,
+       CAST(sum(outstanding) AS DOUBLE) / (SELECT CAST(sum(outstanding) AS DOUBLE) FROM aged) AS share
+FROM aged GROUP BY 1
+"""
+
 PAYMENTS_WITHOUT_INVOICE_SQL = f"""
 WITH i AS {_parsed_sql(INVOICES)}, p AS {_parsed_sql(PAYMENTS)}
 SELECT cod_fatura_ccred_so, count(*)::BIGINT AS n_lines,

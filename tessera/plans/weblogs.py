@@ -7,7 +7,7 @@ split), instead of one regular-expression evaluation per field.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import ranked_top
@@ -73,6 +73,40 @@ def daily_traffic(parsed: DataFrame) -> DataFrame:
         F.count_if(F.col("response") >= 500).alias("server_errors"))
 
 
+def visit_sessions(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Visits of each client: a request more than ``gap_seconds`` after the previous one starts a new visit.
+
+    Requests are first combined per time slot of the length of the gap.  Two requests of one
+    slot are never further apart than the gap, so a slot belongs to one visit, and only slots
+    have to be put in order: a crawler with a third of all requests is a few dozen rows a day.
+    Requests without a valid time are a visit of their own, numbered first.
+    """
+    visitor = ["ip", "agent"]
+    seconds = F.unix_seconds("ts")
+    pages = parsed.groupBy(*visitor, (seconds - F.pmod(seconds, F.lit(gap_seconds))).alias("slot"), "uri").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("response") >= 400).alias("errors"))
+    slots = pages.groupBy(*visitor, "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    by_time = Window.partitionBy(*visitor).orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_time))
+    starts = slots.withColumn("starts", F.coalesce(pause > gap_seconds * 1_000_000, F.lit(True)).cast("int"))
+    numbered = starts.select(*[F.col(c).alias(f"of_{c}") for c in (*visitor, "slot")],
+                             F.sum("starts").over(by_time).cast("int").alias("visit_no"))
+    same_slot = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in (*visitor, "slot")]
+    latest_first = F.struct((-F.unix_micros("last")).alias("back"), "uri")
+    return (pages.join(numbered, same_slot)
+            .groupBy(*visitor, "visit_no").agg(
+                F.min("first").alias("started"), F.max("last").alias("ended"),
+                F.sum("requests").alias("n_requests"), F.count_distinct("uri").alias("n_pages"),
+                F.sum("errors").alias("n_errors"), F.min(F.struct("first", "uri"))["uri"].alias("entry_page"),
+                F.min(latest_first)["uri"].alias("exit_page")))
+
+
+def query_visit_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Visits in the access logs, with a pause of over 30 minutes between two of them."""
+    return visit_sessions(query_parse_access_log(spark, root))
+
+
 def query_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Requests, distinct clients, bytes and server errors per day of the access logs."""
     return daily_traffic(query_parse_access_log(spark, root))
@@ -124,3 +158,14 @@ SELECT CAST(ts AS DATE) AS day, count(*)::BIGINT AS requests, count(DISTINCT ip)
        coalesce(sum(size), 0)::BIGINT AS bytes, count(*) FILTER (WHERE response >= 500)::BIGINT AS server_errors
 FROM parsed GROUP BY 1
 """
+
+VISIT_SESSIONS_SQL = "WITH " + _PARSED_CTE + """,
+paused AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY ip, agent ORDER BY ts) > INTERVAL 30 MINUTE, true)
+             AS starts FROM parsed),
+numbered AS (SELECT *, sum(starts::INTEGER) OVER (PARTITION BY ip, agent ORDER BY ts)::INTEGER AS visit_no
+             FROM paused)
+SELECT ip, agent, visit_no, min(ts) AS started, max(ts) AS ended, count(*)::BIGINT AS n_requests,
+       count(DISTINCT uri)::BIGINT AS n_pages, count(*) FILTER (WHERE response >= 400)::BIGINT AS n_errors,
+       first(uri ORDER BY ts, uri) AS entry_page, first(uri ORDER BY ts DESC, uri) AS exit_page
+FROM numbered GROUP BY ip, agent, visit_no
+"""

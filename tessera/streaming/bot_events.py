@@ -101,6 +101,25 @@ def edits_per_user(kept: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_delta"), F.lit(0)).cast("bigint").alias("bytes_added"))
 
 
+def edits_per_hour(kept: DataFrame) -> DataFrame:
+    """Edits and their redeliveries per server and UTC hour in which they were made.
+
+    Deliveries with the same payload text are one edit.  The deliveries and the first delivery
+    of each edit are counted in one aggregate, so both numbers always cover the same events.
+    An edit may arrive or return at any time, so the digests of all edits stay in the state.
+    """
+    v = payload("data")
+    made = F.unix_seconds(F.timestamp_seconds(member(v, "$.timestamp", "number")))
+    deliveries = kept.select(
+        F.sha2("data", 256).alias("edit"), F.timestamp_seconds(made - F.pmod(made, F.lit(3600))).alias("hour"),
+        member(v, "$.server_name", "string").alias("server_name"))
+    place = ["hour", "server_name"]
+    counted = deliveries.select(*place, F.lit(0).alias("edits"), F.lit(1).alias("deliveries")).union(
+        deliveries.dropDuplicates(["edit"]).select(*place, F.lit(1), F.lit(0)))
+    return counted.groupBy(*place).agg(F.sum("edits").alias("edits"),
+                                       (F.sum("deliveries") - F.sum("edits")).alias("redeliveries"))
+
+
 def running_count(kept: DataFrame) -> DataFrame:
     """Number of kept events (works on batch and streaming input)."""
     return kept.groupBy().agg(F.count(F.lit(1)).alias("n"))
@@ -163,12 +182,14 @@ def capture_to(spark: SparkSession, source: str, base: str,
         f"{base}/sink")
 
 
+AGGREGATES = {"count": running_count, "users": edits_per_user, "hours": edits_per_hour}
+
+
 def aggregate_to(spark: SparkSession, source: str, base: str, kind: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the running count (``kind='count'``) or per-user edits over ``source``."""
+    """Run one of ``AGGREGATES`` over everything landed in ``source``; return its stored result."""
     kept = captured(event_stream(spark, source, max_files_per_trigger))
-    result = running_count(kept) if kind == "count" else edits_per_user(kept)
-    _run(start_aggregate(result, f"{base}/result", f"{base}/checkpoint"))
+    _run(start_aggregate(AGGREGATES[kind](kept), f"{base}/result", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/result")
 
 
@@ -192,6 +213,13 @@ def query_bot_edits_per_user(spark: SparkSession, root: str) -> DataFrame:
                         scratch_path(spark, "bot-users"), "users")
 
 
+def query_hourly_bot_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Run the hourly edit count over the stored events and return its final state."""
+    from tessera.session import scratch_path
+    return aggregate_to(spark, f"{root.rstrip('/')}/bot_events.parquet",
+                        scratch_path(spark, "bot-hours"), "hours")
+
+
 def query_bot_payload_fields(spark: SparkSession, root: str) -> DataFrame:
     """Typed fields of every parsable message payload."""
     return payload_fields(spark.read.parquet(f"{root.rstrip('/')}/bot_events.parquet"))
@@ -231,6 +259,13 @@ SELECT {_json_member('$.user', 'string')} AS "user", {_json_member('$.server_nam
 FROM bot_events WHERE {_KEPT} GROUP BY 1, 2
 """
 
+HOURLY_BOT_EDITS_SQL = f"""
+SELECT date_trunc('hour', {_json_member('$.timestamp', 'number')}) AS hour,
+       {_json_member('$.server_name', 'string')} AS server_name, count(DISTINCT data)::BIGINT AS edits,
+       (count(*) - count(DISTINCT data))::BIGINT AS redeliveries
+FROM bot_events WHERE {_KEPT} GROUP BY 1, 2
+"""
+
 BOT_PAYLOAD_FIELDS_SQL = f"""
 SELECT event_seq, {_json_member('$.id', 'integer')} AS id, {_json_member('$.type', 'string')} AS type,
        CAST({_json_member('$.namespace', 'integer')} AS INTEGER) AS namespace,

@@ -18,6 +18,7 @@ QUERIES = [
     (ingestion.query_feed_null_gate, ingestion.FEED_NULL_GATE_SQL),
     (ingestion.query_feed_file_inventory, ingestion.FEED_FILE_INVENTORY_SQL),
     (ingestion.query_invoice_payment_summary, ingestion.INVOICE_PAYMENT_SUMMARY_SQL),
+    (ingestion.query_invoice_aging, ingestion.INVOICE_AGING_SQL),
     (ingestion.query_payments_without_invoice, ingestion.PAYMENTS_WITHOUT_INVOICE_SQL),
     (ingestion.query_ragged_feed_union, ingestion.RAGGED_FEED_UNION_SQL),
 ]
@@ -52,6 +53,19 @@ def test_conversions_give_null_not_errors(spark):
     assert out[1].sk_produto_cartao_credito is None
 
 
+def test_invoices_age_by_days_after_their_due_date(spark):
+    # made-up invoices: customer, days overdue, outstanding amount
+    rows = [(1, 0, "5"), (1, 1, "1"), (1, 30, "1"), (2, 30, "1"), (2, 30, "1"), (None, 31, "2"), (3, 181, "0"),
+            (3, 181, "4"), (4, None, "6")]
+    invoices = spark.createDataFrame(rows, "sk_cliente long, days int, amount string").selectExpr(
+        "sk_cliente", "date_sub(date'2020-01-01', days) as dat_vencto_fatura_ccred",
+        "cast(amount as decimal(25,2)) as outstanding")
+    found = {r.bucket: (r.n_invoices, r.n_customers, int(r.outstanding), round(r.share, 9))
+             for r in ingestion.invoice_aging(invoices).collect()}
+    assert found == {"not due": (1, 1, 5, 0.25), "001-030": (3, 2, 3, 0.15), "031-060": (1, 0, 2, 0.1),
+                     "181+": (1, 1, 4, 0.2), "no date": (1, 1, 6, 0.3)}
+
+
 def test_gate_blocks_whole_feed(spark):
     rows = [("in/feed_loans.txt", 1, "H"), ("in/feed_loans.txt", 2, "1;01/01/2019;1;1;1.00;LOJA"),
             ("in/feed_loans.txt", 3, "x;01/01/2019;1;1;1.00;LOJA")]

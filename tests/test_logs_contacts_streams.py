@@ -19,6 +19,8 @@ QUERIES = [
     (bot_events.query_capture_bot_events, bot_events.CAPTURE_BOT_EVENTS_SQL),
     (bot_events.query_running_bot_count, bot_events.RUNNING_BOT_COUNT_SQL),
     (bot_events.query_bot_edits_per_user, bot_events.BOT_EDITS_PER_USER_SQL),
+    (bot_events.query_hourly_bot_edits, bot_events.HOURLY_BOT_EDITS_SQL),
+    (weblogs.query_visit_sessions, weblogs.VISIT_SESSIONS_SQL),
 ]
 IDS = [q.__name__ for q, _ in QUERIES]
 
@@ -127,6 +129,39 @@ def test_capture_restart_adds_no_duplicates(spark, tmp_folder):
     assert count.first().n == 3
 
 
+def test_hourly_edits_are_counted_once_across_restarts(spark, tmp_folder):
+    # made-up events for the test: one edit delivered three times, in two runs, and one without a time
+    hour = 1_575_158_400
+    rows = [(1, f'{{"bot":true,"server_name":"a","timestamp":{hour + 3599}}}'),
+            (2, f'{{"bot":true,"server_name":"a","timestamp":{hour + 3599}}}'), (3, '{"bot":true}'),
+            (4, f'{{"bot":true,"server_name":"a","timestamp":{hour + 3599}}}'),
+            (5, f'{{"bot":true,"server_name":"a","timestamp":{hour}}}'),
+            (6, f'{{"bot":true,"server_name":"a","timestamp":{hour + 3600}}}')]
+    received = dt.datetime(2020, 1, 1)
+    events = spark.createDataFrame([(s, received, "message", d) for s, d in rows], bot_events.EVENT_SCHEMA)
+    src, base = os.path.join(tmp_folder, "landing"), os.path.join(tmp_folder, "hours")
+    for part in ("event_seq <= 3", "event_seq > 3"):
+        events.where(part).coalesce(1).write.parquet(src, mode="append")
+        result = bot_events.aggregate_to(spark, src, base, "hours")
+    found = {(r.s, r.server_name): (r.edits, r.redeliveries)
+             for r in result.withColumn("s", F.unix_seconds("hour")).collect()}
+    assert found == {(hour, "a"): (2, 2), (hour + 3600, "a"): (1, 0), (None, None): (1, 0)}
+
+
+def test_visits_end_after_more_than_the_gap(spark):
+    # made-up requests: (seconds, page, status); exactly 30 minutes is still the same visit
+    day = 86_400 * 18_000 - 600
+    rows = [(0, "/b", 200), (0, "/a", 404), (1800, "/c", 200), (3601, "/d", 500), (3601, "/d", 200),
+            (3601, "/c", 200), (None, "/x", 200)]
+    parsed = spark.createDataFrame([("1.2.3.4", "agent", s if s is None else day + s, u, r) for s, u, r in rows],
+                                   "ip string, agent string, s long, uri string, response int")
+    visits = weblogs.visit_sessions(parsed.withColumn("ts", F.timestamp_seconds("s"))).orderBy("visit_no")
+    assert [tuple(r) for r in visits.select("visit_no", F.unix_seconds("started") - day,
+                                            F.unix_seconds("ended") - day, "n_requests", "n_pages", "n_errors",
+                                            "entry_page", "exit_page").collect()] == [
+        (1, None, None, 1, 1, 0, "/x", "/x"), (2, 0, 1800, 3, 3, 1, "/a", "/c"), (3, 3601, 3601, 3, 2, 1, "/c", "/c")]
+
+
 def test_capture_stops_on_request(spark, tmp_folder):
     src, base = os.path.join(tmp_folder, "landing"), os.path.join(tmp_folder, "capture")
     _events(spark).coalesce(1).write.parquet(src)
