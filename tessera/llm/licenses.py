@@ -2,10 +2,12 @@
 
 Text is cut into sentences, each is normalised and looked up among known licence sentences,
 and the sequence of their identifiers is matched against ordered rules.  Short notices such
-as "Released under the MIT License." are one sentence; full licence texts take several.
+as "Released under the MIT License." are one sentence; full licence texts take several.  A
+labelled line, such as "SPDX-License-Identifier: MIT OR Apache-2.0", names its licences itself.
 
 Odd input: a null or empty text has no licence.  Repeated rows are judged one by one, null
-identifiers and further columns pass through, and an empty table gives no rows.
+identifiers and further columns pass through, and an empty table gives no rows.  Columns
+named like the results, ``licenses`` and ``license_sentences``, are replaced.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ KEY_WORDS = 8
 #: What stands before the name of a licence in a notice.
 LEAD_IN = (r"^(?:this (?:work|software|file|project|program|document|text) is )?(?:dual )?"
            r"(?:licensed|released|distributed|available|published|provided) (?:to you )?under "
-           r"(?:the )?(?:terms (?:and conditions )?of )?(?:the )?")
+           r"(?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?")
 
 #: Names of licences as notices write them, normalised, and their SPDX identifiers.
 NAMES = {
@@ -54,6 +56,12 @@ NAMES = {
     "cc by nc sa 4.0": "CC-BY-NC-SA-4.0",
     "cc by nc nd 4.0": "CC-BY-NC-ND-4.0",
     "creative commons attribution 4.0 international license": "CC-BY-4.0",
+    "creative commons attribution sharealike 4.0 international license": "CC-BY-SA-4.0",
+    "creative commons attribution noncommercial 4.0 international license": "CC-BY-NC-4.0",
+    "creative commons attribution noderivatives 4.0 international license": "CC-BY-ND-4.0",
+    "creative commons attribution noncommercial sharealike 4.0 international license": "CC-BY-NC-SA-4.0",
+    "creative commons attribution noncommercial noderivatives 4.0 international license": "CC-BY-NC-ND-4.0",
+    "boost software license version 1.0": "BSL-1.0",
     # Titles of full texts, with the beginning of their date.
     "apache license version 2.0 january 2004 http www": "Apache-2.0",
     "gnu general public license version 2 june 1991": "GPL-2.0",
@@ -61,8 +69,17 @@ NAMES = {
     "gnu lesser general public license version 2.1 february": "LGPL-2.1",
     "gnu lesser general public license version 3 29": "LGPL-3.0",
     "gnu affero general public license version 3 19": "AGPL-3.0",
+    "boost software license version 1.0 august 17th 2003": "BSL-1.0",
+    "mozilla public license version 2.0 1": "MPL-2.0",
 }
 
+#: Names that are words of other meaning too: a sentence of nothing else states no licence.
+AMBIGUOUS = ["mit"]
+
+#: Licences that only labelled lines state, by their SPDX identifiers.
+LABELLED_ONLY = ["0BSD", "Artistic-2.0", "CC-BY-3.0", "CC-BY-SA-3.0", "CDDL-1.0", "EPL-1.0", "EUPL-1.2", "MPL-1.1",
+                 "MS-PL", "OFL-1.1", "PostgreSQL", "Python-2.0", "WTFPL"]
+
 #: Beginnings of the sentences of full licence texts, and names for them.
 SENTENCES = {
     "permission is hereby granted free of charge to": "grant-free",
@@ -78,6 +95,11 @@ SENTENCES = {
     "you may obtain a copy of the license at http www apache org licenses license 2.0": "apache-address",
     "you may obtain a copy of the license at https www apache org licenses license 2.0": "apache-address",
     "this program is free software": "free-software",
+    "this source code form is subject to the terms of the mozilla public license v 2.0": "mozilla-notice",
+    "the copyright notices in the software and this entire statement": "keep-statement",
+    "this is free and unencumbered software released into the public domain": "unencumbered",
+    "permission is granted to anyone to use this software": "grant-anyone",
+    "the origin of this software must not be misrepresented": "keep-origin",
 }
 
 #: The part of a sentence that grants rights under a GNU licence; its version may follow in the
@@ -101,11 +123,22 @@ RULES = {
     "LGPL-2.1": (["grant-lgpl,version-2[.]1"], None),
     "LGPL-3.0": (["grant-lgpl,version-3"], None),
     "AGPL-3.0": (["grant-agpl,version-3"], None),
+    "MPL-2.0": (["mozilla-notice"], None),
+    "BSL-1.0": (["grant-free", "keep-statement"], None),
+    "Unlicense": (["unencumbered"], None),
+    "Zlib": (["grant-anyone", "keep-origin"], None),
 }
 
+#: Every licence that can be found.
+LICENSES = sorted({*NAMES.values(), *RULES, *LABELLED_ONLY})
+
 #: Every known sentence holds one of these, so other texts need no closer look.
-_CLUE = r"(?i)licen[sc]e|permission|redistribut|free software|copyright|under (the )?(terms|mit|cc)"
-_BREAK = (r"(?<=[.!?;:])\s+|\n\s*\n|\n(?=[^\p{L}\n]*(?:this|licensed|released|distributed|available|"
+_CLUE = r"(?i)licen[sc]e|permission|redistribut|free software|copyright|unencumbered|under (the )?(terms|mit|cc)"
+#: A label with the licence's name on the same line.
+_LABEL = r"(?:SPDX-License-Identifier|^[^\p{L}\n]{0,9}Licen[sc]e):"
+_BREAK = (r"(?<=[.!?;:])(?<!\bv\.)(?<!" + _LABEL + r")\s+|(?<=" + _LABEL + r"[^\n]{0,200})\n|"
+          r"(?=SPDX-License-Identifier:)|\n(?=[^\p{L}\n]{0,9}Licen[sc]e:)|"
+          r"\n\s*\n|\n(?=[^\p{L}\n]*(?:this|licensed|released|distributed|available|"
           r"published|provided|permission|redistribution|redistributions|neither|the above|you)\b)")
 
 
@@ -118,11 +151,14 @@ def _beginning(names: dict[str, str], lead_in: str = "^") -> str:
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in order.
 
-    Notices give the identifier of their licence, sentences of full texts their own name, and
-    grants of GNU licences their kind and version.
+    Notices and labelled lines give the identifiers of their licences, sentences of full texts
+    their own name, and grants of GNU licences their kind and version.
     """
-    known, gnu = (F.create_map(*[F.lit(x) for x in chain.from_iterable(names.items())])
-                  for names in (NAMES | SENTENCES, GNU_KINDS))
+    alone = {name: licence for name, licence in NAMES.items() if name not in AMBIGUOUS}
+    labels = NAMES | {licence.lower().replace("-", " "): licence for licence in LICENSES}
+    known, standing, labelled, gnu = (
+        F.create_map(*[F.lit(x) for x in chain.from_iterable(names.items())])
+        for names in (NAMES | SENTENCES, alone | SENTENCES, labels, GNU_KINDS))
 
     def normalise(sentence: Column) -> Column:
         plain = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+|\.(?!\d)", " ")
@@ -131,21 +167,25 @@ def sentence_ids(text: Column) -> Column:
     def identify(plain: Column) -> Column:
         name = F.coalesce(
             F.try_element_at(known, F.regexp_extract(plain, _beginning(NAMES, LEAD_IN), 1)),
-            F.try_element_at(known, F.substring_index(plain, " ", KEY_WORDS)),
+            F.try_element_at(standing, F.substring_index(plain, " ", KEY_WORDS)),
             F.try_element_at(known, F.regexp_extract(plain, _beginning(SENTENCES), 1)))
         grant = F.when(plain.rlike(GNU_GRANT), F.try_element_at(gnu, F.regexp_extract(plain, GNU_GRANT, 1)))
         version = F.when(plain.rlike(f"{GNU_GRANT}|^either version") & plain.rlike(GNU_VERSION),
                          F.concat(F.lit("version-"), F.regexp_extract(plain, GNU_VERSION, 1)))
-        return F.when(name.isNotNull(), F.array(name)).otherwise(F.array_compact(F.array(grant, version)))
+        parts = F.split(F.regexp_extract(plain, "^(?:spdx license identifier|licen[sc]e) (.*)", 1),
+                        " (?:or|and|with) | only(?= |$)")
+        stated = F.array_compact(F.transform(parts, lambda part: F.try_element_at(labelled, part)))
+        return (F.when(plain.rlike("^(?:spdx license identifier|licen[sc]e) "), stated)
+                .when(name.isNotNull(), F.array(name)).otherwise(F.array_compact(F.array(grant, version))))
 
-    sentences = F.transform(F.split(text, "(?i)" + _BREAK), normalise)
+    sentences = F.transform(F.split(text, "(?im)" + _BREAK), normalise)
     found = F.flatten(F.transform(sentences, identify))
     return F.when(text.rlike(_CLUE), found).otherwise(F.array().cast("array<string>"))
 
 
 def match_rules(ids: Column) -> Column:
     """Licences that a sequence of sentence identifiers states, each once and sorted."""
-    names = F.filter(ids, lambda name: name.isin(sorted(set(NAMES.values()))))
+    names = F.filter(ids, lambda name: name.isin(LICENSES))
     sequence = F.concat(F.lit(","), F.array_join(ids, ","), F.lit(","))
     full = [F.when(sequence.rlike("," + ",(.*,)?".join(order) + ","
                                   + (f"(?!.*{never},)" if never else "")), F.lit(licence))

@@ -310,6 +310,32 @@ def test_license_headers_and_longer_notices(spark):
     assert found == [[name] if name else [] for _, name in cases]
 
 
+def test_labelled_licenses_and_common_notices(spark):
+    boost = ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy.\n\n"
+             "The copyright notices in the Software and this entire statement must be included.")
+    zlib = ("This software is provided 'as-is'. Permission is granted to anyone to use this software for any purpose:\n"
+            "1. The origin of this software must not be misrepresented; you must not claim it.")
+    cases = [("// SPDX-License-Identifier: Apache-2.0\n#include <x>", ["Apache-2.0"]),
+             ("/* Copyright 2020. SPDX-License-Identifier: BSD-3-Clause */", ["BSD-3-Clause"]),
+             ("# Made for tests\n# SPDX-License-Identifier: GPL-3.0-or-later\nimport os", ["GPL-3.0"]),
+             ("SPDX-License-Identifier: (MIT OR LGPL-2.1-only) AND 0BSD", ["0BSD", "LGPL-2.1", "MIT"]),
+             ("Name: x\nLicense: MIT\nAuthor: y", ["MIT"]), ("License: to be decided", []),
+             ("This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the "
+              "MPL was not distributed with this file, You can obtain one.", ["MPL-2.0"]),
+             ("Distributed under the Boost Software License, Version 1.0. (See the file.)", ["BSL-1.0"]),
+             (boost, ["BSL-1.0"]), (zlib, ["Zlib"]),
+             ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+             ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+              ["CC-BY-SA-4.0"]),
+             ("She asked for permission. MIT. Then Harvard.", []),
+             ("word " * 200_000 + "\n\nReleased under the MIT License.", ["MIT"])]
+    rows = [(text, "own") for text, _ in cases]
+    docs = spark.createDataFrame(rows + rows, "text string, licenses string")
+    found = [r.licenses for r in licenses.recognise_licenses(docs).collect()]
+    assert found == [names for _, names in cases] * 2
+    assert licenses.recognise_licenses(docs.limit(0)).count() == 0
+
+
 def test_packing_round_trip(docs, rows):
     from tokenizers import Tokenizer
 
