@@ -136,8 +136,8 @@ LICENSES = sorted({*NAMES.values(), *RULES, *LABELLED_ONLY})
 _CLUE = r"(?i)licen[sc]e|permission|redistribut|free software|copyright|unencumbered|under (the )?(terms|mit|cc)"
 #: A label with the licence's name on the same line.
 _LABEL = r"(?:SPDX-License-Identifier|^[^\p{L}\n]{0,9}Licen[sc]e):"
-_BREAK = (r"(?<=[.!?;:])(?<!\bv\.)(?<!" + _LABEL + r")\s+|(?<=" + _LABEL + r"[^\n]{0,200})\n|"
-          r"(?=SPDX-License-Identifier:)|\n(?=[^\p{L}\n]{0,9}Licen[sc]e:)|"
+_BREAK = (r"(?<=[.!?;:])(?<!\bv\.)(?<!" + _LABEL + r")\s+|\n(?<=" + _LABEL + r"[^\n]{0,200}\n)|"
+          r"\s(?=SPDX-License-Identifier:)|\n(?=[^\p{L}\n]{0,9}Licen[sc]e:)|"
           r"\n\s*\n|\n(?=[^\p{L}\n]*(?:this|licensed|released|distributed|available|"
           r"published|provided|permission|redistribution|redistributions|neither|the above|you)\b)")
 
