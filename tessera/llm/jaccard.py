@@ -34,6 +34,8 @@ MERGED_SEGMENTS = 1_000_000
 BLOCK_ELEMENTS = 1_250_000
 #: Bytes that queries use at once on their walk through a prefix tree.
 WALK_BYTES = 32 << 20
+#: Room for the ranges of sizes in the lowest bits of a segment's hash.
+SCHEMES = 1 << 12
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -70,16 +72,18 @@ class Segments:
     Sizes fall into ranges so wide that similar sets are in the same or the next range.  A
     set is cut for its own range and for the next.
 
-    There are ``spare`` more segments than needed, and every set leaves out as many of its
-    smallest, empty ones first.  Of the segments on which two similar sets agree, more than
-    ``spare``, the largest is then left out by neither.  So sets do not meet for a single
-    common element.
+    There are ``spare + common`` more segments than needed.  Every set leaves out ``spare`` of
+    its smallest, empty ones first, and then the ``common`` that most other sets have too.  Of
+    the segments on which two similar sets agree, more than were left out, the rarest large one
+    is left out by neither.  So sets do not meet for a single common element, nor for a passage
+    that many texts have.
     """
 
     percent: int
     lowest: np.ndarray
     count: np.ndarray
     spare: np.ndarray
+    common: np.ndarray
 
     @classmethod
     def of(cls, percent: int, largest: int = 1 << 32) -> Segments:
@@ -88,11 +92,14 @@ class Segments:
             lowest.append(max(lowest[-1] + 1, (lowest[-1] - 1) * 100 // percent + 1))
         edges = np.array(lowest, np.int64)
         differ = (100 - percent) * 2 * (edges[1:] - 1) // (100 + percent)
-        spare = 1 + (differ + 1) // 3
-        return cls(percent, edges[:-1], np.where(differ > 0, differ + 1 + spare, 0), spare)
+        spare, common = 1 + (differ + 1) // 4, (differ + 1) // 3
+        return cls(percent, edges[:-1], np.where(differ > 0, differ + 1 + spare + common, 0), spare, common)
 
     def cut(self, sets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the segments of every set, and the number of the set."""
+        """Hashes of the segments of every set, and the number of the set.
+
+        The lowest bits of a hash name the range of sizes that the set was cut for.
+        """
         size = np.diff(bounds)
         found = []
         for step in (0, 1):
@@ -122,7 +129,8 @@ class Segments:
                 part = np.append(part, empty.astype(np.uint64))
                 sums = np.append(sums, np.zeros(len(empty), np.uint64))
             place = part * np.uint64(0x100000) + scheme[owner].astype(np.uint64)
-            found.append((mix(sums + mix(place + _ODD)), owner))
+            named = mix(sums + mix(place + _ODD)) & ~np.uint64(SCHEMES - 1)
+            found.append((named | scheme[owner].astype(np.uint64), owner))
         return tuple(np.concatenate(column) for column in zip(*found))
 
 
@@ -138,27 +146,17 @@ def _describe(size: int):
     return describe
 
 
-def _share_segments(size: int, segments: Segments):
-    """Segments with one class each, and links between classes that share one in a task."""
-    names = ["segment", "class", "link"]
-
+def _cut_texts(size: int, segments: Segments):
+    """Segments of every text with its class, each once for the texts gathered in a task."""
     def merge(parts: list) -> pa.RecordBatch:
         segment, owner = (np.concatenate(column) for column in zip(*parts))
         order = np.lexsort((owner, segment))
         segment, owner = segment[order], owner[order]
-        first = np.concatenate(([True], segment[1:] != segment[:-1]))
-        leader = owner[np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))]
-        apart = leader != owner
-        links = np.unique(np.stack((owner[apart], leader[apart])), axis=1)
-        none = np.full(int(first.sum()), False)
-        key = mix(links[0] * _ODD + links[1])
-        linked = pa.array(signed(np.concatenate((segment[first], links[1]))),
-                          mask=np.concatenate((~none, np.zeros(links.shape[1], bool))))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(signed(np.concatenate((segment[first], key)))),
-             pa.array(signed(np.concatenate((owner[first], links[0])))), linked], names)
-
-    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        new = np.concatenate(([True], (segment[1:] != segment[:-1]) | (owner[1:] != owner[:-1])))
+        return pa.RecordBatch.from_arrays([pa.array(signed(segment[new])), pa.array(signed(owner[new]))],
+                                          ["segment", "class"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for batch in batches:
             for block in text_blocks(batch.column(0)):
@@ -171,7 +169,24 @@ def _share_segments(size: int, segments: Segments):
                     parts, held = [], 0
         if held:
             yield merge(parts)
-    return share
+    return cut
+
+
+def _neighbours(cut: DataFrame, segments: Segments) -> DataFrame:
+    """Links ``(class, other)`` that connect all classes sharing a segment that counts.
+
+    Every class leaves out its most common segments, see :class:`Segments`.
+    """
+    same = Window.partitionBy("segment")
+    scheme = F.col("segment").bitwiseAND(SCHEMES - 1).cast("int")
+    common = F.get(F.array(*[F.lit(int(n)) for n in segments.common]), scheme)
+    shared = (cut.select("segment", "class", F.count("*").over(same).alias("times"),
+                         F.min("class").over(same).alias("least"), F.max("class").over(same).alias("most"))
+              .where("least != most").select("segment", "class", "times", scheme.alias("scheme")))
+    rank = F.dense_rank().over(Window.partitionBy("class", "scheme").orderBy(F.desc("times"), "segment"))
+    rare = shared.withColumn("rank", rank).where(F.col("rank") > common)
+    return (rare.select("class", F.min("class").over(same).alias("other"))
+            .where("class != other").distinct())
 
 
 @dataclass(frozen=True)
@@ -357,11 +372,9 @@ def similar_components(docs: DataFrame, size: int = 4, percent: int = 85) -> Dat
     rows = store(docs.select("doc_id", "key", described("text").alias("s"))
                  .select("doc_id", "key", "s.class", F.col("s.n").alias("n_shingles")), "sets")
 
-    shared = docs.select("text").mapInArrow(_share_segments(size, Segments.of(percent)),
-                                            "segment long, class long, link long")
-    leader = F.first("class").over(Window.partitionBy("segment").orderBy("class"))
-    near = store(shared.select("class", F.coalesce("link", leader).alias("other"))
-                 .where("class != other").distinct(), "neighbours")
+    segments = Segments.of(percent)
+    cut = docs.select("text").mapInArrow(_cut_texts(size, segments), "segment long, class long")
+    near = store(_neighbours(cut, segments), "neighbours")
     areas = connected_components(near).withColumnsRenamed({"node": "class", "root": "area"})
 
     # One text per class goes to its neighbourhood; large ones are split into pairs of blocks.

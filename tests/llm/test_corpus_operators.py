@@ -138,6 +138,16 @@ def test_links_in_blocks_connect_the_same(spark, monkeypatch):
     assert find() == whole
 
 
+def test_common_passages_make_no_neighbours(spark, monkeypatch):
+    common = [prose(900 + i, 30) for i in range(6)]
+    docs = spark.createDataFrame([(i, f"{prose(i, 160)} {common[i % 6]} {common[(i + 1) % 6]}") for i in range(120)],
+                                 "doc_id long, text string")
+    graphs, real = [], jaccard.connected_components
+    monkeypatch.setattr(jaccard, "connected_components", lambda links: graphs.append(links.count()) or real(links))
+    assert all(r.component_id == r.doc_id for r in jaccard.similar_components(docs).collect())
+    assert graphs[0] == 0
+
+
 def test_shared_passages(docs, rows):
     found = {(r.doc_id, r.other_id) for r in passages.shared_passages(docs).collect()}
     pairs = {frozenset(p) for p in found}
