@@ -3,7 +3,7 @@
 Every target is judged against every candidate, but few pairs are compared letter by letter.
 The letters that two names have in common, each as often as both have it, bound the length of
 their common subsequence, and so their score.  A pair is scored only if its bound reaches the
-best score that its target has so far.
+best score that its target has so far.  Pairs are scored many at a time.
 
 Both lists are cut into blocks of names of similar length.  A first pass meets each block of
 targets with the candidates nearest in length, which gives every target a good score to beat;
@@ -28,6 +28,10 @@ from tessera.session import cut_lineage
 TARGETS, CANDIDATES = 500, 2000
 #: Counters per name; letters that share one only loosen the bound.
 COUNTERS = 64
+#: How many candidates of the greatest bounds a target meets before the others are judged anew.
+HOPEFUL = (8, 64)
+#: Pairs scored at a time.
+PAIRS = 1 << 15
 _MATCH = "target string, candidate string, score int"
 
 
@@ -39,6 +43,16 @@ def letter_counts(names: list[str]) -> np.ndarray:
     return flat.reshape(len(names), COUNTERS).astype(np.int32)
 
 
+def common_letters(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """Number of letters that each name of one list has in common with each of the other."""
+    out = np.zeros((len(mine), len(theirs)), np.float32)
+    times = 1
+    while (used := (mine >= times).any(0) & (theirs >= times).any(0)).any():
+        out += (mine[:, used] >= times).astype(np.float32) @ (theirs[:, used] >= times).astype(np.float32).T
+        times += 1
+    return out
+
+
 def scores(common: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Scores (0 to 100, half to even) for common letters and summed lengths."""
     return np.rint(200.0 * common / np.maximum(lengths, 1)).astype(np.int32)
@@ -63,23 +77,69 @@ class Pattern:
         return (self.full ^ row).bit_count()
 
 
+class NamePairs:
+    """Common subsequences of many pairs of a target and a candidate at once.
+
+    As in :class:`Pattern`, with a 64-bit word per pair; longer targets are left to that class.
+    """
+
+    def __init__(self, targets: list[str], candidates: list[str]):
+        self.targets, self.candidates = targets, candidates
+        self.long = np.array([len(name) > 64 for name in targets])
+        letters = np.frombuffer("".join(candidates).encode("utf-32-le"), np.uint32)
+        alphabet, self.letters = np.unique(letters, return_inverse=True)
+        self.sizes = np.array([len(name) for name in candidates])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.width = len(alphabet)
+        number = {chr(letter): i for i, letter in enumerate(alphabet.tolist())}
+        places = np.zeros((len(targets), self.width), np.uint64)
+        for row, name in zip(places, targets):
+            for i, letter in enumerate(name[:64]):
+                if letter in number:
+                    row[number[letter]] |= np.uint64(1 << i)
+        self.places = places.ravel()
+
+    def common(self, target: np.ndarray, candidate: np.ndarray) -> np.ndarray:
+        """Length of the longest common subsequence of each pair, given by numbers."""
+        out = np.zeros(len(target), np.int64)
+        for i in np.flatnonzero(self.long[target]).tolist():
+            out[i] = Pattern(self.targets[target[i]]).common(self.candidates[candidate[i]])
+        short = np.flatnonzero(~self.long[target])
+        for k in range(0, len(short), PAIRS):
+            some = short[k:k + PAIRS]
+            some = some[np.argsort(-self.sizes[candidate[some]], kind="stable")]
+            sizes, at, places = self.sizes[candidate[some]], self.starts[candidate[some]], target[some] * self.width
+            row = np.full(len(some), ~np.uint64(0))
+            # The longest candidates come first, so those with another letter are a beginning.
+            for step, n in enumerate(np.searchsorted(-sizes, -np.arange(sizes[0])).tolist()):
+                left = row[:n]
+                hit = left & self.places[places[:n] + self.letters[at[:n] + step]]
+                row[:n] = left + hit | left - hit
+            out[some] = np.bitwise_count(~row)
+        return out
+
+
 def best_of_block(targets: list[str], floors: list[int], candidates: list[str]) -> Iterator[tuple[str, str, int]]:
     """Per target: its best candidates with a score of at least its floor."""
-    sizes = np.array([len(name) for name in candidates])
-    theirs = letter_counts(candidates)
-    for target, floor, mine in zip(targets, floors, letter_counts(targets)):
-        bounds = scores(np.minimum(theirs, mine).sum(1), sizes + len(target))
-        pattern, best, found = Pattern(target), floor, []
-        open_pairs = np.flatnonzero(bounds >= floor)
-        for i in open_pairs[np.argsort(-bounds[open_pairs], kind="stable")].tolist():
-            if bounds[i] < best:
-                break
-            score = int(scores(pattern.common(candidates[i]), sizes[i] + len(target)))
-            if score > best:
-                best, found = score, []
-            if score == best:
-                found.append((target, candidates[i], score))
-        yield from found
+    sizes, lengths = (np.array([len(name) for name in names]) for names in (candidates, targets))
+    bounds = scores(common_letters(letter_counts(targets), letter_counts(candidates)), sizes + lengths[:, None])
+    pairs, best, found = NamePairs(targets, candidates), np.array(floors, np.int32), []
+    for most in (*HOPEFUL, len(candidates)):
+        if most < len(candidates):
+            candidate = np.argpartition(-bounds, most, axis=1)[:, :most].ravel()
+            target = np.repeat(np.arange(len(targets)), most)
+            hopeful = bounds[target, candidate] >= best[target]
+            target, candidate = target[hopeful], candidate[hopeful]
+        else:
+            target, candidate = np.nonzero(bounds >= best[:, None])
+        score = scores(pairs.common(target, candidate), sizes[candidate] + lengths[target])
+        bounds[target, candidate] = -1
+        np.maximum.at(best, target, score)
+        found.append((target, candidate, score))
+    target, candidate, score = (np.concatenate(column) for column in zip(*found))
+    kept = score == best[target]
+    for i, j, points in zip(*(column[kept].tolist() for column in (target, candidate, score))):
+        yield targets[i], candidates[j], points
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,6 +174,7 @@ def best_matches(targets: DataFrame, candidates: DataFrame, target_col: str, can
 
     Scores are those of :func:`tessera.functions.fuzzy.similarity`.  Null names take no part.
     """
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     theirs = _blocks(candidates, candidate_col, CANDIDATES)
     last = theirs.agg(F.max("block")).first()[0]
     ours = _blocks(targets, target_col, TARGETS)
@@ -129,7 +190,8 @@ def best_matches(targets: DataFrame, candidates: DataFrame, target_col: str, can
         """Matches of all pairs ``(ours, theirs)`` of blocks."""
         rows = (pairs.join(blocks.select(F.col("block").alias("ours"), "names", "floors"), "ours")
                 .join(theirs.select(F.col("block").alias("theirs"), F.col("names").alias("others")), "theirs"))
-        return rows.select("names", "floors", "others").mapInArrow(_compare, _MATCH)
+        # Blocks are small but take long to compare, so they are dealt to tasks by number, not by size.
+        return rows.select("names", "floors", "others").repartition(tasks).mapInArrow(_compare, _MATCH)
 
     unbeaten = ours.withColumn("floors", F.transform("names", lambda _: F.lit(0)))
     first = cut_lineage(compare(home.select("ours", F.col("home").alias("theirs")), unbeaten))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from tessera.functions.text import clean_entity_name
 from tessera.operators import matching
@@ -64,6 +67,32 @@ def test_few_pairs_are_scored(monkeypatch):
     assert len(scored) < 0.02 * len(candidates[::40]) * len(candidates)
 
 
+def test_many_pairs_are_scored_at_once():
+    targets = sorted(set(names(5, 60))) + ["", "~" * 64, "~" * 65, "𝒳" * 63 + "A"]
+    candidates = sorted(set(names(6, 80))) + ["", "~" * 200, "A" + "𝒳" * 70]
+    pairs = matching.NamePairs(targets, candidates)
+    t, c = (x.ravel() for x in np.indices((len(targets), len(candidates))))
+    assert pairs.common(t, c).tolist() == [common(targets[i], candidates[j]) for i, j in zip(t, c)]
+
+
+def test_few_pairs_are_scored_at_once(monkeypatch):
+    candidates = sorted(set(names(4, 4000)))
+    scored, real = [], matching.NamePairs.common
+    monkeypatch.setattr(matching.NamePairs, "common", lambda self, t, c: scored.append(len(t)) or real(self, t, c))
+    list(matching.best_of_block(candidates[::40], [0] * len(candidates[::40]), candidates))
+    assert 0 < sum(scored) < 0.02 * len(candidates[::40]) * len(candidates)
+
+
+def test_blocks_are_compared_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(matching, "TARGETS", 20)
+    monkeypatch.setattr(matching, "_compare", lambda batches: (
+        pa.RecordBatch.from_arrays([pa.array([str(TaskContext.get().partitionId())]), pa.array([""]),
+                                    pa.array([1], pa.int32())], ["target", "candidate", "score"])
+        for batch in batches if len(batch)))
+    found = matching.best_matches(frame(spark, names(1, 400), "t"), frame(spark, names(2, 50), "c"), "t", "c")
+    assert len({row.target for row in found.collect()}) > 1
+
+
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
 def test_customers_and_entities(spark, request, folder):
     root = request.getfixturevalue(folder)
