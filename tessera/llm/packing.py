@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.words import (RangeHasher, TextBlock, split_tails, split_words,
+from tessera.llm.words import (HashTable, RangeHasher, TextBlock, split_tails, split_words,
                                text_blocks)
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
@@ -36,11 +37,13 @@ from tessera.sources.tables import read_table
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 #: Words whose token ids one task remembers; the memory is emptied when it is full.
-WORD_MEMORY = 400_000
+WORD_MEMORY = 1 << 20
 #: Words of plain letters that are encoded as one text.
 JOINED_WORDS = 100
 #: Partitions whose open windows are packed together at the end.
 MERGED_PARTITIONS = 64
+#: Latin and Cyrillic letters that stay single letters in lower case.
+_LETTERS = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f\u0400-\u0481\u048a-\u052f]+")
 
 
 class WordTokenizer:
@@ -59,10 +62,12 @@ class WordTokenizer:
             self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._forget()
 
-    def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.pool = np.zeros(1 << 16, np.uint32)
-        self.bounds = np.zeros(1 << 16, np.int64)
+    def _forget(self, words: int = 0) -> None:
+        """Start an empty memory with room for ``words`` at least."""
+        self.known = HashTable(max(words, WORD_MEMORY))
+        self.begin = np.zeros(len(self.known.keys), np.int32)
+        self.size = np.zeros(len(self.known.keys), np.int32)
+        self.pool, self.used = np.zeros(1 << 16, np.uint32), 0
 
     def _codes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and how many each text has."""
@@ -70,33 +75,35 @@ class WordTokenizer:
         return (np.fromiter(chain.from_iterable(codes), np.uint32),
                 np.fromiter(map(len, codes), np.int64, len(codes)))
 
-    def _learn(self, words: dict[int, str]) -> None:
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Encode and remember words by their hashes.
 
         Words of plain letters are encoded many at a time, as each of them ends with the
-        only one of its ids that ends a word.
+        only one of its ids that ends a word.  Where a tokenizer takes letters apart, there
+        are more such ids than words, and the words are encoded one by one.
         """
-        joined = self.ends_word.any()
-        letters = {h: w for h, w in words.items() if joined and w.isascii() and w.isalpha()}
-        others = {h: w for h, w in words.items() if h not in letters}
-        if letters:
-            texts = list(letters.values())
+        plain = np.fromiter((_LETTERS.fullmatch(w) is not None for w in words), bool, len(words))
+        if plain.any() and self.ends_word.any():
+            texts = list(compress(words, plain))
             ids, _ = self._codes([" ".join(texts[i:i + JOINED_WORDS])
                                   for i in range(0, len(texts), JOINED_WORDS)])
-            self._remember(letters, ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1))
-        if others:
-            self._remember(others, *self._codes(list(others.values())))
-
-    def _remember(self, words: dict[int, str], ids: np.ndarray, sizes: np.ndarray) -> None:
-        n, m = len(self.known), len(words)
-        ends = self.bounds[n] + np.cumsum(sizes)
-        while ends[-1] > len(self.pool):
-            self.pool = np.concatenate((self.pool, np.zeros_like(self.pool)))
-        while n + m + 1 > len(self.bounds):
-            self.bounds = np.concatenate((self.bounds, np.zeros_like(self.bounds)))
-        self.pool[self.bounds[n]:ends[-1]] = ids
-        self.bounds[n + 1:n + 1 + m] = ends
-        self.known.update(zip(words, range(n, n + m)))
+            sizes = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+            if len(sizes) == len(texts):
+                self._remember(hashes[plain], ids, sizes)
+                hashes, words = hashes[~plain], list(compress(words, ~plain))
+        if words:
+            self._remember(hashes, *self._codes(words))
+
+    def _remember(self, hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        at = self.known.add(hashes)
+        self.begin[at] = self.used + np.cumsum(sizes) - sizes
+        self.size[at] = sizes
+        if self.used + len(ids) > len(self.pool):
+            pool = np.zeros(2 * (self.used + len(ids)), np.uint32)
+            pool[:self.used] = self.pool[:self.used]
+            self.pool = pool
+        self.pool[self.used:self.used + len(ids)] = ids
+        self.used += len(ids)
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block of texts, and the bounds of each text among them."""
@@ -109,21 +116,22 @@ class WordTokenizer:
         if len(angle):  # names of special tokens, which may hold "<", depend on case
             exact = np.searchsorted(angle, end) > np.searchsorted(angle, start)
             hashes[exact] = ~RangeHasher(block.data).ranges(start[exact], end[exact])
-        distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
-        distinct = distinct.tolist()
-        new = [i for i, h in enumerate(distinct) if h not in self.known]
-        if self.known and len(self.known) + len(new) > WORD_MEMORY:
-            self._forget()
-            new = list(range(len(distinct)))
-        if new:
-            raw = block.data.tobytes()
-            at = example[new]
-            self._learn({distinct[i]: raw[s:e].decode("utf-8", "replace")
-                         for i, s, e in zip(new, start[at].tolist(), end[at].tolist())})
-        slot = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[which]
-        begin, size = self.bounds[slot], self.bounds[slot + 1] - self.bounds[slot]
-        ends = np.cumsum(size)
-        ids = self.pool[np.arange(ends[-1]) + np.repeat(begin - (ends - size), size)]
+        hashes[hashes == 0] = 1
+        at = self.known.find(hashes)
+        new = np.flatnonzero(self.known.keys[at] != hashes)
+        if len(new):
+            distinct, example = np.unique(hashes[new], return_index=True)
+            if self.known.count + len(distinct) > WORD_MEMORY or self.used > 8 * WORD_MEMORY:
+                new = np.arange(len(hashes))
+                distinct, example = np.unique(hashes, return_index=True)
+                self._forget(len(distinct))
+            raw, example = block.data.tobytes(), new[example]
+            self._learn(distinct, [raw[s:e].decode("utf-8", "replace")
+                                   for s, e in zip(start[example].tolist(), end[example].tolist())])
+            at[new] = self.known.find(hashes[new])
+        size = self.size[at]
+        ends = np.cumsum(size, dtype=np.int64)
+        ids = self.pool[np.arange(ends[-1]) + np.repeat(self.begin[at] - (ends - size), size)]
         return ids, np.concatenate(([0], ends))[np.searchsorted(start, block.offsets)]
 
 
